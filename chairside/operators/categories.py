@@ -91,14 +91,15 @@ def service_cycles(categories: DataFrame, as_of: date | str = DEFAULT_AS_OF) ->
         F.median("days_to_next").alias("median_days_to_next"),
         F.count_if(old).alias("old_visits"),
         F.count_if(old & (F.col("days_to_next") <= 365)).alias("old_returned"),
-        F.avg("revenue").alias("avg_revenue_exact"),
+        F.sum("revenue").alias("revenue_sum"),
+        F.count("revenue").alias("revenue_count"),
     )
     return agg.select(
         "primary_category",
         "visits",
         "median_days_to_next",
         exact_pct(F.col("old_returned"), F.col("old_visits")).alias("pct_returned_within_year"),
-        F.round("avg_revenue_exact", 2).cast("double").alias("avg_revenue"),
+        exact_ratio(F.col("revenue_sum"), F.col("revenue_count"), 2).alias("avg_revenue"),
     )
 
 
@@ -141,8 +142,8 @@ def stylist_service_mix(visits_with_category: DataFrame) -> DataFrame:
     )
     # One window group per stylist holds at most one row per category.
     total = F.sum("revenue").over(Window.partitionBy("stylist_key"))
-    share = F.round(F.try_divide(F.col("revenue").cast("decimal(28,2)") * 100, total.cast("decimal(28,2)")), 2)
-    return per.select("stylist_key", "primary_category", "visits", "revenue", share.cast("double").alias("share_pct"))
+    return per.select("stylist_key", "primary_category", "visits", "revenue",
+                      exact_pct(F.col("revenue"), total, 2).alias("share_pct"))
 
 
 # Reference SQL (DuckDB).

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside import DEFAULT_AS_OF
-from chairside.operators import categories, cleaning, retention, visits
+from chairside.operators import bookings, categories, cleaning, retention, revenue, visits
 from chairside.plans.tables import ExportTables
 
 
@@ -159,3 +159,77 @@ def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def stylist_service_mix(spark: SparkSession, root: str) -> DataFrame:
     return categories.stylist_service_mix(categories.categorized_visits(_t(spark, root).service_lines))
+
+
+# Revenue.
+
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.monthly_revenue(_t(spark, root).visits)
+
+
+def yearly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.yearly_revenue(_t(spark, root).sales_lines)
+
+
+def addon_attach_rate(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.addon_attach_rate(_t(spark, root).service_lines)
+
+
+def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_concentration(_t(spark, root).client_retention)
+
+
+def growth_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.growth_decomposition(_t(spark, root).service_lines)
+
+
+def seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.seasonality(_t(spark, root).visits)
+
+
+def revenue_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.revenue_per_hour(t.sales_lines, t.appointment_rows)
+
+
+def summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.summary_reconcile(t.sales_lines, t.service_summary)
+
+
+# Bookings, cancellations and staff.
+
+def lead_time(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.lead_time(_t(spark, root).appointment_rows)
+
+
+def rebook_rate(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.rebook_rate(_t(spark, root).appointment_rows)
+
+
+def request_rate(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.request_rate(_t(spark, root).appointment_rows)
+
+
+def demand_forecast(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    return bookings.demand_forecast(_t(spark, root).appointment_rows, as_of)
+
+
+def utilization_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return bookings.utilization_heatmap(t.appointment_rows, t.stylist_hours)
+
+
+def no_show_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return bookings.no_show_rates(t.visits, t.cancellation_rows)
+
+
+def no_show_loss(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return bookings.no_show_loss(t.cancellation_rows, t.service_summary)
+
+
+def stylist_scorecard(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return bookings.stylist_scorecard(t.visits, t.cancellation_rows, as_of)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from chairside.operators import categories, cleaning, retention, visits
+from chairside.operators import bookings, categories, cleaning, retention, revenue, visits
 from chairside.plans import reports
 from tests.compare import compare, data_dir
 
@@ -37,6 +37,21 @@ CASES = [
     ("service_cycles", reports.service_cycles, categories.SERVICE_CYCLES_SQL),
     ("service_cycles_report", reports.service_cycles_report, categories.SERVICE_CYCLES_REPORT_SQL),
     ("stylist_service_mix", reports.stylist_service_mix, categories.STYLIST_SERVICE_MIX_SQL),
+    ("monthly_revenue", reports.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
+    ("yearly_revenue", reports.yearly_revenue, revenue.YEARLY_REVENUE_SQL),
+    ("addon_attach_rate", reports.addon_attach_rate, revenue.ADDON_ATTACH_RATE_SQL),
+    ("revenue_concentration", reports.revenue_concentration, revenue.REVENUE_CONCENTRATION_SQL),
+    ("growth_decomposition", reports.growth_decomposition, revenue.GROWTH_DECOMPOSITION_SQL),
+    ("seasonality", reports.seasonality, revenue.SEASONALITY_SQL),
+    ("revenue_per_hour", reports.revenue_per_hour, revenue.REVENUE_PER_HOUR_SQL),
+    ("summary_reconcile", reports.summary_reconcile, revenue.SUMMARY_RECONCILE_SQL),
+    ("lead_time", reports.lead_time, bookings.LEAD_TIME_SQL),
+    ("rebook_rate", reports.rebook_rate, bookings.REBOOK_RATE_SQL),
+    ("request_rate", reports.request_rate, bookings.REQUEST_RATE_SQL),
+    ("demand_forecast", reports.demand_forecast, bookings.DEMAND_FORECAST_SQL),
+    ("no_show_rates", reports.no_show_rates, bookings.NO_SHOW_RATES_SQL),
+    ("no_show_loss", reports.no_show_loss, bookings.NO_SHOW_LOSS_SQL),
+    ("stylist_scorecard", reports.stylist_scorecard, bookings.STYLIST_SCORECARD_SQL),
 ]
 
 
