@@ -37,7 +37,7 @@ def key_sql(col: str) -> str:
 def title_sql(col: str) -> str:
     return (
         f"array_to_string(list_transform(regexp_extract_all({col}, '(\\pL+|\\PL+)'), "
-        f"p -> upper(p[1]) || lower(p[2:])), '')"
+        f"lambda p: upper(p[1]) || lower(p[2:])), '')"
     )
 
 

@@ -12,8 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside import DEFAULT_AS_OF
-from chairside.operators import bookings, categories, cleaning, retention, revenue, visits
+from chairside.operators import bookings, categories, cleaning, identity, quality, retention, revenue, visits
+from chairside.plans import jobs
 from chairside.plans.tables import ExportTables
+from chairside.sources.sinks import scratch_root
 
 
 def _t(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> ExportTables:
@@ -233,3 +235,82 @@ def no_show_loss(spark: SparkSession, root: str) -> DataFrame:
 def stylist_scorecard(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, root)
     return bookings.stylist_scorecard(t.visits, t.cancellation_rows, as_of)
+
+
+# Identity.
+
+def _name_tables(t: ExportTables) -> dict[str, DataFrame]:
+    return {
+        "transaction_rows": t.raw("transaction_rows", ["file", "row_idx", "customer", "sold_by"]),
+        "customer_rows": t.raw("customer_rows", ["file", "row_idx", "name"]),
+        "cancellation_rows": t.raw("cancellation_rows", ["file", "row_idx", "customer", "service_provider"]),
+    }
+
+
+def pseudonym_map(spark: SparkSession, root: str) -> DataFrame:
+    return identity.pseudonym_map(_name_tables(_t(spark, root)))
+
+
+def identity_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return identity.identity_coverage(
+        identity.client_keys_seen(_name_tables(t)), t.sales_lines, t.clean_customers
+    )
+
+
+def client_dimension(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root, as_of)
+    return identity.client_dimension(t.sales_lines, t.clean_customers, t.clean_cancellations, t.client_retention)
+
+
+def stylist_dimension(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return identity.stylist_dimension(t.sales_lines, t.clean_cancellations, t.visits)
+
+
+def customer_file_reconcile(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root, as_of)
+    return identity.customer_file_reconcile(t.clean_customers, t.client_retention)
+
+
+def outreach_dashboard(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    return identity.outreach_dashboard(_t(spark, root, as_of).outreach)
+
+
+# Quality.
+
+def quality_gate(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root, as_of)
+    return quality.quality_gate(t.sales_lines, t.visits, t.outreach, t.visit_category)
+
+
+def extended_checks(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.extended_checks(
+        t.transaction_rows, t.clean_transactions, t.cancellation_rows, t.visits, t.clean_customers
+    )
+
+
+# Jobs that write outputs, run into a fresh folder below the session's checkpoint folder.
+
+def ingest_exports(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_root(spark, "ingest_exports")
+    return jobs.ingest_exports(spark, root, f"{out}/tables", f"{out}/restricted")
+
+
+def build_marts(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    out = scratch_root(spark, "build_marts")
+    return jobs.build_marts(spark, root, out, as_of).checks
+
+
+def dashboard_export(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    out = scratch_root(spark, "dashboard_export")
+    return jobs.dashboard_export(spark, root, f"{out}/dashboard", f"{out}/restricted", as_of)
+
+
+def findings_report(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    return jobs.findings_report(spark, root, as_of)
+
+
+def transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.transactions_upsert(spark, root, scratch_root(spark, "transactions_upsert"))

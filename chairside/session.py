@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -48,9 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder every executor can reach"
+            )
+        # A single-machine session has no other executors, so a local folder is shared.
+        conf_dir = tempfile.mkdtemp(prefix="chairside-checkpoints-")
     spark.sparkContext.setCheckpointDir(conf_dir)
     return spark.sparkContext.getCheckpointDir() or conf_dir
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from chairside.operators import bookings, categories, cleaning, retention, revenue, visits
-from chairside.plans import reports
+from chairside.operators import bookings, categories, cleaning, identity, quality, retention, revenue, visits
+from chairside.plans import jobs, reports
 from tests.compare import compare, data_dir
 
 CASES = [
@@ -52,6 +52,18 @@ CASES = [
     ("no_show_rates", reports.no_show_rates, bookings.NO_SHOW_RATES_SQL),
     ("no_show_loss", reports.no_show_loss, bookings.NO_SHOW_LOSS_SQL),
     ("stylist_scorecard", reports.stylist_scorecard, bookings.STYLIST_SCORECARD_SQL),
+    ("pseudonym_map", reports.pseudonym_map, identity.PSEUDONYM_MAP_SQL),
+    ("identity_coverage", reports.identity_coverage, identity.IDENTITY_COVERAGE_SQL),
+    ("client_dimension", reports.client_dimension, identity.CLIENT_DIMENSION_SQL),
+    ("stylist_dimension", reports.stylist_dimension, identity.STYLIST_DIMENSION_SQL),
+    ("customer_file_reconcile", reports.customer_file_reconcile, identity.CUSTOMER_FILE_RECONCILE_SQL),
+    ("outreach_dashboard", reports.outreach_dashboard, identity.OUTREACH_DASHBOARD_SQL),
+    ("quality_gate", reports.quality_gate, quality.QUALITY_GATE_SQL),
+    ("extended_checks", reports.extended_checks, quality.EXTENDED_CHECKS_SQL),
+    ("build_marts", reports.build_marts, quality.QUALITY_GATE_SQL),
+    ("transactions_upsert", reports.transactions_upsert, cleaning.DEDUPE_EXPORTS_SQL),
+    ("ingest_exports", reports.ingest_exports, jobs.INGEST_EXPORTS_SQL),
+    ("dashboard_export", reports.dashboard_export, jobs.DASHBOARD_EXPORT_SQL),
 ]
 
 
