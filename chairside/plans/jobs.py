@@ -246,6 +246,22 @@ def transactions_upsert(spark: SparkSession, root: str, store_root: str, merges:
     return result
 
 
+def ingest_sheets(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Write the four typed raw tables read from decoded sheets; return the per-file report.
+
+    Files whose header cannot be found are reported as ``no_header`` and skipped.
+    """
+    from chairside.sources import sheets
+
+    rows = ExportTables(spark, root).sheet_rows
+    report, typed = sheets.sheet_ingest(rows)
+    run_id = new_run_id()
+    for name, df in typed.items():
+        write_table(df, os.path.join(out_root, "runs", run_id, name))
+    publish(spark, out_root, run_id, list(typed))
+    return report
+
+
 # Reference SQL (DuckDB) for the manifests the jobs return.
 
 INGEST_EXPORTS_SQL = f"""

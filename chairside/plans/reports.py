@@ -15,6 +15,7 @@ from chairside import DEFAULT_AS_OF
 from chairside.operators import bookings, categories, cleaning, identity, quality, retention, revenue, visits
 from chairside.plans import jobs
 from chairside.plans.tables import ExportTables
+from chairside.sources import sheets
 from chairside.sources.sinks import scratch_root
 
 
@@ -314,3 +315,30 @@ def findings_report(spark: SparkSession, root: str, as_of: date | str = DEFAULT_
 
 def transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
     return jobs.transactions_upsert(spark, root, scratch_root(spark, "transactions_upsert"))
+
+
+# Decoded workbook sheets.
+
+def export_discovery(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.export_discovery(_t(spark, root).sheet_rows)
+
+
+def header_by_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.header_by_keywords(_t(spark, root).sheet_rows)
+
+
+def header_by_density(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.header_by_density(_t(spark, root).sheet_rows)
+
+
+def header_promote(spark: SparkSession, root: str) -> DataFrame:
+    rows = _t(spark, root).sheet_rows
+    return sheets.header_promote(rows, sheets.header_rows(rows, sheets.export_discovery(rows)))
+
+
+def sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.ingest_sheets(spark, root, scratch_root(spark, "sheet_ingest"))
+
+
+def profile_exports(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.profile_exports(_t(spark, root).sheet_rows)

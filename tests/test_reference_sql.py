@@ -4,6 +4,7 @@ import pytest
 
 from chairside.operators import bookings, categories, cleaning, identity, quality, retention, revenue, visits
 from chairside.plans import jobs, reports
+from chairside.sources import sheets
 from tests.compare import compare, data_dir
 
 CASES = [
@@ -64,6 +65,12 @@ CASES = [
     ("transactions_upsert", reports.transactions_upsert, cleaning.DEDUPE_EXPORTS_SQL),
     ("ingest_exports", reports.ingest_exports, jobs.INGEST_EXPORTS_SQL),
     ("dashboard_export", reports.dashboard_export, jobs.DASHBOARD_EXPORT_SQL),
+    ("export_discovery", reports.export_discovery, sheets.EXPORT_DISCOVERY_SQL),
+    ("header_by_keywords", reports.header_by_keywords, sheets.HEADER_BY_KEYWORDS_SQL),
+    ("header_by_density", reports.header_by_density, sheets.HEADER_BY_DENSITY_SQL),
+    ("header_promote", reports.header_promote, sheets.HEADER_PROMOTE_SQL),
+    ("sheet_ingest", reports.sheet_ingest, sheets.SHEET_INGEST_SQL),
+    ("profile_exports", reports.profile_exports, sheets.PROFILE_EXPORTS_SQL),
 ]
 
 
