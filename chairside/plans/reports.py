@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside import DEFAULT_AS_OF
-from chairside.operators import bookings, categories, cleaning, identity, quality, retention, revenue, visits
+from chairside.operators import approx, bookings, categories, cleaning, identity, quality, retention, revenue, visits
 from chairside.plans import jobs
 from chairside.plans.tables import ExportTables
 from chairside.sources import sheets
@@ -342,3 +342,14 @@ def sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_exports(spark: SparkSession, root: str) -> DataFrame:
     return sheets.profile_exports(_t(spark, root).sheet_rows)
+
+
+# Approximate counts and name variants.
+
+def approx_client_counts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_client_counts(_t(spark, root).service_lines)
+
+
+def name_variant_clusters(spark: SparkSession, root: str) -> DataFrame:
+    keys = identity.client_keys_seen(_name_tables(_t(spark, root))).withColumnRenamed("name_key", "client_key")
+    return approx.name_variant_clusters(keys)
