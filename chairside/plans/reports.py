@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside import DEFAULT_AS_OF
-from chairside.operators import approx, bookings, categories, cleaning, identity, quality, retention, revenue, visits
+from chairside.operators import approx, bookings, models, categories, cleaning, identity, quality, retention, revenue, visits
 from chairside.plans import jobs
 from chairside.plans.tables import ExportTables
 from chairside.sources import sheets
@@ -353,3 +353,13 @@ def approx_client_counts(spark: SparkSession, root: str) -> DataFrame:
 def name_variant_clusters(spark: SparkSession, root: str) -> DataFrame:
     keys = identity.client_keys_seen(_name_tables(_t(spark, root))).withColumnRenamed("name_key", "client_key")
     return approx.name_variant_clusters(keys)
+
+
+# Scoring models.
+
+def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_risk_model(_t(spark, root).visits)
+
+
+def no_show_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.no_show_risk_model(_t(spark, root).appointment_rows)
