@@ -5,6 +5,10 @@ are range-partitioned on the order (with a unique tie-break, so equal values
 still spread), each partition is ranked locally, and a small table of
 per-partition counts and sums supplies the offsets. The offsets table has one
 row per range partition, so broadcasting it is bounded by the partition count.
+
+The range-partitioned rows are checkpointed before both uses: planned twice,
+the two branches could sample different range bounds and disagree on which
+partition a row belongs to.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chairside.session import checkpoint_root
+
 
 def global_rank(
     df: DataFrame,
@@ -24,12 +30,14 @@ def global_rank(
     """Add the 1-based position of each row in ``order`` (which must be unique).
 
     With ``value_col`` also add the running total of that column up to and
-    including the row. The range-partitioned exchange is shared by the local
-    ranking and the per-partition statistics, so both see the same split.
+    including the row. The range-partitioned rows are written once to the
+    checkpoint folder, so the local ranking and the per-partition statistics
+    see the same split.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_part").orderBy(*order)
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local_rank", F.row_number().over(local_w))
