@@ -22,6 +22,12 @@ _US24_TS = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
 
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
+# Unicode white space (the White_Space property), trimmed from money text.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
 _WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 
@@ -36,9 +42,9 @@ def money(c: Column | str) -> Column:
     read as ``-x``. What remains must be an optional minus and digits with an
     optional fraction; anything else (blank, ``nan``, ``comp``, ``(-5)``) is null.
     """
-    s = F.regexp_replace(_as_col(c), r"[$,]", "")
-    s = F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
-    s = F.regexp_replace(s, r"^\((.*)\)$", "-$1")
+    s = F.btrim(F.translate(_as_col(c), "$,", ""), F.lit(WHITE_SPACE))
+    paren = s.startswith("(") & s.endswith(")")
+    s = F.when(paren, F.concat(F.lit("-"), F.substring(s, F.lit(2), F.length(s) - 2))).otherwise(s)
     return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast(MONEY_TYPE))
 
 

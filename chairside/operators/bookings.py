@@ -161,7 +161,7 @@ def utilization_heatmap(
         F.col("weekday"),
         _minute_of_day("start_time").alias("start_min"),
         _minute_of_day("end_time").alias("end_min"),
-        F.try_to_date(F.col("effective_from"), F.lit("yyyy-MM-dd")).alias("eff"),
+        F.try_to_date(F.col("effective_from"), "yyyy-MM-dd").alias("eff"),
     ).where(
         F.col("stylist_key").isNotNull() & F.col("eff").isNotNull()
         & F.col("start_min").isNotNull() & F.col("end_min").isNotNull()

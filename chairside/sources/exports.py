@@ -75,4 +75,17 @@ def read_export(spark: SparkSession, root: str, table: str, columns: list[str] |
     df = spark.read.schema(schema).parquet(export_path(root, table))
     if columns is None:
         columns = [f.name for f in schema.fields if f.name not in PRIVATE_COLUMNS.get(table, ())]
-    return df.select(*columns)
+    return spread(df.select(*columns))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it has fewer input splits than cores.
+
+    A Parquet row group is the smallest split, so an export written as one row
+    group is read by one task, and all per-row parsing after it would run on one
+    core. Large inputs already have more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
