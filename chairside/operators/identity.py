@@ -338,3 +338,11 @@ SELECT {title_sql('client_key')} AS client, n_visits, last_visit, days_since_las
        lifetime_revenue, {title_sql('last_stylist')} AS stylist
 FROM outreach
 """
+
+OUTREACH_OWNER_LIST_SQL = f"""
+WITH {RETENTION_CTES}
+SELECT {title_sql('client_key')} AS "Client", {title_sql('last_stylist')} AS "Their stylist",
+       n_visits AS "Total visits", last_visit AS "Last visit", days_since_last AS "Days since",
+       typical_gap_days AS "Usually comes every (days)", lifetime_revenue AS "Lifetime spend ($)"
+FROM outreach
+"""

@@ -278,6 +278,10 @@ def outreach_dashboard(spark: SparkSession, root: str, as_of: date | str = DEFAU
     return identity.outreach_dashboard(_t(spark, root, as_of).outreach)
 
 
+def outreach_owner_list(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    return identity.outreach_owner_list(_t(spark, root, as_of).outreach)
+
+
 # Quality.
 
 def quality_gate(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:

@@ -59,6 +59,7 @@ CASES = [
     ("stylist_dimension", reports.stylist_dimension, identity.STYLIST_DIMENSION_SQL),
     ("customer_file_reconcile", reports.customer_file_reconcile, identity.CUSTOMER_FILE_RECONCILE_SQL),
     ("outreach_dashboard", reports.outreach_dashboard, identity.OUTREACH_DASHBOARD_SQL),
+    ("outreach_owner_list", reports.outreach_owner_list, identity.OUTREACH_OWNER_LIST_SQL),
     ("quality_gate", reports.quality_gate, quality.QUALITY_GATE_SQL),
     ("extended_checks", reports.extended_checks, quality.EXTENDED_CHECKS_SQL),
     ("build_marts", reports.build_marts, quality.QUALITY_GATE_SQL),
