@@ -55,13 +55,14 @@ def clean_transactions(rows: DataFrame) -> DataFrame:
 def dedupe_exports(clean: DataFrame) -> DataFrame:
     """The sales lines: each checkout's lines from the latest file that holds it.
 
-    Re-delivered rows (same file and row_idx) count once; the de-duplication is an
-    aggregate, so copies collapse map-side before the shuffle however many there
+    Re-delivered rows (same file and row_idx) are equal in every column, so a
+    plain ``distinct`` removes them: a hash aggregate on the whole row whose
+    map-side partial step collapses copies before the shuffle, however many there
     are. The latest file per transaction is a partial aggregate too, and the
     semi-join on (transaction_id, file) leaves AQE free to split a hot checkout.
     Lines without a transaction id are all kept.
     """
-    unique = clean.dropDuplicates(["file", "row_idx"])
+    unique = clean.distinct()
     with_id = unique.where(F.col("transaction_id").isNotNull())
     latest = with_id.groupBy("transaction_id").agg(F.max("file").alias("file"))
     kept = with_id.join(latest, ["transaction_id", "file"], "left_semi")

@@ -1,9 +1,16 @@
 """The chain of derived tables over one folder of exports.
 
-``ExportTables`` reads each export once per plan with its declared schema and
-builds the derived frames on demand. Frames are lazy: asking for ``visits`` only
-adds the steps that lead to it, and Catalyst prunes every column the final
-query does not use down to the Parquet scan.
+``ExportTables`` reads each export with its declared schema and builds the
+derived frames on demand. Frames are lazy: asking for ``visits`` only adds the
+steps that lead to it, and Catalyst prunes every column the final query does
+not use down to the Parquet scan.
+
+The fact tables most reports start from (the sales lines, visits and visit
+categories) are materialized once per session and export folder with a
+reliable ``checkpoint()`` in the session's checkpoint folder, and reused by
+every later report: parsing and de-duplicating raw export text is the costliest
+step, and a written table also cuts the lineage a lost executor would replay.
+Call ``forget_materialized`` after the exports under a folder change.
 """
 
 from __future__ import annotations
@@ -15,8 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chairside import DEFAULT_AS_OF
 from chairside.operators import categories, cleaning, retention, visits
+from chairside.session import checkpoint_root
 from chairside.sources.exports import read_export
 
+_MATERIALIZED: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def forget_materialized(root: str | None = None) -> None:
+    """Drop materialized fact tables (of one export folder, or all)."""
+    for key in [k for k in _MATERIALIZED if root is None or k[1] == root]:
+        del _MATERIALIZED[key]
+
 
 class ExportTables:
     """Raw exports under ``root`` and the cleaned tables derived from them."""
@@ -29,6 +45,15 @@ class ExportTables:
     def raw(self, table: str, columns: list[str] | None = None) -> DataFrame:
         return read_export(self.spark, self.root, table, columns)
 
+    def _materialized(self, name: str, build) -> DataFrame:
+        key = (self.spark.sparkContext.applicationId, self.root, name)
+        df = _MATERIALIZED.get(key)
+        if df is None:
+            checkpoint_root(self.spark)
+            df = build().checkpoint(eager=True)
+            _MATERIALIZED[key] = df
+        return df
+
     @cached_property
     def transaction_rows(self) -> DataFrame:
         return self.raw("transaction_rows")
@@ -63,7 +88,7 @@ class ExportTables:
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return cleaning.dedupe_exports(self.clean_transactions)
+        return self._materialized("sales_lines", lambda: cleaning.dedupe_exports(self.clean_transactions))
 
     @cached_property
     def clean_customers(self) -> DataFrame:
@@ -83,7 +108,7 @@ class ExportTables:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return visits.visits(self.service_lines)
+        return self._materialized("visits", lambda: visits.visits(self.service_lines))
 
     @cached_property
     def client_retention(self) -> DataFrame:
@@ -95,4 +120,4 @@ class ExportTables:
 
     @cached_property
     def visit_category(self) -> DataFrame:
-        return categories.visit_category(self.service_lines)
+        return self._materialized("visit_category", lambda: categories.visit_category(self.service_lines))
