@@ -427,3 +427,57 @@ SELECT coalesce(v.stylist_key, n.stylist_key) AS stylist_key, coalesce(v.quarter
        round(100.0 * v.returned / nullif(v.eligible, 0), 1) AS pct_return_90
 FROM v FULL OUTER JOIN n ON v.stylist_key = n.stylist_key AND v.quarter = n.quarter
 """
+
+UTILIZATION_HEATMAP_SQL = f"""
+WITH sched AS (
+    SELECT DISTINCT {key_sql('stylist')} AS stylist_key, weekday,
+           CASE WHEN regexp_full_match(start_time, '[0-9]{{2}}:[0-9]{{2}}')
+                 AND CAST(substr(start_time, 1, 2) AS INT) <= 24 AND CAST(substr(start_time, 4, 2) AS INT) < 60
+                THEN CAST(substr(start_time, 1, 2) AS INT) * 60 + CAST(substr(start_time, 4, 2) AS INT) END AS s,
+           CASE WHEN regexp_full_match(end_time, '[0-9]{{2}}:[0-9]{{2}}')
+                 AND CAST(substr(end_time, 1, 2) AS INT) <= 24 AND CAST(substr(end_time, 4, 2) AS INT) < 60
+                THEN CAST(substr(end_time, 1, 2) AS INT) * 60 + CAST(substr(end_time, 4, 2) AS INT) END AS e,
+           CAST(try_strptime(effective_from, '%Y-%m-%d') AS DATE) AS eff
+    FROM stylist_hours
+),
+valid AS (SELECT * FROM sched WHERE stylist_key IS NOT NULL AND eff IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2021-01-01', DATE '2025-07-01', INTERVAL 1 DAY) t(d)),
+pattern AS (
+    SELECT st.stylist_key, dd.day,
+           (SELECT max(eff) FROM valid v WHERE v.stylist_key = st.stylist_key AND v.eff <= dd.day) AS eff
+    FROM (SELECT DISTINCT stylist_key FROM valid) st CROSS JOIN days dd
+),
+work AS (
+    SELECT p.stylist_key, p.day, v.s, v.e FROM pattern p
+    JOIN valid v ON v.stylist_key = p.stylist_key AND v.eff = p.eff AND v.weekday = {weekday_sql('p.day')}
+),
+hours AS (SELECT unnest(range(0, 24)) AS h),
+avail AS (
+    SELECT stylist_key, {weekday_sql('day')} AS weekday, h AS hour,
+           sum(greatest(least(e, h * 60 + 60) - greatest(s, h * 60), 0)) AS m
+    FROM work, hours GROUP BY 1, 2, 3 HAVING sum(greatest(least(e, h * 60 + 60) - greatest(s, h * 60), 0)) > 0
+),
+appts AS (
+    SELECT {key_sql('service_provider')} AS stylist_key, {ts_sql('appointment_date')} AS st,
+           {ts_sql('appointment_date')} + duration_min * INTERVAL 1 MINUTE AS en
+    FROM appointment_rows
+    WHERE status IS DISTINCT FROM 'Cancelled' AND duration_min > 0
+      AND {ts_sql('appointment_date')} IS NOT NULL AND {key_sql('service_provider')} IS NOT NULL
+),
+slots AS (
+    SELECT stylist_key, st, en,
+           unnest(generate_series(date_trunc('hour', st), date_trunc('hour', en - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS slot
+    FROM appts
+),
+booked AS (
+    SELECT stylist_key, {weekday_sql('CAST(slot AS DATE)')} AS weekday, hour(slot) AS hour,
+           round(sum(epoch(least(en, slot + INTERVAL 1 HOUR)) - epoch(greatest(st, slot))) / 60) AS m
+    FROM slots WHERE CAST(slot AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2025-06-30' GROUP BY 1, 2, 3
+)
+SELECT coalesce(a.stylist_key, b.stylist_key) AS stylist_key, coalesce(a.weekday, b.weekday) AS weekday,
+       CAST(coalesce(a.hour, b.hour) AS INTEGER) AS hour, CAST(coalesce(a.m, 0) AS BIGINT) AS available_min,
+       CAST(coalesce(b.m, 0) AS BIGINT) AS booked_min,
+       round(100.0 * coalesce(b.m, 0) / nullif(coalesce(a.m, 0), 0), 1) AS utilization_pct
+FROM avail a FULL OUTER JOIN booked b
+  ON a.stylist_key = b.stylist_key AND a.weekday = b.weekday AND a.hour = b.hour
+"""

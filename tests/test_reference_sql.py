@@ -53,6 +53,7 @@ CASES = [
     ("no_show_rates", reports.no_show_rates, bookings.NO_SHOW_RATES_SQL),
     ("no_show_loss", reports.no_show_loss, bookings.NO_SHOW_LOSS_SQL),
     ("stylist_scorecard", reports.stylist_scorecard, bookings.STYLIST_SCORECARD_SQL),
+    ("utilization_heatmap", reports.utilization_heatmap, bookings.UTILIZATION_HEATMAP_SQL),
     ("pseudonym_map", reports.pseudonym_map, identity.PSEUDONYM_MAP_SQL),
     ("identity_coverage", reports.identity_coverage, identity.IDENTITY_COVERAGE_SQL),
     ("client_dimension", reports.client_dimension, identity.CLIENT_DIMENSION_SQL),
