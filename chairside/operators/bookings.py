@@ -481,3 +481,89 @@ SELECT coalesce(a.stylist_key, b.stylist_key) AS stylist_key, coalesce(a.weekday
 FROM avail a FULL OUTER JOIN booked b
   ON a.stylist_key = b.stylist_key AND a.weekday = b.weekday AND a.hour = b.hour
 """
+
+
+def stylist_working_days(
+    stylist_hours: DataFrame, first_day: date | str = BUSINESS_START, last_day: date | str = BUSINESS_END
+) -> DataFrame:
+    """(stylist_key, day) for every day a stylist's weekly pattern has working hours.
+
+    Bounded by staff count times days of history.
+    """
+    d0, d1 = _d(first_day), _d(last_day)
+    sched = stylist_hours.select(
+        name_key("stylist").alias("stylist_key"), "weekday",
+        _minute_of_day("start_time").alias("start_min"), _minute_of_day("end_time").alias("end_min"),
+        F.try_to_date(F.col("effective_from"), "yyyy-MM-dd").alias("eff"),
+    ).where(
+        F.col("stylist_key").isNotNull() & F.col("eff").isNotNull()
+        & (F.col("end_min") > F.col("start_min"))
+    )
+    pw = Window.partitionBy("stylist_key").orderBy("eff")
+    periods = sched.select("stylist_key", "eff").distinct().select(
+        "stylist_key", "eff", F.greatest("eff", d0).alias("p_from"),
+        F.least(F.coalesce(F.date_sub(F.lead("eff").over(pw), 1), d1), d1).alias("p_to"),
+    ).where(F.col("p_from") <= F.col("p_to"))
+    days = periods.select("stylist_key", "eff", F.explode(F.sequence("p_from", "p_to")).alias("day"))
+    days = days.withColumn("weekday", weekday_name("day"))
+    return days.join(sched.select("stylist_key", "eff", "weekday").distinct(), ["stylist_key", "eff", "weekday"]).select(
+        "stylist_key", "day"
+    ).distinct()
+
+
+REDIRECTION_OUTCOMES = ("same_stylist", "redirected_unavailable", "switched_available", "lapsed")
+
+
+def redirection(
+    appointments: DataFrame,
+    stylist_hours: DataFrame,
+    horizon_days: int = 180,
+    last_day: date | str = BUSINESS_END,
+) -> DataFrame:
+    """What clients do after a visit with a stylist they asked for.
+
+    An event is a client's day with a requested (``Yes``) appointment with
+    stylist S, not cancelled. The outcome is read from the client's next booking
+    day within ``horizon_days``: ``same_stylist`` if S is among that day's
+    stylists; ``redirected_unavailable`` if not and S had no working hours that
+    day (staff hours); ``switched_available`` if not while S was working; and
+    ``lapsed`` with no booking in the horizon. Events too recent for the horizon
+    to pass are left out. One row per requested stylist and outcome with the
+    event count and its share of that stylist's events.
+
+    Appointments are first reduced to one row per client and day, so the
+    per-client window is bounded by days of history.
+    """
+    appts = typed_appointments(appointments).where(
+        F.col("appointment_ts").isNotNull() & F.col("client_key").isNotNull() & F.col("stylist_key").isNotNull()
+        & ~F.col("status").eqNullSafe("Cancelled")
+    ).withColumn("day", F.to_date("appointment_ts"))
+    daily = appts.groupBy("client_key", "day").agg(
+        F.collect_set("stylist_key").alias("stylists"),
+        F.max(F.when(F.col("requested") == "Yes", F.col("stylist_key"))).alias("requested_stylist"),
+    )
+    w = Window.partitionBy("client_key").orderBy("day")
+    seq = daily.select(
+        "client_key", "day", "requested_stylist",
+        F.lead("day").over(w).alias("next_day"), F.lead("stylists").over(w).alias("next_stylists"),
+    )
+    events = seq.where(
+        F.col("requested_stylist").isNotNull() & (F.col("day") <= F.date_sub(_d(last_day), horizon_days))
+    )
+    working = stylist_working_days(stylist_hours).select(
+        F.col("stylist_key").alias("requested_stylist"), F.col("day").alias("next_day"), F.lit(True).alias("works")
+    )
+    j = events.join(working, ["requested_stylist", "next_day"], "left")
+    returned = F.col("next_day").isNotNull() & (F.col("next_day") <= F.date_add("day", horizon_days))
+    outcome = (
+        F.when(~returned, "lapsed")
+        .when(F.array_contains("next_stylists", F.col("requested_stylist")), "same_stylist")
+        .when(F.col("works").isNull(), "redirected_unavailable")
+        .otherwise("switched_available")
+    )
+    counts = j.groupBy(F.col("requested_stylist").alias("stylist_key"), outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    # One window group per stylist holds at most four outcome rows.
+    total = F.sum("events").over(Window.partitionBy("stylist_key"))
+    return counts.select("stylist_key", "outcome", "events", exact_pct(F.col("events"), total).alias("pct"))

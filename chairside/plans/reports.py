@@ -223,6 +223,11 @@ def utilization_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return bookings.utilization_heatmap(t.appointment_rows, t.stylist_hours)
 
 
+def redirection(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return bookings.redirection(t.appointment_rows, t.stylist_hours)
+
+
 def no_show_rates(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return bookings.no_show_rates(t.visits, t.cancellation_rows)
