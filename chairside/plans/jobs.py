@@ -106,7 +106,7 @@ def build_marts(
 ) -> BuildResult:
     """Build the marts into a new run folder, check them, and publish only if every check passes.
 
-    The checks read the written tables, so they judge exactly what would be
+    The checks read the written tables, so they test exactly what would be
     published. A failed run stays unpublished and the previous run stays current.
     """
     t = ExportTables(spark, root, as_of)

@@ -3,7 +3,7 @@
 Every export is stored as one Parquet table of sheet rows. ``file`` and
 ``row_idx`` locate a row in its workbook; the other columns hold the text as
 exported. Reading with a declared schema means no inference pass over the data
-and a stable contract for every job downstream.
+and a stable schema for every job downstream.
 """
 
 from __future__ import annotations
