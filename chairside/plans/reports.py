@@ -195,6 +195,11 @@ def revenue_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_per_hour(t.sales_lines, t.appointment_rows)
 
 
+def revenue_per_stylist_hour(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.revenue_per_stylist_hour(t.sales_lines, t.appointment_rows)
+
+
 def summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return revenue.summary_reconcile(t.sales_lines, t.service_summary)

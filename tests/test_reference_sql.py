@@ -45,6 +45,7 @@ CASES = [
     ("growth_decomposition", reports.growth_decomposition, revenue.GROWTH_DECOMPOSITION_SQL),
     ("seasonality", reports.seasonality, revenue.SEASONALITY_SQL),
     ("revenue_per_hour", reports.revenue_per_hour, revenue.REVENUE_PER_HOUR_SQL),
+    ("revenue_per_stylist_hour", reports.revenue_per_stylist_hour, revenue.REVENUE_PER_STYLIST_HOUR_SQL),
     ("summary_reconcile", reports.summary_reconcile, revenue.SUMMARY_RECONCILE_SQL),
     ("lead_time", reports.lead_time, bookings.LEAD_TIME_SQL),
     ("rebook_rate", reports.rebook_rate, bookings.REBOOK_RATE_SQL),
