@@ -136,6 +136,10 @@ def outreach_monthly_backfill(spark: SparkSession, root: str) -> DataFrame:
     return retention.outreach_monthly_backfill(_t(spark, root).visits)
 
 
+def outreach_reactivation(spark: SparkSession, root: str) -> DataFrame:
+    return retention.outreach_reactivation(_t(spark, root).visits)
+
+
 # Categories and cycles.
 
 def visit_category(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,7 @@ CASES = [
     ("cohort_ltv", reports.cohort_ltv, retention.COHORT_LTV_SQL),
     ("stylist_retention", reports.stylist_retention, retention.STYLIST_RETENTION_SQL),
     ("outreach_monthly_backfill", reports.outreach_monthly_backfill, retention.OUTREACH_MONTHLY_BACKFILL_SQL),
+    ("outreach_reactivation", reports.outreach_reactivation, retention.OUTREACH_REACTIVATION_SQL),
     ("visit_category", reports.visit_category, categories.VISIT_CATEGORY_SQL),
     ("category_mix_monthly", reports.category_mix_monthly, categories.CATEGORY_MIX_MONTHLY_SQL),
     ("service_cycles", reports.service_cycles, categories.SERVICE_CYCLES_SQL),
