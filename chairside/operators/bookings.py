@@ -111,14 +111,14 @@ def demand_forecast(appointments: DataFrame, as_of: date | str = DEFAULT_AS_OF,
     Each forecast week repeats the count of the same week 52 weeks earlier. Only
     the weeks needed for the forecast are counted.
     """
-    w0 = F.date_trunc("week", _d(as_of)).cast("date")
+    w0 = F.date_sub(_d(as_of), F.weekday(_d(as_of)))
     bookings = typed_appointments(appointments).where(
         F.col("appointment_ts").isNotNull()
         & ~F.col("status").eqNullSafe("Cancelled")
         & F.col("service_name").isNotNull()
     ).select(
         F.trim("service_name").alias("service_name"),
-        F.date_trunc("week", "appointment_ts").cast("date").alias("week_start"),
+        F.date_sub(F.to_date("appointment_ts"), F.weekday(F.to_date("appointment_ts"))).alias("week_start"),
     )
     recent = bookings.where(
         (F.col("week_start") >= F.date_sub(w0, 364)) & (F.col("week_start") < w0)
@@ -193,26 +193,24 @@ def utilization_heatmap(
     appts = typed_appointments(appointments).where(
         F.col("appointment_ts").isNotNull() & F.col("duration_min").isNotNull() & (F.col("duration_min") > 0)
         & F.col("stylist_key").isNotNull() & ~F.col("status").eqNullSafe("Cancelled")
-    ).select(
-        "stylist_key",
-        F.col("appointment_ts").alias("s"),
-        F.timestamp_add("MINUTE", F.col("duration_min"), F.col("appointment_ts")).alias("e"),
     )
-    slots = appts.select(
-        "stylist_key", "s", "e",
-        F.explode(F.sequence(
-            F.date_trunc("hour", "s").cast("timestamp_ntz"),
-            F.date_trunc("hour", F.timestamp_add("MICROSECOND", F.lit(-1), F.col("e"))).cast("timestamp_ntz"),
-            F.expr("INTERVAL 1 HOUR"),
-        )).alias("slot"),
+    # Wall-clock seconds since 1970-01-01 from the fields, so no session time zone applies.
+    ts = F.col("appointment_ts")
+    start = (
+        F.datediff(F.to_date(ts), F.lit(date(1970, 1, 1))).cast("long") * 86400
+        + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
     )
-    seconds = F.unix_timestamp(F.least("e", F.timestamp_add("HOUR", F.lit(1), F.col("slot")))) - F.unix_timestamp(
-        F.greatest("s", "slot")
+    spans = appts.select("stylist_key", start.alias("s"), (start + F.col("duration_min") * 60).alias("e"))
+    slots = spans.select(
+        "stylist_key", "s", "e",
+        F.explode(F.sequence(F.floor(F.col("s") / 3600), F.floor((F.col("e") - 1) / 3600))).alias("slot"),
     )
+    slot_day = F.date_add(F.lit(date(1970, 1, 1)), F.floor(F.col("slot") / 24).cast("int"))
+    seconds = F.least("e", (F.col("slot") + 1) * 3600) - F.greatest("s", F.col("slot") * 3600)
     booked = (
-        slots.where(F.to_date("slot").between(d0, d1))
-        .select("stylist_key", weekday_name(F.to_date("slot")).alias("weekday"),
-                F.hour("slot").alias("hour"), (seconds / 60.0).alias("minutes"))
+        slots.where(slot_day.between(d0, d1))
+        .select("stylist_key", weekday_name(slot_day).alias("weekday"),
+                (F.col("slot") % 24).cast("int").alias("hour"), (seconds / 60.0).alias("minutes"))
         .groupBy("stylist_key", "weekday", "hour")
         .agg(F.round(F.sum("minutes")).cast("long").alias("booked_min"))
     )

@@ -253,3 +253,22 @@ def test_redirection_outcomes(spark):
         ("sam", "same_stylist"): 1, ("sam", "redirected_unavailable"): 1,
         ("sam", "switched_available"): 1, ("sam", "lapsed"): 1,
     }
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from chairside.plans import reports
+    from tests.compare import data_dir
+
+    root = data_dir("sf0.001")
+    # 2024-03-10 02:30 does not exist on New York clocks; as a wall-clock time it must survive.
+    texts = _one_col(spark, ["03/10/2024 02:30 AM", "2024-03-10 02:30:00"])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = sorted(map(tuple, reports.utilization_heatmap(spark, root).collect()))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        parsed = [r[0] for r in texts.select(timestamp_ntz("s")).collect()]
+        local = sorted(map(tuple, reports.utilization_heatmap(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert parsed == [datetime(2024, 3, 10, 2, 30)] * 2
+    assert local == utc
