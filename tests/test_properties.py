@@ -149,3 +149,48 @@ def test_models_beat_required_auc(spark):
     assert models.no_show_auc(t.appointment_rows, no_show) >= 0.65
     again = models.no_show_risk_model(t.appointment_rows)
     assert sorted(map(tuple, no_show.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    from chairside.operators import cleaning, identity, retention, visits
+
+    t = ExportTables(spark, data_dir("odd"))
+    names = {
+        "transaction_rows": t.raw("transaction_rows", ["file", "row_idx", "customer", "sold_by"]),
+        "customer_rows": t.raw("customer_rows", ["file", "row_idx", "name"]),
+        "cancellation_rows": t.raw("cancellation_rows", ["file", "row_idx", "customer", "service_provider"]),
+    }
+
+    def run():
+        v = visits.visits(visits.service_lines(cleaning.dedupe_exports(cleaning.clean_transactions(t.transaction_rows))))
+        return (
+            sorted(map(tuple, v.collect())),
+            sorted(map(tuple, retention.client_retention(v).collect())),
+            sorted(map(tuple, identity.pseudonym_map(names).collect())),
+        )
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
+
+
+def test_dashboard_extracts_carry_no_names(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    out, restricted = os.path.join(scratch_dir, "dash"), os.path.join(scratch_dir, "dash_restricted")
+    counts = {r.export_name: r.n_rows for r in jobs.dashboard_export(spark, root, out, restricted).collect()}
+    assert set(counts) == {"monthly_revenue", "cohort_retention", "service_cycles", "category_mix_monthly", "outreach"}
+    keys = {r.client_key for r in ExportTables(spark, root).visits.select("client_key").distinct().collect()}
+    for name in ("monthly_revenue", "cohort_retention", "service_cycles", "category_mix_monthly"):
+        df = spark.read.option("header", True).csv(os.path.join(out, name))
+        assert df.count() == counts[name]
+        cells = {str(v).lower() for row in df.collect() for v in row if v is not None}
+        assert not cells & keys
+    assert not os.path.exists(os.path.join(out, "outreach"))
+    named = spark.read.option("header", True).csv(os.path.join(restricted, "outreach"))
+    assert named.columns[0] == "client" and named.count() == counts["outreach"]
