@@ -217,11 +217,10 @@ class TransactionStore:
     def merge(self, clean_batch: DataFrame) -> str:
         """Upsert typed lines (``clean_transactions`` rows) keyed by transaction_id."""
         stored = self.current()
-        combined = clean_batch.select(*cleaning.SALES_COLUMNS)
-        if stored is not None:
-            combined = stored.select(*cleaning.SALES_COLUMNS).unionByName(combined)
+        batch = clean_batch.select(*cleaning.SALES_COLUMNS)
+        merged = cleaning.dedupe_exports(batch) if stored is None else cleaning.merge_sales_lines(stored, batch)
         run_id = new_run_id()
-        write_table(cleaning.dedupe_exports(combined), os.path.join(self.root, "runs", run_id, "transactions"))
+        write_table(merged, os.path.join(self.root, "runs", run_id, "transactions"))
         publish(self.spark, self.root, run_id, ["transactions"])
         return run_id
 
