@@ -63,7 +63,9 @@ def edit_links(keys: DataFrame, key_col: str = "client_key", min_length: int = 8
     linked to that least key. The result has the same connected components as
     the full edit-distance graph, with edges linear in the number of keys.
     """
-    long_keys = keys.where(F.length(key_col) >= min_length).select(key_col).distinct()
+    checkpoint_root(keys.sparkSession)
+    # Three branches read the keys; writing them once keeps the scans from repeating.
+    long_keys = keys.where(F.length(key_col) >= min_length).select(key_col).distinct().checkpoint()
     var = deletion_variants(long_keys, key_col)
     groups = var.groupBy("variant", "pos").agg(F.min(key_col).alias("hub"), F.count(F.lit(1)).alias("size"))
     spokes = var.join(groups.where(F.col("size") > 1), ["variant", "pos"]).where(F.col(key_col) != F.col("hub")).select(
@@ -89,7 +91,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_ever
     session's checkpoint folder every few rounds.
     """
     checkpoint_root(edges.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    # The edge list is read every round; writing it once keeps rounds from rebuilding it.
+    both = (
+        edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        .distinct()
+        .checkpoint()
+    )
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
     for rnd in range(1, max_rounds + 1):
         pushed = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nbr"))
