@@ -565,3 +565,57 @@ def redirection(
     # One window group per stylist holds at most four outcome rows.
     total = F.sum("events").over(Window.partitionBy("stylist_key"))
     return counts.select("stylist_key", "outcome", "events", exact_pct(F.col("events"), total).alias("pct"))
+
+REDIRECTION_SQL = f"""
+WITH sched AS (
+    SELECT DISTINCT {key_sql('stylist')} AS stylist_key, weekday,
+           CASE WHEN regexp_full_match(start_time, '[0-9]{{2}}:[0-9]{{2}}')
+                 AND CAST(substr(start_time, 1, 2) AS INT) <= 24 AND CAST(substr(start_time, 4, 2) AS INT) < 60
+                THEN CAST(substr(start_time, 1, 2) AS INT) * 60 + CAST(substr(start_time, 4, 2) AS INT) END AS s,
+           CASE WHEN regexp_full_match(end_time, '[0-9]{{2}}:[0-9]{{2}}')
+                 AND CAST(substr(end_time, 1, 2) AS INT) <= 24 AND CAST(substr(end_time, 4, 2) AS INT) < 60
+                THEN CAST(substr(end_time, 1, 2) AS INT) * 60 + CAST(substr(end_time, 4, 2) AS INT) END AS e,
+           CAST(try_strptime(effective_from, '%Y-%m-%d') AS DATE) AS eff
+    FROM stylist_hours
+),
+valid AS (SELECT * FROM sched WHERE stylist_key IS NOT NULL AND eff IS NOT NULL AND e > s),
+appts AS (
+    SELECT {key_sql('customer')} AS client_key, {key_sql('service_provider')} AS stylist_key,
+           CAST({ts_sql('appointment_date')} AS DATE) AS day, requested
+    FROM appointment_rows
+    WHERE {ts_sql('appointment_date')} IS NOT NULL AND {key_sql('customer')} IS NOT NULL
+      AND {key_sql('service_provider')} IS NOT NULL AND status IS DISTINCT FROM 'Cancelled'
+),
+daily AS (
+    SELECT client_key, day, list(DISTINCT stylist_key) AS stylists,
+           max(CASE WHEN requested = 'Yes' THEN stylist_key END) AS requested_stylist
+    FROM appts GROUP BY 1, 2
+),
+seq AS (
+    SELECT *, lead(day) OVER w AS next_day, lead(stylists) OVER w AS next_stylists
+    FROM daily WINDOW w AS (PARTITION BY client_key ORDER BY day)
+),
+events AS (
+    SELECT e.*,
+           EXISTS (
+               SELECT 1 FROM valid v
+               WHERE v.stylist_key = e.requested_stylist AND v.weekday = {weekday_sql('e.next_day')}
+                 AND e.next_day BETWEEN DATE '2021-01-01' AND DATE '2025-06-30'
+                 AND v.eff = (SELECT max(v2.eff) FROM valid v2
+                              WHERE v2.stylist_key = e.requested_stylist AND v2.eff <= e.next_day)
+           ) AS works
+    FROM seq e
+    WHERE requested_stylist IS NOT NULL AND day <= DATE '2025-06-30' - INTERVAL 180 DAY
+),
+outcomes AS (
+    SELECT requested_stylist AS stylist_key,
+           CASE WHEN next_day IS NULL OR next_day > day + INTERVAL 180 DAY THEN 'lapsed'
+                WHEN list_contains(next_stylists, requested_stylist) THEN 'same_stylist'
+                WHEN NOT works THEN 'redirected_unavailable'
+                ELSE 'switched_available' END AS outcome
+    FROM events
+)
+SELECT stylist_key, outcome, count(*) AS events,
+       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY stylist_key), 1) AS pct
+FROM outcomes GROUP BY 1, 2
+"""

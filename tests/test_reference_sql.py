@@ -69,6 +69,8 @@ CASES = [
     ("transactions_upsert", reports.transactions_upsert, cleaning.DEDUPE_EXPORTS_SQL),
     ("ingest_exports", reports.ingest_exports, jobs.INGEST_EXPORTS_SQL),
     ("dashboard_export", reports.dashboard_export, jobs.DASHBOARD_EXPORT_SQL),
+    ("findings_report", reports.findings_report, jobs.FINDINGS_REPORT_SQL),
+    ("redirection", reports.redirection, bookings.REDIRECTION_SQL),
     ("export_discovery", reports.export_discovery, sheets.EXPORT_DISCOVERY_SQL),
     ("header_by_keywords", reports.header_by_keywords, sheets.HEADER_BY_KEYWORDS_SQL),
     ("header_by_density", reports.header_by_density, sheets.HEADER_BY_DENSITY_SQL),
