@@ -205,11 +205,15 @@ class TransactionStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._run: str | None = None
 
     def current(self) -> DataFrame | None:
+        """The stored table: the pointers are read once, then the run this process published."""
         from chairside.sources.sinks import current_run
 
-        run = current_run(self.spark, self.root)
+        if self._run is None:
+            self._run = current_run(self.spark, self.root)
+        run = self._run
         if run is None:
             return None
         return self.spark.read.parquet(os.path.join(self.root, "runs", run, "transactions"))
@@ -222,6 +226,7 @@ class TransactionStore:
         run_id = new_run_id()
         write_table(merged, os.path.join(self.root, "runs", run_id, "transactions"))
         publish(self.spark, self.root, run_id, ["transactions"])
+        self._run = run_id
         return run_id
 
 

@@ -86,9 +86,13 @@ class AlertTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._run: str | None = None
 
     def current(self) -> DataFrame | None:
-        run = current_run(self.spark, self.root)
+        """The current alerts: the pointers are read once, then the run this process published."""
+        if self._run is None:
+            self._run = current_run(self.spark, self.root)
+        run = self._run
         return None if run is None else self.spark.read.parquet(os.path.join(self.root, "runs", run, "alerts"))
 
     def upsert(self, updates: DataFrame) -> None:
@@ -102,6 +106,7 @@ class AlertTable:
         new = updates if old is None else old.join(updates.select("client_key"), "client_key", "left_anti").unionByName(updates)
         write_table(new, os.path.join(self.root, "runs", run, "alerts"))
         publish(self.spark, self.root, run, ["alerts"])
+        self._run = run
 
 
 def start_no_show_alerts(
