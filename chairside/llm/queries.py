@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chairside.llm import packing, quality, secrets
 from chairside.llm import personal_data as pii
+from chairside.llm import repeated_passages as passages
 from chairside.llm import token_counts as counts
 from chairside.session import ensure_checkpoint_dir
 
@@ -51,3 +52,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document, with a model trained on a sample of them."""
     docs = table(spark, root, "documents")
     return pii.personal_data_report(docs, pii.train(*pii.labelled_sample(docs)))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's words, those removed as repeated, and a digest of what is kept."""
+    kept = passages.remove_repeats(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
