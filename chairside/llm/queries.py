@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm import packing, quality, secrets
+from chairside.llm import ngram_join, packing, quality, secrets
 from chairside.llm import personal_data as pii
 from chairside.llm import repeated_passages as passages
 from chairside.llm import token_counts as counts
@@ -58,3 +58,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Each document's words, those removed as repeated, and a digest of what is kept."""
     kept = passages.remove_repeats(table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    ensure_checkpoint_dir(spark)
+    return ngram_join.similar_groups(table(spark, root, "documents"), ngram_join.Alike(words=3, percent=90))
