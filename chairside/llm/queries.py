@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.llm import ngram_join, packing, quality, secrets
+from chairside.llm import nearest_vectors as neighbours
 from chairside.llm import personal_data as pii
 from chairside.llm import repeated_passages as passages
+from chairside.llm import similar_vectors as vector_groups
 from chairside.llm import token_counts as counts
 from chairside.session import ensure_checkpoint_dir
 
@@ -64,3 +66,16 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     ensure_checkpoint_dir(spark)
     return ngram_join.similar_groups(table(spark, root, "documents"), ngram_join.Alike(words=3, percent=90))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    ensure_checkpoint_dir(spark)
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95."""
+    ensure_checkpoint_dir(spark)
+    return vector_groups.similar_groups(table(spark, root, "embeddings"))
