@@ -145,6 +145,13 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
+def fitted(docs: DataFrame, labels: DataFrame) -> Discriminant | None:
+    """The model learnt from the labelled texts of ``docs`` that aren't held out."""
+    known = labels.select("doc_id", F.col("quality").alias("label")).where("label is not null")
+    texts = docs.select("doc_id", "text").where(~is_held_out(F.col("doc_id"))).join(known, "doc_id")
+    return fit(texts.select(text_statistics("text").alias("statistics"), "label"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for each row of ``docs``.
 

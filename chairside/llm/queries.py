@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm import ngram_join, packing, quality, secrets
+from chairside.llm import mixing, ngram_join, packing, quality, secrets
 from chairside.llm import nearest_vectors as neighbours
 from chairside.llm import personal_data as pii
 from chairside.llm import repeated_passages as passages
@@ -79,3 +79,9 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.95."""
     ensure_checkpoint_dir(spark)
     return vector_groups.similar_groups(table(spark, root, "embeddings"))
+
+
+def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to take each document so that smaller languages gain weight."""
+    ensure_checkpoint_dir(spark)
+    return mixing.mixing_rates(table(spark, root, "documents"))
