@@ -3,14 +3,15 @@
 A document's sketch is a string of bits in which each n-gram flips one. Two
 sketches then differ in at most as many bits as the sets differ in n-grams. The
 least similarity bounds that difference by the sets' sizes, so documents of
-similar size, in one size band, are given sketches of one length, cut into more
-blocks than can differ: alike documents share a block. Documents that share
-blocks, directly or through others, form a candidate group. Within each, sketches
-are compared by matrix products and what they can't rule out is verified on
-the sets themselves.
-
-Equal sets are one node from the start, and only links between nodes that aren't
-connected yet are verified, so large groups of copies cost little.
+similar size, in one size band, have their n-grams dealt into more blocks than can
+differ: alike documents share a block. For this join a block is the parity of 64-bit
+hashes. All documents with a block in common form a candidate group around the
+smallest id among them.
+
+Within each group short sketches are compared by matrix products. What they can't
+rule out forms tighter groups, whose texts are fetched and verified on the sets
+themselves. Equal sets are one node from the start, and only links between nodes
+that aren't connected yet are verified, so large groups of copies cost little.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ from pyspark.sql import functions as F
 
 from chairside.llm.components import component_labels
 from chairside.llm.parcels import bucket_count, by_bucket, exchanged, parcel
+from chairside.llm.vectors import tiled
 from chairside.llm.word_hashes import chunks, mixed, slice_hashes, words_of
 
 #: Documents compared with each other in one task at a time.
 TILE = 1200
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_sum", pa.int64()), ("set_xor", pa.int64())])
+GROUPS = pa.schema([("entry", pa.int64()), ("centre", pa.int64()), ("band", pa.int64())])
+SETS = pa.schema(
+    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_sum", pa.int64()), ("set_xor", pa.int64()), ("own", pa.int64()), ("sketch", pa.binary())]
+)
 
 
 @dataclass(frozen=True)
@@ -96,73 +101,64 @@ def set_digests(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
     return sums.view(np.int64), xors.view(np.int64)
 
 
+def sketch_lengths(bands: np.ndarray, alike: Alike) -> np.ndarray:
+    """64-bit words of a band's sketches: a power of two, about eight bits for each n-gram that may differ."""
+    words = (alike.difference(alike.band_ends()[bands]) + 1) / 8
+    return 1 << np.clip(np.ceil(np.log2(words)), 2, 7).astype(np.int64)
+
+
+def sketches(sets: Sets, lengths: np.ndarray) -> np.ndarray:
+    """Parity sketches of ``lengths`` 64-bit words, one after the other."""
+    first = (np.cumsum(lengths) - lengths) * 64
+    bits = mixed(sets.hashes ^ np.uint64(0xA5A5)) % (lengths[sets.text] * 64).astype(np.uint64)
+    flips = np.bincount(first[sets.text] + bits.astype(np.int64), minlength=int(lengths.sum()) * 64)
+    return np.packbits((flips & 1).astype(np.uint8))
+
+
 def document_sets(docs: DataFrame, alike: Alike) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and two digests of the set for each row."""
+    """``doc_id``, ``n_shingles``, two digests of the set, its size band and sketch for each row."""
 
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches, 1):
             sets = ngram_sets(texts, alike.words)
-            columns = [batch.column(0), pa.array(sets.sizes), *map(pa.array, set_digests(sets))]
+            own = np.searchsorted(alike.band_ends(), sets.sizes)
+            lengths = sketch_lengths(own, alike)
+            ends = np.concatenate([[0], np.cumsum(lengths) * 8]).astype(np.int32)
+            sketch = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(sketches(sets, lengths))])
+            columns = [batch.column(0), pa.array(sets.sizes), *map(pa.array, set_digests(sets)), pa.array(own), sketch]
             yield pa.RecordBatch.from_arrays(columns, schema=SETS)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digests, "doc_id long, n_shingles long, set_sum long, set_xor long")
-
-
-def sketch_words(hashes: np.ndarray, owner: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """Parity sketches of ``blocks`` 64-bit words for each owner, one after the other."""
-    first = (np.cumsum(blocks) - blocks) * 64
-    bits = mixed(hashes ^ np.uint64(0xA5A5)) % (blocks[owner] * 64).astype(np.uint64)
-    flips = np.bincount(first[owner] + bits.astype(np.int64), minlength=int(blocks.sum()) * 64)
-    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
+    kind = "doc_id long, n_shingles long, set_sum long, set_xor long, own long, sketch binary"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(described, kind)
 
 
-def block_keys(sets: Sets, chosen: np.ndarray, bands: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the sketch blocks of the chosen texts for a band each, and their text.
+def block_keys(sets: Sets, chosen: np.ndarray, bands: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the blocks of the chosen texts for a band each, with their text and band.
 
     There are a quarter more blocks than can differ. That leaves room to skip
-    blocks with fewer than two bits, which unlike documents share by chance; a
+    blocks with fewer than two n-grams, which unlike documents share by chance; a
     text with too many of those gives all of its blocks.
     """
     differing = alike.difference(alike.band_ends()[bands])
     blocks = differing + 1 + (differing + 3) // 4
+    first = np.cumsum(blocks) - blocks
     place = np.full(len(sets.sizes), -1)
     place[chosen] = np.arange(len(chosen))
     owner = place[sets.text]
-    words = sketch_words(sets.hashes[owner >= 0], owner[owner >= 0], blocks)
+    hashes, owner = mixed(sets.hashes[owner >= 0] ^ np.uint64(0x3C3C)), owner[owner >= 0]
+    block = first[owner] + (hashes % blocks[owner].astype(np.uint64)).astype(np.int64)
+    parity = np.zeros(int(blocks.sum()), np.uint64)
+    np.bitwise_xor.at(parity, block, mixed(hashes))
     whose = np.repeat(np.arange(len(chosen)), blocks)
-    number = np.arange(len(words)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    weak = np.bitwise_count(words) < 2
+    weak = np.bincount(block, minlength=len(parity)) < 2
     too_many = np.bincount(whose[weak], minlength=len(chosen)) >= blocks - differing
     kept = ~weak | too_many[whose]
-    salt = (number * 1000 + bands[whose]).astype(np.uint64)
-    return mixed(words ^ mixed(salt + np.uint64(1)))[kept], chosen[whose[kept]]
-
-
-def stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links of the documents under each key to the smallest one, and the places of the smallest ones."""
-    order = np.lexsort((docs, keys))
-    new = np.ones(len(order), bool)
-    new[1:] = keys[order[1:]] != keys[order[:-1]]
-    least = order[new]
-    centre = docs[least][np.cumsum(new) - 1]
-    apart = docs[order] != centre
-    return *distinct_pairs(docs[order][apart], centre[apart]), least
-
-
-def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
-    new = np.ones(len(a), bool)
-    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    return a[new], b[new]
-
+    salt = ((np.arange(len(parity)) - first[whose]) * 1000 + bands[whose]).astype(np.uint64)
+    return mixed(parity ^ mixed(salt + np.uint64(1)))[kept], chosen[whose[kept]], bands[whose[kept]]
 
-def edge_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=EDGES)
 
-
-def candidate_links(docs: DataFrame, alike: Alike) -> DataFrame:
-    """Links ``a``, ``b`` that connect all documents with a common sketch block."""
+def candidate_groups(docs: DataFrame, alike: Alike) -> DataFrame:
+    """``entry``, ``centre`` and ``band``: documents with a common block share a centre, which is in its own group."""
     buckets = bucket_count(docs.sparkSession)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
@@ -183,88 +179,136 @@ def candidate_links(docs: DataFrame, alike: Alike) -> DataFrame:
                 able = (sets.sizes[chosen] > 0) & (alike.difference(ends[band]) > 0)
                 if able.any():
                     found.append(block_keys(sets, chosen[able], band[able], alike))
-            if not found:
-                continue
-            keys, whose = (np.concatenate(column) for column in zip(*found, strict=True))
-            a, b, least = stars(keys, ids[whose])
-            if len(a):
-                yield parcel(int(a[0] % buckets), (a, b))
-            keys, whose = keys[np.sort(least)], ids[whose[np.sort(least)]]
-            for bucket, places in by_bucket((keys % np.uint64(buckets)).astype(np.int64)):
-                yield parcel(bucket, (keys[places], np.diff(whose[places], prepend=0), None))
+            if found:
+                keys, whose, bands = (np.concatenate(column) for column in zip(*found, strict=True))
+                for bucket, places in by_bucket((keys % np.uint64(buckets)).astype(np.int64)):
+                    yield parcel(bucket, (keys[places], np.diff(ids[whose[places]], prepend=0), bands[places].astype(np.int8)))
 
     def receive(parcels: Iterator[Any]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for content in parcels:
-            if len(content) == 2:
-                yield edge_batch(*content)
-            else:
-                parts.append((content[0], np.cumsum(content[1])))
-        if parts:
-            a, b, _ = stars(*(np.concatenate(column) for column in zip(*parts, strict=True)))
-            yield edge_batch(a, b)
+        parts = [(keys, np.cumsum(steps), bands) for keys, steps, bands in parcels]
+        if not parts:
+            return
+        keys, docs, bands = (np.concatenate(column) for column in zip(*parts, strict=True))
+        order = np.lexsort((docs, keys))
+        keys, docs, bands = keys[order], docs[order], bands[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        size = np.diff(first, append=len(keys))
+        shared = np.repeat(docs[first] != docs[first + size - 1], size)
+        rows = np.stack([docs[shared], np.repeat(docs[first], size)[shared], bands[shared]])
+        rows = rows[:, np.lexsort(rows)]
+        new = np.ones(rows.shape[1], bool)
+        new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(column[new]) for column in rows], schema=GROUPS)
 
     known = docs.where("doc_id is not null")
-    return exchanged(known, [F.col("doc_id").cast("long"), "text"], send, receive, "a long, b long")
-
-
-def linked_in_tile(ids: np.ndarray, texts: list[bytes], bands: np.ndarray, parts: np.ndarray, band: int, alike: Alike) -> list[tuple[int, int]]:
-    """Links that connect the alike documents of a tile; pairs that belong to another tile are left out."""
-    sets = ngram_sets(texts, alike.words)
-    most = int(alike.difference(alike.band_ends()[band]))
-    n_blocks = 1 << max(int(np.ceil(np.log2(8 * (most + 1) / 64))), 2)
-    n_blocks = min(n_blocks, 128)
-    sketches = sketch_words(sets.hashes, sets.text, np.full(len(ids), n_blocks)).view(np.uint8).reshape(len(ids), -1)
-    signs = np.unpackbits(sketches, axis=1).astype(np.float32) * 2 - 1
-    members = np.split(sets.hashes, np.cumsum(sets.sizes)[:-1])
-    crossing = parts.min() != parts.max()
-    label, links = np.arange(len(ids)), []
-    for first in range(0, len(ids), 256):
-        distance = (n_blocks * 64 - signs[first : first + 256] @ signs.T) / 2
-        total = sets.sizes[first : first + 256, None] + sets.sizes
-        near = distance <= total * (100 - alike.percent) / (100 + alike.percent) + 0.01
-        for i, row in enumerate(near, first):
-            others = np.flatnonzero(row[i + 1 :]) + i + 1
-            others = others[((bands[others] == band) | (bands[i] == band)) & (ids[others] != ids[i])]
-            if crossing:
-                others = others[parts[others] != parts[i]]
-            while len(others := others[label[others] != label[i]]):
-                j, others = others[0], others[1:]
-                common = len(np.intersect1d(members[i], members[j], assume_unique=True))
-                if alike.links(common, len(members[i]), len(members[j])):
-                    links.append((int(ids[i]), int(ids[j])))
-                    label[label == label[j]] = label[i]
-    return links
+    columns = [F.col("doc_id").cast("long"), "text"]
+    return exchanged(known, columns, send, receive, "entry long, centre long, band long").distinct()
+
+
+def edge_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], schema=EDGES)
+
+
+@dataclass(frozen=True)
+class Tile:
+    """Documents that meet: ids, set sizes, sketches, whether they are of the band itself, and their part."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    sketches: list[bytes]
+    resident: np.ndarray
+    parts: np.ndarray
+
+    def signs(self) -> np.ndarray:
+        """Sketches as rows of -1 and 1; the halves of longer ones are laid over each other."""
+        width = min(map(len, self.sketches))
+        rows = np.zeros((len(self.ids), width), np.uint8)
+        for row, sketch in zip(rows, self.sketches, strict=True):
+            row[:] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, width), axis=0)
+        return np.unpackbits(rows, axis=1).astype(np.float32) * 2 - 1
+
+    def links(self, alike: Alike, members: list[np.ndarray] | None) -> list[tuple[int, int]]:
+        """Links that connect all alike documents; without ``members``, all that the sketches don't rule out."""
+        signs, label, found = self.signs(), np.arange(len(self.ids)), []
+        crossing = self.parts.min() != self.parts.max()
+        for first in range(0, len(self.ids), 256):
+            distance = (signs.shape[1] - signs[first : first + 256] @ signs.T) / 2
+            total = self.sizes[first : first + 256, None] + self.sizes
+            near = distance <= total * (100 - alike.percent) / (100 + alike.percent) + 0.01
+            for i, row in enumerate(near, first):
+                others = np.flatnonzero(row[i + 1 :]) + i + 1
+                others = others[(self.resident[others] | self.resident[i]) & (self.ids[others] != self.ids[i])]
+                if crossing:
+                    others = others[self.parts[others] != self.parts[i]]
+                while len(others := others[label[others] != label[i]]):
+                    j, others = others[0], others[1:]
+                    if members is None or alike.links(
+                        len(np.intersect1d(members[i], members[j], assume_unique=True)), len(members[i]), len(members[j])
+                    ):
+                        found.append((int(self.ids[i]), int(self.ids[j])))
+                        label[label == label[j]] = label[i]
+        return found
+
+
+def compared(tiles: DataFrame, keys: list[str], alike: Alike) -> DataFrame:
+    """Links ``a``, ``b`` within each tile, verified on the texts if ``tiles`` has them."""
+    with_text = "text" in tiles.columns
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        group = None
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            new = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
+            for begin, end in zip([0, *new], [*new, len(batch)], strict=True):
+                if begin == end:
+                    continue
+                now = [column[begin] for column in columns]
+                if held and group != now:
+                    yield from meeting(held)
+                    held = []
+                group = now
+                held.append(batch.slice(begin, end - begin))
+        if held:
+            yield from meeting(held)
+
+    def meeting(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        if len(rows) > 1:
+            number = lambda name: rows[name].to_numpy()
+            tile = Tile(number("entry"), number("n_shingles"), rows["sketch"].to_pylist(), number("own") == number("band"), number("part"))
+            members = None
+            if with_text:
+                sets = ngram_sets([text or b"" for text in rows["text"].cast(pa.large_binary()).to_pylist()], alike.words)
+                members = np.split(sets.hashes, np.cumsum(sets.sizes)[:-1])
+            if links := tile.links(alike, members):
+                yield edge_batch(links)
+
+    dealt = tiles.repartition(bucket_count(tiles.sparkSession), *keys).sortWithinPartitions(*keys)
+    return dealt.mapInArrow(link, "a long, b long")
+
+
+def near_links(groups: DataFrame, nodes: DataFrame, alike: Alike) -> DataFrame:
+    """Links that connect all documents of a candidate group whose sketches don't rule them out."""
+    entries = groups.join(nodes.withColumnRenamed("doc_id", "entry"), "entry").withColumn("resident", F.col("own") == F.col("band"))
+    keys = ["centre", "band", "low", "high"]
+    return compared(tiled(entries, keys[:2], TILE), keys, alike)
 
 
 def verified_links(docs: DataFrame, groups: DataFrame, alike: Alike) -> DataFrame:
-    """Links ``a``, ``b`` that connect the alike documents of each candidate group.
+    """Links that connect the alike documents of each group, verified on their texts.
 
-    ``groups`` has ``doc_id``, ``n_shingles`` and ``component``. Each size band of a
-    group is compared on its own, with the documents of the band below. Large ones
-    are dealt out in parts, and each two parts meet in a tile.
+    ``groups`` has the nodes' columns and ``component``. Each size band of a group is
+    compared on its own, with the documents of the band below.
     """
-    ends = F.array(*[F.lit(int(end)) for end in alike.band_ends()])
-    own = F.size(F.filter(ends, lambda end: end < F.col("n_shingles")))
-    cells = groups.select("doc_id", "component", own.alias("own")).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
-    sizes = cells.groupBy("component", "band").agg(F.count("*").alias("n"), F.max("own").alias("top"))
-    sizes = sizes.where("n > 1 and top = band").withColumn("parts", F.ceil(F.col("n") / TILE).cast("int")).drop("n", "top")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    tiles = (
-        cells.join(sizes, ["component", "band"])
-        .withColumn("part", F.pmod(F.hash("doc_id"), "parts"))
-        .withColumn("other", other)
-        .select("doc_id", "component", "band", "own", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    entries = (
+        groups.withColumnRenamed("doc_id", "entry")
+        .withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
+        .withColumn("resident", F.col("own") == F.col("band"))
     )
-
-    def link(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        texts = table["text"].cast(pa.large_binary()).to_pylist()
-        ids, bands, parts = (table[name].to_numpy() for name in ("doc_id", "own", "part"))
-        links = linked_in_tile(ids, [text or b"" for text in texts], bands, parts, key[1].as_py(), alike)
-        return pa.Table.from_batches([edge_batch(*(np.array(x, np.int64) for x in (zip(*links, strict=True) if links else ((), ()))))])
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(tiles, "doc_id").groupBy("component", "band", "low", "high").applyInArrow(link, "a long, b long")
+    keys = ["component", "band", "low", "high"]
+    texts = docs.select(F.col("doc_id").cast("long").alias("entry"), "text")
+    return compared(texts.join(tiled(entries, keys[:2], TILE), "entry"), keys, alike)
 
 
 def similar_groups(docs: DataFrame, alike: Alike) -> DataFrame:
@@ -277,11 +321,13 @@ def similar_groups(docs: DataFrame, alike: Alike) -> DataFrame:
     """
     sets = document_sets(docs, alike).checkpoint()
     same = ["n_shingles", "set_sum", "set_xor"]
-    nodes = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-    near = component_labels(candidate_links(docs, alike))
-    near = near.unionByName(near.select(F.col("component").alias("node"), "component").distinct()).withColumnRenamed("node", "doc_id")
-    groups = nodes.join(near, "doc_id").select("doc_id", "n_shingles", "component")
-    labels = component_labels(verified_links(docs, groups, alike)).withColumnRenamed("node", "doc_id")
+    nodes = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
+        F.min("doc_id").alias("doc_id"), F.first("own").alias("own"), F.first("sketch").alias("sketch")
+    )
+    described = nodes.select("doc_id", "n_shingles", "own", "sketch")
+    near = component_labels(near_links(candidate_groups(docs, alike), described, alike)).withColumnRenamed("node", "doc_id")
+    near = near.unionByName(near.select(F.col("component").alias("doc_id"), "component").distinct())
+    labels = component_labels(verified_links(docs, described.join(near, "doc_id"), alike)).withColumnRenamed("node", "doc_id")
     of_set = nodes.join(labels, "doc_id", "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))
     return sets.join(of_set, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
