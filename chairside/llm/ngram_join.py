@@ -8,10 +8,10 @@ differ: alike documents share a block. For this join a block is the parity of 64
 hashes. All documents with a block in common form a candidate group around the
 smallest id among them.
 
-Within each group short sketches are compared by matrix products. What they can't
-rule out forms tighter groups, whose texts are fetched and verified on the sets
-themselves. Equal sets are one node from the start, and only links between nodes
-that aren't connected yet are verified, so large groups of copies cost little.
+Within each group short sketches are compared bit by bit. What they can't rule out
+forms tighter groups, whose texts are fetched and verified on the sets themselves.
+Equal sets are one node from the start, and only links between nodes that aren't
+connected yet are verified, so large groups of copies cost little.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ from chairside.llm.vectors import tiled
 from chairside.llm.word_hashes import chunks, mixed, slice_hashes, words_of
 
 #: Documents compared with each other in one task at a time.
-TILE = 1200
+TILE = 4000
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-GROUPS = pa.schema([("entry", pa.int64()), ("centre", pa.int64()), ("band", pa.int64())])
+GROUPS = pa.schema([("entry", pa.int64()), ("centre", pa.int64()), ("band", pa.int64()), ("resident", pa.bool_())])
 SETS = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_sum", pa.int64()), ("set_xor", pa.int64()), ("own", pa.int64()), ("sketch", pa.binary())]
 )
@@ -136,8 +136,9 @@ def block_keys(sets: Sets, chosen: np.ndarray, bands: np.ndarray, alike: Alike)
     """Keys of the blocks of the chosen texts for a band each, with their text and band.
 
     There are a quarter more blocks than can differ. That leaves room to skip
-    blocks with fewer than two n-grams, which unlike documents share by chance; a
-    text with too many of those gives all of its blocks.
+    blocks with fewer than two n-grams, which unlike documents share by chance. A
+    text with too many of those gives the ones with one n-gram too, and the empty
+    ones only if even those are too many.
     """
     differing = alike.difference(alike.band_ends()[bands])
     blocks = differing + 1 + (differing + 3) // 4
@@ -150,15 +151,20 @@ def block_keys(sets: Sets, chosen: np.ndarray, bands: np.ndarray, alike: Alike)
     parity = np.zeros(int(blocks.sum()), np.uint64)
     np.bitwise_xor.at(parity, block, mixed(hashes))
     whose = np.repeat(np.arange(len(chosen)), blocks)
-    weak = np.bincount(block, minlength=len(parity)) < 2
-    too_many = np.bincount(whose[weak], minlength=len(chosen)) >= blocks - differing
-    kept = ~weak | too_many[whose]
+    held = np.bincount(block, minlength=len(parity))
+    kept = held > 1
+    for least in (1, 0):
+        too_many = np.bincount(whose[held <= least], minlength=len(chosen)) >= blocks - differing
+        kept |= (held == least) & too_many[whose]
     salt = ((np.arange(len(parity)) - first[whose]) * 1000 + bands[whose]).astype(np.uint64)
     return mixed(parity ^ mixed(salt + np.uint64(1)))[kept], chosen[whose[kept]], bands[whose[kept]]
 
 
 def candidate_groups(docs: DataFrame, alike: Alike) -> DataFrame:
-    """``entry``, ``centre`` and ``band``: documents with a common block share a centre, which is in its own group."""
+    """``entry``, ``centre``, ``band`` and ``resident``, whether the entry is of the band itself.
+
+    Documents with a common block share a centre, which is in its own group.
+    """
     buckets = bucket_count(docs.sparkSession)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
@@ -174,6 +180,8 @@ def candidate_groups(docs: DataFrame, alike: Alike) -> DataFrame:
             chosen = np.sort(order[new])
             own = np.searchsorted(ends, sets.sizes[chosen])
             found = []
+            home = np.zeros(len(texts), np.int64)
+            home[chosen] = own
             for band in (own, own + 1):
                 # Where no n-gram may differ only equal sets link.
                 able = (sets.sizes[chosen] > 0) & (alike.difference(ends[band]) > 0)
@@ -182,7 +190,7 @@ def candidate_groups(docs: DataFrame, alike: Alike) -> DataFrame:
             if found:
                 keys, whose, bands = (np.concatenate(column) for column in zip(*found, strict=True))
                 for bucket, places in by_bucket((keys % np.uint64(buckets)).astype(np.int64)):
-                    yield parcel(bucket, (keys[places], np.diff(ids[whose[places]], prepend=0), bands[places].astype(np.int8)))
+                    yield parcel(bucket, (keys[places], np.diff(ids[whose[places]], prepend=0), (2 * bands + (home[whose] == bands))[places].astype(np.int16)))
 
     def receive(parcels: Iterator[Any]) -> Iterator[pa.RecordBatch]:
         parts = [(keys, np.cumsum(steps), bands) for keys, steps, bands in parcels]
@@ -198,11 +206,12 @@ def candidate_groups(docs: DataFrame, alike: Alike) -> DataFrame:
         rows = rows[:, np.lexsort(rows)]
         new = np.ones(rows.shape[1], bool)
         new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(column[new]) for column in rows], schema=GROUPS)
+        entry, centre, bands = rows[:, new]
+        yield pa.RecordBatch.from_arrays([pa.array(entry), pa.array(centre), pa.array(bands // 2), pa.array(bands % 2 == 1)], schema=GROUPS)
 
     known = docs.where("doc_id is not null")
     columns = [F.col("doc_id").cast("long"), "text"]
-    return exchanged(known, columns, send, receive, "entry long, centre long, band long").distinct()
+    return exchanged(known, columns, send, receive, "entry long, centre long, band long, resident boolean").distinct()
 
 
 def edge_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -219,34 +228,30 @@ class Tile:
     resident: np.ndarray
     parts: np.ndarray
 
-    def signs(self) -> np.ndarray:
-        """Sketches as rows of -1 and 1; the halves of longer ones are laid over each other."""
-        width = min(map(len, self.sketches))
-        rows = np.zeros((len(self.ids), width), np.uint8)
-        for row, sketch in zip(rows, self.sketches, strict=True):
-            row[:] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, width), axis=0)
-        return np.unpackbits(rows, axis=1).astype(np.float32) * 2 - 1
+    def words(self) -> np.ndarray:
+        """Sketches of one length; the halves of longer ones are laid over each other."""
+        width = min(map(len, self.sketches)) // 8
+        return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width), axis=0) for x in self.sketches])
 
     def links(self, alike: Alike, members: list[np.ndarray] | None) -> list[tuple[int, int]]:
         """Links that connect all alike documents; without ``members``, all that the sketches don't rule out."""
-        signs, label, found = self.signs(), np.arange(len(self.ids)), []
+        words, label, found = self.words(), np.arange(len(self.ids)), []
         crossing = self.parts.min() != self.parts.max()
-        for first in range(0, len(self.ids), 256):
-            distance = (signs.shape[1] - signs[first : first + 256] @ signs.T) / 2
-            total = self.sizes[first : first + 256, None] + self.sizes
-            near = distance <= total * (100 - alike.percent) / (100 + alike.percent) + 0.01
-            for i, row in enumerate(near, first):
-                others = np.flatnonzero(row[i + 1 :]) + i + 1
-                others = others[(self.resident[others] | self.resident[i]) & (self.ids[others] != self.ids[i])]
-                if crossing:
-                    others = others[self.parts[others] != self.parts[i]]
-                while len(others := others[label[others] != label[i]]):
-                    j, others = others[0], others[1:]
-                    if members is None or alike.links(
-                        len(np.intersect1d(members[i], members[j], assume_unique=True)), len(members[i]), len(members[j])
-                    ):
-                        found.append((int(self.ids[i]), int(self.ids[j])))
-                        label[label == label[j]] = label[i]
+        for i in range(len(self.ids) - 1):
+            rest = slice(i + 1, None)
+            able = (self.resident[rest] | self.resident[i]) & (self.ids[rest] != self.ids[i]) & (label[rest] != label[i])
+            if crossing:
+                able &= self.parts[rest] != self.parts[i]
+            others = np.flatnonzero(able) + i + 1
+            distance = np.bitwise_count(words[others] ^ words[i]).sum(axis=1, dtype=np.int64)
+            others = others[distance * (100 + alike.percent) <= (self.sizes[others] + self.sizes[i]) * (100 - alike.percent)]
+            while len(others := others[label[others] != label[i]]):
+                j, others = others[0], others[1:]
+                if members is None or alike.links(
+                    len(np.intersect1d(members[i], members[j], assume_unique=True)), len(members[i]), len(members[j])
+                ):
+                    found.append((int(self.ids[i]), int(self.ids[j])))
+                    label[label == label[j]] = label[i]
         return found
 
 
@@ -276,7 +281,7 @@ def compared(tiles: DataFrame, keys: list[str], alike: Alike) -> DataFrame:
         rows = pa.Table.from_batches(held)
         if len(rows) > 1:
             number = lambda name: rows[name].to_numpy()
-            tile = Tile(number("entry"), number("n_shingles"), rows["sketch"].to_pylist(), number("own") == number("band"), number("part"))
+            tile = Tile(number("entry"), number("n_shingles"), rows["sketch"].to_pylist(), rows["resident"].to_numpy(), number("part"))
             members = None
             if with_text:
                 sets = ngram_sets([text or b"" for text in rows["text"].cast(pa.large_binary()).to_pylist()], alike.words)
@@ -290,9 +295,9 @@ def compared(tiles: DataFrame, keys: list[str], alike: Alike) -> DataFrame:
 
 def near_links(groups: DataFrame, nodes: DataFrame, alike: Alike) -> DataFrame:
     """Links that connect all documents of a candidate group whose sketches don't rule them out."""
-    entries = groups.join(nodes.withColumnRenamed("doc_id", "entry"), "entry").withColumn("resident", F.col("own") == F.col("band"))
     keys = ["centre", "band", "low", "high"]
-    return compared(tiled(entries, keys[:2], TILE), keys, alike)
+    tiles = tiled(groups, keys[:2], TILE)
+    return compared(tiles.join(nodes.withColumnRenamed("doc_id", "entry"), "entry"), keys, alike)
 
 
 def verified_links(docs: DataFrame, groups: DataFrame, alike: Alike) -> DataFrame:
