@@ -16,11 +16,11 @@ EMPTY_NAME_KEYS = ("", "nan", "none")
 
 # The three timestamp layouts the booking system exports, as whole-text patterns:
 # ISO `YYYY-MM-DD HH:MM:SS`, US 12-hour `MM/DD/YYYY HH:MM AM`, US 24-hour `MM/DD/YYYY HH:MM`.
-_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_US12_TS = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2} (AM|PM)$"
-_US24_TS = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_US12_TS = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2} (AM|PM)\z"
+_US24_TS = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Unicode white space (the White_Space property), trimmed from money text.
 WHITE_SPACE = (

@@ -82,34 +82,33 @@ def edit_links(keys: DataFrame, key_col: str = "client_key", min_length: int = 8
     return spokes.unionByName(inserts).unionByName(accents).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list with the least node of its component.
 
-    Min-label propagation: each round a node takes the least label among itself
-    and its neighbours. Rounds stop when no label changes (one scalar count per
-    round reaches the driver); lineage is cut with ``checkpoint()`` in the
-    session's checkpoint folder every few rounds.
+    Each round a node takes the least label among itself and its neighbours, and then
+    its label's own label, so the rounds grow with the logarithm of the longest
+    chain. They go on until no label changes. Each round's labels are written to the
+    session's checkpoint folder, which cuts the lineage.
     """
     checkpoint_root(edges.sparkSession)
-    # The edge list is read every round; writing it once keeps rounds from rebuilding it.
     both = (
         edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         .distinct()
         .checkpoint()
     )
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
-    for rnd in range(1, max_rounds + 1):
-        pushed = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nbr"))
-        new = labels.join(pushed.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nbr", F.col("label"))).alias("label"), F.col("label").alias("old")
+    labels = labels.checkpoint()
+    while True:
+        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("near"))
+        least = labels.join(near.withColumnRenamed("a", "node"), "node", "left").select(
+            "node", F.least("label", "near").alias("least"), "label"
         )
-        if rnd % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    return labels
+        above = labels.select(F.col("node").alias("least"), F.col("label").alias("above"))
+        # A neighbour's label is a node too, so it may already know a smaller one.
+        new = least.join(above, "least", "left").select("node", F.least("least", "above").alias("new"), "label").checkpoint()
+        labels = new.select("node", F.col("new").alias("label"))
+        if not new.where("new != label").limit(1).count():
+            return labels
 
 
 def name_variant_clusters(keys: DataFrame, key_col: str = "client_key", min_length: int = 8) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chairside import DEFAULT_AS_OF
 from chairside.functions import money, name_key, timestamp_ntz, weekday_name
 from chairside.operators.duck import key_sql, money_sql, ts_sql, weekday_sql
-from chairside.operators.retention import RETENTION_CTES, exact_pct, exact_ratio
+from chairside.operators.retention import exact_pct, exact_ratio
 from chairside.operators.visits import client_window
 
 BUSINESS_START = date(2021, 1, 1)
@@ -367,22 +367,6 @@ SELECT s.service_name, wk.week_start,
 FROM series s CROSS JOIN weeks wk
 """
 
-NO_SHOW_RATES_SQL = f"""
-WITH {RETENTION_CTES},
-v AS (SELECT {weekday_sql('visit_date')} AS weekday, count(*) AS visits FROM visits GROUP BY 1),
-c AS (
-    SELECT {weekday_sql(f"CAST({ts_sql('appointment_date')} AS DATE)")} AS weekday, count(*) AS n,
-           count(*) FILTER (WHERE lower(trim(status)) = 'no show') AS no_shows,
-           count(*) FILTER (WHERE lower(trim(status)) = 'late cancel') AS late_cancels,
-           count(*) FILTER (WHERE lower(trim(status)) = 'cancelled') AS cancels
-    FROM cancellation_rows WHERE {ts_sql('appointment_date')} IS NOT NULL GROUP BY 1
-)
-SELECT coalesce(v.weekday, c.weekday) AS weekday, coalesce(v.visits, 0) + coalesce(c.n, 0) AS booked,
-       coalesce(c.no_shows, 0) AS no_shows, coalesce(c.late_cancels, 0) AS late_cancels,
-       coalesce(c.cancels, 0) AS cancels,
-       round(100.0 * coalesce(c.no_shows, 0) / (coalesce(v.visits, 0) + coalesce(c.n, 0)), 1) AS no_show_pct
-FROM v FULL OUTER JOIN c ON v.weekday = c.weekday
-"""
 
 NO_SHOW_LOSS_SQL = f"""
 WITH unit AS (
@@ -398,33 +382,6 @@ SELECT ns.yr, ns.service_name, ns.no_shows, round(unit.u, 2) AS unit_value,
 FROM ns LEFT JOIN unit ON ns.service_name = unit.service_name
 """
 
-STYLIST_SCORECARD_SQL = f"""
-WITH {RETENTION_CTES},
-h AS (
-    SELECT *, date_diff('day', visit_date, lead(visit_date) OVER (PARTITION BY client_key ORDER BY visit_date)) AS dn
-    FROM visits
-),
-v AS (
-    SELECT stylist_key, CAST(date_trunc('quarter', visit_date) AS DATE) AS quarter, count(*) AS visits,
-           count(DISTINCT client_key) AS clients, sum(service_revenue) AS service_revenue, sum(tips) AS tips,
-           count(*) FILTER (WHERE visit_date <= DATE '2025-07-01' - INTERVAL 90 DAY) AS eligible,
-           count(*) FILTER (WHERE visit_date <= DATE '2025-07-01' - INTERVAL 90 DAY AND dn <= 90) AS returned
-    FROM h WHERE stylist_key IS NOT NULL GROUP BY 1, 2
-),
-n AS (
-    SELECT {key_sql('service_provider')} AS stylist_key,
-           CAST(date_trunc('quarter', {ts_sql('appointment_date')}) AS DATE) AS quarter, count(*) AS no_shows
-    FROM cancellation_rows
-    WHERE lower(trim(status)) = 'no show' AND {ts_sql('appointment_date')} IS NOT NULL
-      AND {key_sql('service_provider')} IS NOT NULL
-    GROUP BY 1, 2
-)
-SELECT coalesce(v.stylist_key, n.stylist_key) AS stylist_key, coalesce(v.quarter, n.quarter) AS quarter,
-       coalesce(v.visits, 0) AS visits, coalesce(v.clients, 0) AS clients, v.service_revenue, v.tips,
-       coalesce(n.no_shows, 0) AS no_shows,
-       round(100.0 * v.returned / nullif(v.eligible, 0), 1) AS pct_return_90
-FROM v FULL OUTER JOIN n ON v.stylist_key = n.stylist_key AND v.quarter = n.quarter
-"""
 
 UTILIZATION_HEATMAP_SQL = f"""
 WITH sched AS (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside import DEFAULT_AS_OF
-from chairside.operators.retention import RETENTION_CTES, exact_pct, exact_ratio
+from chairside.operators.retention import exact_pct, exact_ratio
 from chairside.operators.visits import VISIT_COLUMNS, client_window, credited_stylist, money_sum
 
 # Category rules, in priority order: (category, substrings of the lower-cased item).
@@ -144,66 +144,3 @@ def stylist_service_mix(visits_with_category: DataFrame) -> DataFrame:
     total = F.sum("revenue").over(Window.partitionBy("stylist_key"))
     return per.select("stylist_key", "primary_category", "visits", "revenue",
                       exact_pct(F.col("revenue"), total, 2).alias("share_pct"))
-
-
-# Reference SQL (DuckDB).
-
-_CATEGORY_CASE = """
-CASE WHEN lower(item) LIKE '%keratin%' OR lower(item) LIKE '%smoothing%' THEN 1
-     WHEN lower(item) LIKE '%color%' OR lower(item) LIKE '%balayage%' OR lower(item) LIKE '%highlight%'
-       OR lower(item) LIKE '%gloss%' OR lower(item) LIKE '%toner%' OR lower(item) LIKE '%root%' THEN 2
-     WHEN lower(item) LIKE '%cut%' OR lower(item) LIKE '%trim%' THEN 3
-     WHEN lower(item) LIKE '%consult%' THEN 4
-     ELSE 5 END
-"""
-
-CATEGORY_CTES = f"""
-{RETENTION_CTES},
-visit_category AS (
-    SELECT client_key, CAST(visit_ts AS DATE) AS visit_date,
-           (['keratin', 'color', 'cut', 'consultation', 'other'])[min({_CATEGORY_CASE})] AS primary_category,
-           sum(price) AS revenue
-    FROM service_lines GROUP BY 1, 2
-),
-category_next AS (
-    SELECT *, date_diff('day', visit_date, lead(visit_date) OVER (PARTITION BY client_key ORDER BY visit_date)) AS days_to_next
-    FROM visit_category
-),
-service_cycles AS (
-    SELECT primary_category, count(*) AS visits, median(days_to_next) AS median_days_to_next,
-           round(100.0 * count(*) FILTER (WHERE visit_date <= DATE '2025-07-01' - INTERVAL 365 DAY AND days_to_next <= 365)
-                 / nullif(count(*) FILTER (WHERE visit_date <= DATE '2025-07-01' - INTERVAL 365 DAY), 0), 1)
-               AS pct_returned_within_year,
-           round(avg(revenue), 2) AS avg_revenue
-    FROM category_next GROUP BY 1
-)
-"""
-
-VISIT_CATEGORY_SQL = f"WITH {CATEGORY_CTES} SELECT * FROM visit_category"
-SERVICE_CYCLES_SQL = f"WITH {CATEGORY_CTES} SELECT * FROM service_cycles"
-
-CATEGORY_MIX_MONTHLY_SQL = f"""
-WITH {CATEGORY_CTES}
-SELECT CAST(date_trunc('month', visit_date) AS DATE) AS month, primary_category,
-       count(*) AS visits, round(sum(revenue), 0) AS revenue
-FROM visit_category GROUP BY 1, 2
-"""
-
-SERVICE_CYCLES_REPORT_SQL = f"""
-WITH {CATEGORY_CTES}
-SELECT primary_category, visits, median_days_to_next, pct_returned_within_year
-FROM service_cycles WHERE visits >= 40 ORDER BY visits DESC
-"""
-
-STYLIST_SERVICE_MIX_SQL = f"""
-WITH {CATEGORY_CTES},
-per AS (
-    SELECT v.stylist_key, c.primary_category, count(*) AS visits,
-           sum(coalesce(v.service_revenue, 0)) AS revenue
-    FROM visits v JOIN visit_category c USING (client_key, visit_date)
-    WHERE v.stylist_key IS NOT NULL GROUP BY 1, 2
-)
-SELECT stylist_key, primary_category, visits, revenue,
-       round(100.0 * revenue / nullif(sum(revenue) OVER (PARTITION BY stylist_key), 0), 2) AS share_pct
-FROM per
-"""

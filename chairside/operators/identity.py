@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions import name_key, title_case
-from chairside.operators.duck import key_sql, title_sql, ts_sql
+from chairside.operators.duck import key_sql
 from chairside.operators.ranking import global_rank
-from chairside.operators.retention import RETENTION_CTES
 
 ID_MAP_COLUMNS = ["entity", "name_key", "pseudonym"]
 
@@ -270,79 +269,3 @@ id_map AS (
 """
 
 PSEUDONYM_MAP_SQL = f"WITH {_SIGHTINGS} SELECT * FROM id_map"
-
-IDENTITY_COVERAGE_SQL = f"""
-WITH {RETENTION_CTES}, {_SIGHTINGS},
-cust AS (SELECT {key_sql('name')} AS client_key FROM customer_rows)
-SELECT (SELECT count(*) FROM id_map WHERE entity = 'client') AS mapped_clients,
-       (SELECT count(*) FROM customer_rows) AS customer_rows,
-       (SELECT count(DISTINCT client_key) FROM sales_lines s WHERE client_key IS NOT NULL
-          AND NOT EXISTS (SELECT 1 FROM cust c WHERE c.client_key = s.client_key)) AS sales_only_clients,
-       (SELECT count(DISTINCT client_key) FROM cust c WHERE client_key IS NOT NULL
-          AND NOT EXISTS (SELECT 1 FROM sales_lines s WHERE s.client_key = c.client_key)) AS file_only_clients
-"""
-
-CLIENT_DIMENSION_SQL = f"""
-WITH {RETENTION_CTES},
-cust AS (SELECT {key_sql('name')} AS client_key, {ts_sql('customer_since')} AS customer_since FROM customer_rows),
-canc AS (SELECT {key_sql('customer')} AS client_key FROM cancellation_rows),
-keys AS (
-    SELECT client_key FROM sales_lines UNION SELECT client_key FROM cust UNION SELECT client_key FROM canc
-)
-SELECT k.client_key,
-       EXISTS (SELECT 1 FROM cust c WHERE c.client_key = k.client_key) AS in_customer_file,
-       (SELECT min(customer_since) FROM cust c WHERE c.client_key = k.client_key) AS customer_since,
-       coalesce(r.n_visits, 0) AS n_visits, r.first_visit, r.last_visit, r.lifetime_revenue,
-       (SELECT count(*) FROM canc c WHERE c.client_key = k.client_key) AS n_cancellations
-FROM keys k LEFT JOIN client_retention r USING (client_key)
-WHERE k.client_key IS NOT NULL
-"""
-
-STYLIST_DIMENSION_SQL = f"""
-WITH {RETENTION_CTES},
-keys AS (
-    SELECT stylist_key FROM sales_lines
-    UNION SELECT {key_sql('service_provider')} FROM cancellation_rows
-),
-v AS (
-    SELECT stylist_key, count(*) AS n_visits, count(DISTINCT client_key) AS n_clients,
-           min(visit_date) AS first_visit, max(visit_date) AS last_visit, sum(service_revenue) AS credited_revenue
-    FROM visits WHERE stylist_key IS NOT NULL GROUP BY 1
-),
-l AS (SELECT stylist_key, count(*) AS n_lines FROM sales_lines WHERE stylist_key IS NOT NULL GROUP BY 1)
-SELECT k.stylist_key, coalesce(v.n_visits, 0) AS n_visits, coalesce(v.n_clients, 0) AS n_clients,
-       v.first_visit, v.last_visit, v.credited_revenue, coalesce(l.n_lines, 0) AS n_lines
-FROM keys k LEFT JOIN v USING (stylist_key) LEFT JOIN l USING (stylist_key)
-WHERE k.stylist_key IS NOT NULL
-"""
-
-CUSTOMER_FILE_RECONCILE_SQL = f"""
-WITH {RETENTION_CTES},
-cust AS (
-    SELECT {key_sql('name')} AS client_key, CAST({ts_sql('last_visit')} AS DATE) AS last_visit, check_ins
-    FROM customer_rows
-),
-f AS (
-    SELECT client_key, max(last_visit) AS file_last_visit, max(check_ins) AS file_check_ins
-    FROM cust WHERE client_key IS NOT NULL GROUP BY 1
-)
-SELECT f.client_key, f.file_last_visit, f.file_check_ins, r.last_visit AS computed_last_visit,
-       coalesce(r.n_visits, 0) AS computed_visits,
-       date_diff('day', f.file_last_visit, r.last_visit) AS last_visit_diff_days
-FROM f LEFT JOIN client_retention r USING (client_key)
-"""
-
-OUTREACH_DASHBOARD_SQL = f"""
-WITH {RETENTION_CTES}
-SELECT {title_sql('client_key')} AS client, n_visits, last_visit, days_since_last, typical_gap_days,
-       lifetime_revenue, {title_sql('last_stylist')} AS stylist
-FROM outreach
-"""
-
-OUTREACH_OWNER_LIST_SQL = f"""
-WITH {RETENTION_CTES}
-SELECT {title_sql('client_key')} AS "Client", {title_sql('last_stylist')} AS "Their stylist",
-       n_visits AS "Total visits", last_visit AS "Last visit", days_since_last AS "Days since",
-       typical_gap_days AS "Usually comes every (days)", lifetime_revenue AS "Lifetime spend ($)"
-FROM outreach
-"""

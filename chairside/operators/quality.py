@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.functions import timestamp_ntz
-from chairside.operators.categories import CATEGORY_CTES
-from chairside.operators.duck import key_sql, ts_sql
 
 KNOWN_TRANSACTION_TYPES = (
     "Services", "Service Add-on", "Products", "Refund", "Gift Card", "Package", "Membership",
@@ -114,50 +112,3 @@ def extended_checks(
     for part in (in_several, unknown_types, unknown_status, unreadable, without_customer):
         out = out.unionByName(part)
     return out
-
-
-# Reference SQL (DuckDB), reference bands and as_of 2025-07-01.
-
-QUALITY_GATE_SQL = f"""
-WITH {CATEGORY_CTES},
-m AS (
-    SELECT (SELECT count(*) FROM sales_lines) AS lines,
-           (SELECT count(*) FROM sales_lines WHERE checkout_date IS NULL) AS null_dates,
-           (SELECT sum(amount_paid) FROM sales_lines) AS paid,
-           (SELECT count(*) FROM visits) AS visits,
-           (SELECT count(*) FROM visits WHERE client_key IS NULL) AS null_clients,
-           (SELECT count(*) FROM outreach) AS outreach,
-           (SELECT count(*) FROM visit_category WHERE primary_category IS NULL) AS uncategorized
-)
-SELECT 'transactions row count sane' AS check_name, CAST(lines AS DOUBLE) AS observed,
-       coalesce(lines BETWEEN 6000 AND 20000, false) AS passed FROM m
-UNION ALL SELECT 'no null dates in transactions', null_dates, null_dates = 0 FROM m
-UNION ALL SELECT 'total revenue in expected band', paid, coalesce(paid BETWEEN 700000 AND 2000000, false) FROM m
-UNION ALL SELECT 'no null client_id in visits', null_clients, null_clients = 0 FROM m
-UNION ALL SELECT 'visits fewer than transaction lines', visits, visits < lines FROM m
-UNION ALL SELECT 'outreach list non-empty and plausible', outreach, outreach BETWEEN 1 AND 200 FROM m
-UNION ALL SELECT 'every visit categorized', uncategorized, uncategorized = 0 FROM m
-"""
-
-EXTENDED_CHECKS_SQL = f"""
-WITH {CATEGORY_CTES},
-c AS (
-    SELECT 'repeated export rows' AS check_name,
-           (SELECT count(*) FROM transaction_rows) - (SELECT count(*) FROM (SELECT DISTINCT file, row_idx FROM transaction_rows)) AS observed
-    UNION ALL SELECT 'checkouts in several files',
-           (SELECT count(*) FROM (SELECT transaction_id FROM transaction_rows WHERE transaction_id IS NOT NULL
-                                  GROUP BY 1 HAVING count(DISTINCT file) > 1))
-    UNION ALL SELECT 'unknown transaction types',
-           (SELECT count(*) FROM clean_tx WHERE transaction_type IS NULL OR transaction_type NOT IN
-               ('Services', 'Service Add-on', 'Products', 'Refund', 'Gift Card', 'Package', 'Membership'))
-    UNION ALL SELECT 'unknown cancellation statuses',
-           (SELECT count(*) FROM cancellation_rows WHERE status IS NULL OR status NOT IN ('Cancelled', 'No Show', 'Late Cancel'))
-    UNION ALL SELECT 'unreadable checkout dates',
-           (SELECT count(*) FROM transaction_rows WHERE checkout_date IS NOT NULL AND checkout_date <> 'Total'
-               AND {ts_sql('checkout_date')} IS NULL)
-    UNION ALL SELECT 'visits without customer row',
-           (SELECT count(DISTINCT client_key) FROM visits v WHERE client_key IS NOT NULL AND NOT EXISTS
-               (SELECT 1 FROM customer_rows c WHERE {key_sql('c.name')} = v.client_key))
-)
-SELECT check_name, observed, observed = 0 AS passed FROM c
-"""

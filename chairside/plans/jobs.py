@@ -161,8 +161,7 @@ def dashboard_export(
 def findings_report(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     """The findings memo's five figures as one long table: (section, item, metric, value).
 
-    Sections: yearly revenue, yearly cohort return, service cycles (categories
-    with at least 40 visits), unconverted consultations and value at risk.
+    Each section is named for the report that its figures come from.
     """
     t = ExportTables(spark, root, as_of)
 
@@ -177,15 +176,15 @@ def findings_report(spark: SparkSession, root: str, as_of: date | str = DEFAULT_
 
     flags = retention.return_flag(t.visits)
     parts = [
-        long(revenue.yearly_revenue(t.sales_lines), "revenue overview", "yr", ["service_revenue", "total_paid"]),
-        long(retention.cohort_retention(flags, as_of, 90, "year"), "first-visit conversion", "cohort_year",
+        long(revenue.yearly_revenue(t.sales_lines), "yearly_revenue", "yr", ["service_revenue", "total_paid"]),
+        long(retention.cohort_retention(flags, as_of, 90, "year"), "cohort_retention_yearly", "cohort_year",
              ["new_clients", "pct_returned_90d"]),
         long(categories.service_cycles_report(categories.service_cycles(t.visit_category, as_of)),
-             "return cycle by category", "primary_category",
+             "service_cycles_report", "primary_category",
              ["visits", "median_days_to_next", "pct_returned_within_year"]),
-        long(retention.unconverted_consultations(t.visits), "unconverted consultations", None,
+        long(retention.unconverted_consultations(t.visits), "unconverted_consultations", None,
              ["one_visit_clients", "never_bought_service"]),
-        long(retention.value_at_risk(t.outreach), "overdue regulars", None, ["clients_overdue", "lifetime_value_at_risk"]),
+        long(retention.value_at_risk(t.outreach), "value_at_risk", None, ["clients_overdue", "lifetime_value_at_risk"]),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -194,60 +193,36 @@ def findings_report(spark: SparkSession, root: str, as_of: date | str = DEFAULT_
 
 
 class TransactionStore:
-    """The stored, de-duplicated transaction table, merged file by file.
+    """Typed transaction lines as delivered, and the sales lines they add up to.
 
-    Each merge writes a complete new version and publishes it atomically, so
-    readers see either the old or the new table. A checkout keeps the lines of
-    the greatest file name holding it and re-delivered rows count once, which
-    makes merging order-independent and merging a file twice a no-op.
+    A merge only adds the lines of the files it is given, in a folder of its own that
+    becomes visible as a whole. Readers take each file from its newest delivery and
+    each checkout from the latest file that holds it, so merging in another order, or a
+    file twice, gives the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self._run: str | None = None
+        self.lines = os.path.join(root, "lines")
 
-    def current(self) -> DataFrame | None:
-        """The stored table: the pointers are read once, then the run this process published."""
-        from chairside.sources.sinks import current_run
+    def merge(self, clean_batch: DataFrame) -> str:
+        """Add typed lines (``clean_transactions`` rows) of newly delivered files."""
+        delivery = new_run_id()
+        clean_batch.select(*cleaning.SALES_COLUMNS).write.parquet(os.path.join(self.lines, f"delivery={delivery}"))
+        return delivery
 
-        if self._run is None:
-            self._run = current_run(self.spark, self.root)
-        run = self._run
-        if run is None:
-            return None
-        return self.spark.read.parquet(os.path.join(self.root, "runs", run, "transactions"))
+    def current(self) -> DataFrame:
+        """The sales lines after all merges so far."""
+        stored = self.spark.read.parquet(self.lines)
+        newest = stored.groupBy("file").agg(F.max("delivery").alias("delivery"))
+        return cleaning.dedupe_exports(stored.join(newest, ["file", "delivery"], "left_semi").drop("delivery"))
 
-    def merge(self, clean_batch: DataFrame) -> str:
-        """Upsert typed lines (``clean_transactions`` rows) keyed by transaction_id."""
-        stored = self.current()
-        batch = clean_batch.select(*cleaning.SALES_COLUMNS)
-        merged = cleaning.dedupe_exports(batch) if stored is None else cleaning.merge_sales_lines(stored, batch)
-        run_id = new_run_id()
-        write_table(merged, os.path.join(self.root, "runs", run_id, "transactions"))
-        publish(self.spark, self.root, run_id, ["transactions"])
-        self._run = run_id
-        return run_id
-
-
-def transactions_upsert(spark: SparkSession, root: str, store_root: str, merges: int = 6) -> DataFrame:
-    """Merge every delivered transaction file into the store, in ascending file-name order.
-
-    Only the list of file names reaches the driver. Consecutive files are
-    grouped into at most ``merges`` atomic merges; the result is the same for any
-    grouping, down to one file per merge, because the latest file always wins.
-    """
-    t = ExportTables(spark, root)
-    files = [r["file"] for r in t.transaction_rows.select("file").distinct().orderBy("file").collect()]
+
+def transactions_upsert(spark: SparkSession, root: str, store_root: str) -> DataFrame:
+    """Merge the delivered transaction files into the store and return its sales lines."""
     store = TransactionStore(spark, store_root)
-    clean = t.clean_transactions
-    size = max(1, -(-len(files) // max(1, merges)))
-    for i in range(0, len(files), size):
-        store.merge(clean.where(F.col("file").isin(files[i:i + size])))
-    result = store.current()
-    if result is None:
-        return spark.createDataFrame([], clean.select(*cleaning.SALES_COLUMNS).schema)
-    return result
+    store.merge(ExportTables(spark, root).clean_transactions)
+    return store.current()
 
 
 def ingest_sheets(spark: SparkSession, root: str, out_root: str) -> DataFrame:
@@ -264,59 +239,3 @@ def ingest_sheets(spark: SparkSession, root: str, out_root: str) -> DataFrame:
         write_table(df, os.path.join(out_root, "runs", run_id, name))
     publish(spark, out_root, run_id, list(typed))
     return report
-
-
-# Reference SQL (DuckDB) for the manifests the jobs return.
-
-INGEST_EXPORTS_SQL = f"""
-WITH {categories.CATEGORY_CTES}
-SELECT 'transactions' AS table_name, (SELECT count(*) FROM sales_lines) AS n_rows, 14 AS n_columns
-UNION ALL SELECT 'customers', (SELECT count(*) FROM customer_rows), 9
-UNION ALL SELECT 'cancellations', (SELECT count(*) FROM cancellation_rows), 6
-UNION ALL SELECT 'services', (SELECT count(*) FROM service_summary), 7
-"""
-
-DASHBOARD_EXPORT_SQL = f"""
-WITH {categories.CATEGORY_CTES}
-SELECT 'monthly_revenue' AS export_name,
-       (SELECT count(DISTINCT date_trunc('month', visit_date)) FROM visits) AS n_rows
-UNION ALL SELECT 'cohort_retention',
-       (SELECT count(DISTINCT date_trunc('quarter', first_visit)) FROM first_visits
-        WHERE first_visit <= DATE '2025-07-01' - INTERVAL 90 DAY)
-UNION ALL SELECT 'service_cycles', (SELECT count(*) FROM service_cycles)
-UNION ALL SELECT 'category_mix_monthly',
-       (SELECT count(*) FROM (SELECT DISTINCT date_trunc('month', visit_date), primary_category FROM visit_category))
-UNION ALL SELECT 'outreach', (SELECT count(*) FROM outreach)
-"""
-
-FINDINGS_REPORT_SQL = f"""
-WITH {categories.CATEGORY_CTES},
-yr AS (
-    SELECT year(checkout_date) AS yr,
-           round(sum(amount_paid) FILTER (WHERE transaction_type IN ('Services', 'Service Add-on')), 0) AS service_revenue,
-           round(sum(amount_paid), 0) AS total_paid
-    FROM sales_lines GROUP BY 1
-),
-coh AS (
-    SELECT year(first_visit) AS cohort_year, count(*) AS new_clients,
-           round(100.0 * sum(returned_90d) / count(*), 1) AS pct_returned_90d
-    FROM return_flag WHERE first_visit <= DATE '2025-07-01' - INTERVAL 90 DAY GROUP BY 1
-),
-cyc AS (SELECT * FROM service_cycles WHERE visits >= 40),
-unc AS (
-    SELECT count(*) AS one_visit_clients, count(*) FILTER (WHERE max_rev < 20) AS never_bought_service
-    FROM (SELECT client_key, max(service_revenue) AS max_rev FROM visits GROUP BY 1 HAVING count(*) = 1)
-),
-var AS (SELECT count(*) AS clients_overdue, sum(lifetime_revenue) AS lifetime_value_at_risk FROM outreach)
-SELECT 'revenue overview' AS section, CAST(yr AS VARCHAR) AS item, 'service_revenue' AS metric, CAST(service_revenue AS DOUBLE) AS value FROM yr
-UNION ALL SELECT 'revenue overview', CAST(yr AS VARCHAR), 'total_paid', CAST(total_paid AS DOUBLE) FROM yr
-UNION ALL SELECT 'first-visit conversion', CAST(cohort_year AS VARCHAR), 'new_clients', CAST(new_clients AS DOUBLE) FROM coh
-UNION ALL SELECT 'first-visit conversion', CAST(cohort_year AS VARCHAR), 'pct_returned_90d', CAST(pct_returned_90d AS DOUBLE) FROM coh
-UNION ALL SELECT 'return cycle by category', primary_category, 'visits', CAST(visits AS DOUBLE) FROM cyc
-UNION ALL SELECT 'return cycle by category', primary_category, 'median_days_to_next', CAST(median_days_to_next AS DOUBLE) FROM cyc
-UNION ALL SELECT 'return cycle by category', primary_category, 'pct_returned_within_year', CAST(pct_returned_within_year AS DOUBLE) FROM cyc
-UNION ALL SELECT 'unconverted consultations', NULL, 'one_visit_clients', CAST(one_visit_clients AS DOUBLE) FROM unc
-UNION ALL SELECT 'unconverted consultations', NULL, 'never_bought_service', CAST(never_bought_service AS DOUBLE) FROM unc
-UNION ALL SELECT 'overdue regulars', NULL, 'clients_overdue', CAST(clients_overdue AS DOUBLE) FROM var
-UNION ALL SELECT 'overdue regulars', NULL, 'lifetime_value_at_risk', CAST(lifetime_value_at_risk AS DOUBLE) FROM var
-"""

@@ -21,7 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.sources.exports import spread
 
 SCAN_SCHEMA = "file string, row_idx long, cells array<string>, error string"
 
@@ -143,4 +142,4 @@ def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
         .load(folder)
         .select("path", "content")
     )
-    return spread(files).mapInPandas(_decode_batches, SCAN_SCHEMA).withColumn("row_idx", F.col("row_idx").cast("long"))
+    return files.mapInPandas(_decode_batches, SCAN_SCHEMA).withColumn("row_idx", F.col("row_idx").cast("long"))

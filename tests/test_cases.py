@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chairside.functions import money, name_key, timestamp_ntz, title_case
-from chairside.operators import identity, retention, visits
+from chairside.operators import approx, identity, retention, revenue, visits
 from chairside.operators.cleaning import clean_transactions, dedupe_exports
+from chairside.plans.tables import ExportTables
 from chairside.sources.exports import EXPORT_SCHEMAS
 
 
@@ -272,3 +273,57 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert parsed == [datetime(2024, 3, 10, 2, 30)] * 2
     assert local == utc
+
+
+@pytest.fixture(scope="module")
+def service_visits(spark):
+    """Made-up sales lines: two services of one client on one day, and a later consultation."""
+    fields = "file string, row_idx long, visit_ts timestamp_ntz, item string, price decimal(18,2)"
+    at = datetime(2023, 3, 1, 10), datetime(2024, 3, 1, 10)
+    return spark.createDataFrame(
+        [
+            ("a", 1, at[0], "Cut", Decimal("40")), ("a", 2, at[0], None, Decimal("10")),
+            ("a", 3, at[1], "Cut", Decimal("50")), ("a", 4, at[1], None, Decimal("10")), ("a", 5, at[1], None, Decimal("10")),
+        ],
+        fields,
+    )
+
+
+def test_growth_matches_lines_without_an_item_to_the_year_before(service_visits):
+    row = revenue.growth_decomposition(service_visits).where("yr = 2024").first()
+    # 2023: one cut at 40 and one line at 10. 2024: one cut at 50 and two lines at 10.
+    assert row.change == 20
+    assert row.volume_effect == 25
+    assert round(row.mix_effect, 9) == -15
+    assert row.price_effect == 10
+
+
+def test_revenue_per_hour_has_one_row_for_services_without_a_name(spark):
+    sales = spark.createDataFrame([("Services", None, Decimal("30"))], "transaction_type string, item string, price decimal(18,2)")
+    booked = spark.createDataFrame([("Checked Out", 60, None)], "status string, duration_min long, service_name string")
+    rows = revenue.revenue_per_hour(sales, booked).collect()
+    assert [(r.service_name, r.booked_hours, r.revenue_per_hour) for r in rows] == [(None, 1.0, 30.0)]
+
+
+def test_long_chains_are_one_component(spark):
+    links = spark.createDataFrame([(f"k{i:03d}", f"k{i + 1:03d}") for i in range(200)], "a string, b string")
+    labels = approx.connected_components(links).collect()
+    assert len(labels) == 201 and {row.label for row in labels} == {"k000"}
+
+
+def test_reports_follow_changed_exports(spark, tmp_path):
+    def total(amount):
+        rows = [("f", 1, "2024-01-05 10:00:00", "T1", "Services", "Cut", amount)]
+        names = ["file", "row_idx", "checkout_date", "transaction_id", "transaction_type", "item", "price"]
+        frame = spark.createDataFrame(rows, "file string, row_idx long, " + ", ".join(f"{n} string" for n in names[2:]))
+        for field in EXPORT_SCHEMAS["transaction_rows"]:
+            if field.name not in names:
+                frame = frame.withColumn(field.name, F.lit(None).cast(field.dataType))
+        frame.write.mode("overwrite").parquet(str(tmp_path / "transaction_rows.parquet"))
+        return ExportTables(spark, str(tmp_path)).sales_lines.agg(F.sum("price")).first()[0]
+
+    assert [total("10.00"), total("25.00")] == [Decimal("10.00"), Decimal("25.00")]
+
+
+def test_time_text_must_end_with_the_time(spark):
+    assert _one_col(spark, ["2024-01-05 10:00:00\n"]).select(timestamp_ntz("s")).first()[0] is None

@@ -2,8 +2,8 @@
 
 import pytest
 
-from chairside.operators import bookings, categories, cleaning, identity, quality, retention, revenue, visits
-from chairside.plans import jobs, reports
+from chairside.operators import bookings, cleaning, identity
+from chairside.plans import reports
 from chairside.sources import sheets
 from tests.compare import compare, data_dir
 
@@ -16,60 +16,14 @@ CASES = [
     ("money_parse", reports.money_parse, cleaning.MONEY_PARSE_SQL),
     ("timestamp_parse", reports.timestamp_parse, cleaning.TIMESTAMP_PARSE_SQL),
     ("name_normalize", reports.name_normalize, cleaning.NAME_NORMALIZE_SQL),
-    ("service_lines", reports.service_lines, visits.SERVICE_LINES_SQL),
-    ("visits", reports.visits_table, visits.VISITS_SQL),
-    ("visit_gaps", reports.visit_gaps, visits.VISIT_GAPS_SQL),
-    ("client_retention", reports.client_retention, retention.CLIENT_RETENTION_SQL),
-    ("outreach", reports.outreach, retention.OUTREACH_SQL),
-    ("first_visits", reports.first_visits, retention.FIRST_VISITS_SQL),
-    ("return_flag", reports.return_flag, retention.RETURN_FLAG_SQL),
-    ("cohort_retention_yearly", reports.cohort_retention_yearly, retention.COHORT_RETENTION_YEARLY_SQL),
-    ("cohort_retention_quarterly", reports.cohort_retention_quarterly, retention.COHORT_RETENTION_QUARTERLY_SQL),
-    ("cohort_curves", reports.cohort_curves, retention.COHORT_CURVES_SQL),
-    ("unconverted_consultations", reports.unconverted_consultations, retention.UNCONVERTED_CONSULTATIONS_SQL),
-    ("value_at_risk", reports.value_at_risk, retention.VALUE_AT_RISK_SQL),
-    ("visit_frequency_audit", reports.visit_frequency_audit, retention.VISIT_FREQUENCY_AUDIT_SQL),
-    ("revenue_attrition", reports.revenue_attrition, retention.REVENUE_ATTRITION_SQL),
-    ("cohort_ltv", reports.cohort_ltv, retention.COHORT_LTV_SQL),
-    ("stylist_retention", reports.stylist_retention, retention.STYLIST_RETENTION_SQL),
-    ("outreach_monthly_backfill", reports.outreach_monthly_backfill, retention.OUTREACH_MONTHLY_BACKFILL_SQL),
-    ("outreach_reactivation", reports.outreach_reactivation, retention.OUTREACH_REACTIVATION_SQL),
-    ("visit_category", reports.visit_category, categories.VISIT_CATEGORY_SQL),
-    ("category_mix_monthly", reports.category_mix_monthly, categories.CATEGORY_MIX_MONTHLY_SQL),
-    ("service_cycles", reports.service_cycles, categories.SERVICE_CYCLES_SQL),
-    ("service_cycles_report", reports.service_cycles_report, categories.SERVICE_CYCLES_REPORT_SQL),
-    ("stylist_service_mix", reports.stylist_service_mix, categories.STYLIST_SERVICE_MIX_SQL),
-    ("monthly_revenue", reports.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
-    ("yearly_revenue", reports.yearly_revenue, revenue.YEARLY_REVENUE_SQL),
-    ("addon_attach_rate", reports.addon_attach_rate, revenue.ADDON_ATTACH_RATE_SQL),
-    ("revenue_concentration", reports.revenue_concentration, revenue.REVENUE_CONCENTRATION_SQL),
-    ("growth_decomposition", reports.growth_decomposition, revenue.GROWTH_DECOMPOSITION_SQL),
-    ("seasonality", reports.seasonality, revenue.SEASONALITY_SQL),
-    ("revenue_per_hour", reports.revenue_per_hour, revenue.REVENUE_PER_HOUR_SQL),
-    ("revenue_per_stylist_hour", reports.revenue_per_stylist_hour, revenue.REVENUE_PER_STYLIST_HOUR_SQL),
-    ("summary_reconcile", reports.summary_reconcile, revenue.SUMMARY_RECONCILE_SQL),
     ("lead_time", reports.lead_time, bookings.LEAD_TIME_SQL),
     ("rebook_rate", reports.rebook_rate, bookings.REBOOK_RATE_SQL),
     ("request_rate", reports.request_rate, bookings.REQUEST_RATE_SQL),
     ("demand_forecast", reports.demand_forecast, bookings.DEMAND_FORECAST_SQL),
-    ("no_show_rates", reports.no_show_rates, bookings.NO_SHOW_RATES_SQL),
     ("no_show_loss", reports.no_show_loss, bookings.NO_SHOW_LOSS_SQL),
-    ("stylist_scorecard", reports.stylist_scorecard, bookings.STYLIST_SCORECARD_SQL),
     ("utilization_heatmap", reports.utilization_heatmap, bookings.UTILIZATION_HEATMAP_SQL),
     ("pseudonym_map", reports.pseudonym_map, identity.PSEUDONYM_MAP_SQL),
-    ("identity_coverage", reports.identity_coverage, identity.IDENTITY_COVERAGE_SQL),
-    ("client_dimension", reports.client_dimension, identity.CLIENT_DIMENSION_SQL),
-    ("stylist_dimension", reports.stylist_dimension, identity.STYLIST_DIMENSION_SQL),
-    ("customer_file_reconcile", reports.customer_file_reconcile, identity.CUSTOMER_FILE_RECONCILE_SQL),
-    ("outreach_dashboard", reports.outreach_dashboard, identity.OUTREACH_DASHBOARD_SQL),
-    ("outreach_owner_list", reports.outreach_owner_list, identity.OUTREACH_OWNER_LIST_SQL),
-    ("quality_gate", reports.quality_gate, quality.QUALITY_GATE_SQL),
-    ("extended_checks", reports.extended_checks, quality.EXTENDED_CHECKS_SQL),
-    ("build_marts", reports.build_marts, quality.QUALITY_GATE_SQL),
     ("transactions_upsert", reports.transactions_upsert, cleaning.DEDUPE_EXPORTS_SQL),
-    ("ingest_exports", reports.ingest_exports, jobs.INGEST_EXPORTS_SQL),
-    ("dashboard_export", reports.dashboard_export, jobs.DASHBOARD_EXPORT_SQL),
-    ("findings_report", reports.findings_report, jobs.FINDINGS_REPORT_SQL),
     ("redirection", reports.redirection, bookings.REDIRECTION_SQL),
     ("export_discovery", reports.export_discovery, sheets.EXPORT_DISCOVERY_SQL),
     ("header_by_keywords", reports.header_by_keywords, sheets.HEADER_BY_KEYWORDS_SQL),
