@@ -18,6 +18,9 @@ from chairside.operators.visits import client_window
 BUSINESS_START = date(2021, 1, 1)
 BUSINESS_END = date(2025, 6, 30)
 
+# The name key that walk-in sales and bookings share; it isn't one client.
+HOUSE_ACCOUNT = "walk-in client"
+
 # Lead-time buckets in days: (label, lowest day, highest day); None is open-ended.
 LEAD_BUCKETS = [
     ("negative", None, -1),
@@ -30,11 +33,11 @@ LEAD_BUCKETS = [
 ]
 
 
-def _d(d: date | str) -> Column:
+def day_of(d: date | str) -> Column:
     return F.lit(d).cast("date") if isinstance(d, str) else F.lit(d)
 
 
-def _status(c: str = "status") -> Column:
+def lower_status(c: str = "status") -> Column:
     return F.lower(F.trim(F.col(c)))
 
 
@@ -50,26 +53,39 @@ def typed_appointments(rows: DataFrame) -> DataFrame:
     )
 
 
+def lead_bucket() -> Column:
+    """Bucket of the days between booking and appointment; null if either is unreadable."""
+    lead = F.datediff(F.to_date("appointment_ts"), F.to_date("booked_ts"))
+    bucket = F.when(lead.isNull(), None)
+    for label, _, highest in LEAD_BUCKETS[:-1]:
+        bucket = bucket.when(lead <= highest, label)
+    return bucket.otherwise(LEAD_BUCKETS[-1][0])
+
+
 def lead_time(appointments: DataFrame) -> DataFrame:
     """Counts and shares of appointments by days booked ahead; every status counts."""
-    appts = typed_appointments(appointments).where(
-        F.col("appointment_ts").isNotNull() & F.col("booked_ts").isNotNull()
-    )
-    lead = F.datediff(F.to_date("appointment_ts"), F.to_date("booked_ts"))
-    bucket = None
-    for label, lo, hi in LEAD_BUCKETS:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (lead >= lo)
-        if hi is not None:
-            cond = cond & (lead <= hi)
-        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
-    counts = appts.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("appointments"))
+    appts = typed_appointments(appointments).select(lead_bucket().alias("bucket")).where("bucket is not null")
+    counts = appts.groupBy("bucket").agg(F.count(F.lit(1)).alias("appointments"))
     # Seven buckets at most reach this window.
     total = F.sum("appointments").over(Window.partitionBy(F.lit(0)))
     return counts.select("bucket", "appointments", exact_pct(F.col("appointments"), total).alias("pct"))
 
 
+def same_week_bookings(appointments: DataFrame) -> DataFrame:
+    """Monthly share of appointments booked in the Monday-to-Sunday week they take place in."""
+    days = typed_appointments(appointments).select(
+        F.to_date("appointment_ts").alias("day"), F.to_date("booked_ts").alias("booked")
+    ).where("day is not null and booked is not null")
+    return (
+        days.groupBy(F.trunc("day", "month").alias("month"))
+        .agg(
+            F.count("*").alias("appointments"),
+            F.count_if(F.trunc("day", "week") == F.trunc("booked", "week")).alias("same_week"),
+        )
+        .withColumn("same_week_pct", exact_pct(F.col("same_week"), F.col("appointments")))
+    )
+
+
 def rebook_rate(appointments: DataFrame) -> DataFrame:
     """Monthly share of completed appointments on whose day the client booked a later one.
 
@@ -111,7 +127,7 @@ def demand_forecast(appointments: DataFrame, as_of: date | str = DEFAULT_AS_OF,
     Each forecast week repeats the count of the same week 52 weeks earlier. Only
     the weeks needed for the forecast are counted.
     """
-    w0 = F.date_sub(_d(as_of), F.weekday(_d(as_of)))
+    w0 = F.date_sub(day_of(as_of), F.weekday(day_of(as_of)))
     bookings = typed_appointments(appointments).where(
         F.col("appointment_ts").isNotNull()
         & ~F.col("status").eqNullSafe("Cancelled")
@@ -155,7 +171,7 @@ def utilization_heatmap(
     from a calendar of the pattern's dates, which is bounded by staff count times
     days; appointments are split into the hour slots they cover.
     """
-    d0, d1 = _d(first_day), _d(last_day)
+    d0, d1 = day_of(first_day), day_of(last_day)
     sched = stylist_hours.select(
         name_key("stylist").alias("stylist_key"),
         F.col("weekday"),
@@ -228,7 +244,7 @@ def no_show_rates(visits_df: DataFrame, cancellations: DataFrame) -> DataFrame:
     """No-show and cancellation rates by weekday over visits plus cancellation rows."""
     v = visits_df.groupBy(weekday_name("visit_date").alias("weekday")).agg(F.count(F.lit(1)).alias("visits"))
     c = cancellations.select(
-        timestamp_ntz("appointment_date").alias("ts"), _status().alias("st")
+        timestamp_ntz("appointment_date").alias("ts"), lower_status().alias("st")
     ).where(F.col("ts").isNotNull()).groupBy(weekday_name(F.to_date("ts")).alias("weekday")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("st") == "no show").alias("no_shows"),
@@ -246,13 +262,55 @@ def no_show_rates(visits_df: DataFrame, cancellations: DataFrame) -> DataFrame:
     )
 
 
+def no_show_rates_by_segment(appointments: DataFrame, visits_df: DataFrame) -> DataFrame:
+    """No-show and cancellation rates by starting hour, lead time and whether the client came before.
+
+    Appointments are counted by client, day and segment before they meet the clients'
+    first visits, so the house account brings few rows to the join.
+    """
+    statuses = {"no_shows": "no show", "late_cancels": "late cancel", "cancels": "cancelled"}
+    counted = (
+        typed_appointments(appointments)
+        .withColumn("status", lower_status())
+        .where(F.col("appointment_ts").isNotNull() & F.col("status").isin("checked out", *statuses.values()))
+        .groupBy(
+            "client_key",
+            F.to_date("appointment_ts").alias("day"),
+            F.lpad(F.hour("appointment_ts").cast("string"), 2, "0").alias("hour"),
+            F.coalesce(lead_bucket(), F.lit("unknown")).alias("lead_time"),
+        )
+        .agg(F.count("*").alias("booked"), *[F.count_if(F.col("status") == text).alias(name) for name, text in statuses.items()])
+    )
+    first = visits_df.groupBy("client_key").agg(F.min("visit_date").alias("first_visit"))
+    tenure = (
+        F.when(F.col("client_key").isNull() | (F.col("client_key") == HOUSE_ACCOUNT), "unknown")
+        .when(F.col("first_visit") < F.col("day"), "established")
+        .otherwise("first_time")
+    )
+    segments = F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("segment")) for name in ("hour", "lead_time", "tenure")
+    ])
+    rates = (
+        counted.join(first, "client_key", "left")
+        .withColumn("tenure", tenure)
+        .select(F.explode(segments).alias("of"), "booked", *statuses)
+        .groupBy("of.dimension", "of.segment")
+        .agg(*[F.sum(name).alias(name) for name in ("booked", *statuses)])
+    )
+    return rates.select(
+        "*",
+        exact_pct(F.col("no_shows"), F.col("booked")).alias("no_show_pct"),
+        exact_pct(F.col("late_cancels") + F.col("cancels"), F.col("booked")).alias("cancel_pct"),
+    )
+
+
 def no_show_loss(cancellations: DataFrame, service_summary: DataFrame) -> DataFrame:
     """No-shows by year and service, valued at the service's mean average sale."""
     unit = service_summary.groupBy(F.trim("service_name").alias("service_name")).agg(
         F.sum(money("average_sale")).alias("unit_sum"), F.count(money("average_sale")).alias("unit_n")
     )
     ns = cancellations.select(
-        timestamp_ntz("appointment_date").alias("ts"), _status().alias("st"),
+        timestamp_ntz("appointment_date").alias("ts"), lower_status().alias("st"),
         F.trim("service_name").alias("service_name"),
     ).where((F.col("st") == "no show") & F.col("ts").isNotNull())
     counts = ns.groupBy(F.year("ts").alias("yr"), "service_name").agg(F.count(F.lit(1)).alias("no_shows"))
@@ -274,7 +332,7 @@ def stylist_scorecard(visits_df: DataFrame, cancellations: DataFrame, as_of: dat
     hist = visits_df.select("*", F.datediff(nxt, "visit_date").alias("days_to_next")).where(
         F.col("stylist_key").isNotNull()
     )
-    eligible = F.col("visit_date") <= F.date_sub(_d(as_of), 90)
+    eligible = F.col("visit_date") <= F.date_sub(day_of(as_of), 90)
     v = hist.groupBy("stylist_key", F.trunc("visit_date", "quarter").alias("quarter")).agg(
         F.count(F.lit(1)).alias("visits"),
         F.countDistinct("client_key").alias("clients"),
@@ -285,7 +343,7 @@ def stylist_scorecard(visits_df: DataFrame, cancellations: DataFrame, as_of: dat
     )
     ns = cancellations.select(
         name_key("service_provider").alias("stylist_key"),
-        timestamp_ntz("appointment_date").alias("ts"), _status().alias("st"),
+        timestamp_ntz("appointment_date").alias("ts"), lower_status().alias("st"),
     ).where((F.col("st") == "no show") & F.col("ts").isNotNull() & F.col("stylist_key").isNotNull())
     n = ns.groupBy("stylist_key", F.trunc(F.to_date("ts"), "quarter").alias("quarter")).agg(
         F.count(F.lit(1)).alias("no_shows")
@@ -436,143 +494,3 @@ SELECT coalesce(a.stylist_key, b.stylist_key) AS stylist_key, coalesce(a.weekday
 FROM avail a FULL OUTER JOIN booked b
   ON a.stylist_key = b.stylist_key AND a.weekday = b.weekday AND a.hour = b.hour
 """
-
-
-def stylist_working_days(
-    stylist_hours: DataFrame, first_day: date | str = BUSINESS_START, last_day: date | str = BUSINESS_END
-) -> DataFrame:
-    """(stylist_key, day) for every day a stylist's weekly pattern has working hours.
-
-    Bounded by staff count times days of history.
-    """
-    d0, d1 = _d(first_day), _d(last_day)
-    sched = stylist_hours.select(
-        name_key("stylist").alias("stylist_key"), "weekday",
-        _minute_of_day("start_time").alias("start_min"), _minute_of_day("end_time").alias("end_min"),
-        F.try_to_date(F.col("effective_from"), "yyyy-MM-dd").alias("eff"),
-    ).where(
-        F.col("stylist_key").isNotNull() & F.col("eff").isNotNull()
-        & (F.col("end_min") > F.col("start_min"))
-    )
-    pw = Window.partitionBy("stylist_key").orderBy("eff")
-    periods = sched.select("stylist_key", "eff").distinct().select(
-        "stylist_key", "eff", F.greatest("eff", d0).alias("p_from"),
-        F.least(F.coalesce(F.date_sub(F.lead("eff").over(pw), 1), d1), d1).alias("p_to"),
-    ).where(F.col("p_from") <= F.col("p_to"))
-    days = periods.select("stylist_key", "eff", F.explode(F.sequence("p_from", "p_to")).alias("day"))
-    days = days.withColumn("weekday", weekday_name("day"))
-    return days.join(sched.select("stylist_key", "eff", "weekday").distinct(), ["stylist_key", "eff", "weekday"]).select(
-        "stylist_key", "day"
-    ).distinct()
-
-
-REDIRECTION_OUTCOMES = ("same_stylist", "redirected_unavailable", "switched_available", "lapsed")
-
-
-def redirection(
-    appointments: DataFrame,
-    stylist_hours: DataFrame,
-    horizon_days: int = 180,
-    last_day: date | str = BUSINESS_END,
-) -> DataFrame:
-    """What clients do after a visit with a stylist they asked for.
-
-    An event is a client's day with a requested (``Yes``) appointment with
-    stylist S, not cancelled. The outcome is read from the client's next booking
-    day within ``horizon_days``: ``same_stylist`` if S is among that day's
-    stylists; ``redirected_unavailable`` if not and S had no working hours that
-    day (staff hours); ``switched_available`` if not while S was working; and
-    ``lapsed`` with no booking in the horizon. Events too recent for the horizon
-    to pass are left out. One row per requested stylist and outcome with the
-    event count and its share of that stylist's events.
-
-    Appointments are first reduced to one row per client and day, so the
-    per-client window is bounded by days of history.
-    """
-    appts = typed_appointments(appointments).where(
-        F.col("appointment_ts").isNotNull() & F.col("client_key").isNotNull() & F.col("stylist_key").isNotNull()
-        & ~F.col("status").eqNullSafe("Cancelled")
-    ).withColumn("day", F.to_date("appointment_ts"))
-    daily = appts.groupBy("client_key", "day").agg(
-        F.collect_set("stylist_key").alias("stylists"),
-        F.max(F.when(F.col("requested") == "Yes", F.col("stylist_key"))).alias("requested_stylist"),
-    )
-    w = Window.partitionBy("client_key").orderBy("day")
-    seq = daily.select(
-        "client_key", "day", "requested_stylist",
-        F.lead("day").over(w).alias("next_day"), F.lead("stylists").over(w).alias("next_stylists"),
-    )
-    events = seq.where(
-        F.col("requested_stylist").isNotNull() & (F.col("day") <= F.date_sub(_d(last_day), horizon_days))
-    )
-    working = stylist_working_days(stylist_hours).select(
-        F.col("stylist_key").alias("requested_stylist"), F.col("day").alias("next_day"), F.lit(True).alias("works")
-    )
-    j = events.join(working, ["requested_stylist", "next_day"], "left")
-    returned = F.col("next_day").isNotNull() & (F.col("next_day") <= F.date_add("day", horizon_days))
-    outcome = (
-        F.when(~returned, "lapsed")
-        .when(F.array_contains("next_stylists", F.col("requested_stylist")), "same_stylist")
-        .when(F.col("works").isNull(), "redirected_unavailable")
-        .otherwise("switched_available")
-    )
-    counts = j.groupBy(F.col("requested_stylist").alias("stylist_key"), outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    # One window group per stylist holds at most four outcome rows.
-    total = F.sum("events").over(Window.partitionBy("stylist_key"))
-    return counts.select("stylist_key", "outcome", "events", exact_pct(F.col("events"), total).alias("pct"))
-
-REDIRECTION_SQL = f"""
-WITH sched AS (
-    SELECT DISTINCT {key_sql('stylist')} AS stylist_key, weekday,
-           CASE WHEN regexp_full_match(start_time, '[0-9]{{2}}:[0-9]{{2}}')
-                 AND CAST(substr(start_time, 1, 2) AS INT) <= 24 AND CAST(substr(start_time, 4, 2) AS INT) < 60
-                THEN CAST(substr(start_time, 1, 2) AS INT) * 60 + CAST(substr(start_time, 4, 2) AS INT) END AS s,
-           CASE WHEN regexp_full_match(end_time, '[0-9]{{2}}:[0-9]{{2}}')
-                 AND CAST(substr(end_time, 1, 2) AS INT) <= 24 AND CAST(substr(end_time, 4, 2) AS INT) < 60
-                THEN CAST(substr(end_time, 1, 2) AS INT) * 60 + CAST(substr(end_time, 4, 2) AS INT) END AS e,
-           CAST(try_strptime(effective_from, '%Y-%m-%d') AS DATE) AS eff
-    FROM stylist_hours
-),
-valid AS (SELECT * FROM sched WHERE stylist_key IS NOT NULL AND eff IS NOT NULL AND e > s),
-appts AS (
-    SELECT {key_sql('customer')} AS client_key, {key_sql('service_provider')} AS stylist_key,
-           CAST({ts_sql('appointment_date')} AS DATE) AS day, requested
-    FROM appointment_rows
-    WHERE {ts_sql('appointment_date')} IS NOT NULL AND {key_sql('customer')} IS NOT NULL
-      AND {key_sql('service_provider')} IS NOT NULL AND status IS DISTINCT FROM 'Cancelled'
-),
-daily AS (
-    SELECT client_key, day, list(DISTINCT stylist_key) AS stylists,
-           max(CASE WHEN requested = 'Yes' THEN stylist_key END) AS requested_stylist
-    FROM appts GROUP BY 1, 2
-),
-seq AS (
-    SELECT *, lead(day) OVER w AS next_day, lead(stylists) OVER w AS next_stylists
-    FROM daily WINDOW w AS (PARTITION BY client_key ORDER BY day)
-),
-events AS (
-    SELECT e.*,
-           EXISTS (
-               SELECT 1 FROM valid v
-               WHERE v.stylist_key = e.requested_stylist AND v.weekday = {weekday_sql('e.next_day')}
-                 AND e.next_day BETWEEN DATE '2021-01-01' AND DATE '2025-06-30'
-                 AND v.eff = (SELECT max(v2.eff) FROM valid v2
-                              WHERE v2.stylist_key = e.requested_stylist AND v2.eff <= e.next_day)
-           ) AS works
-    FROM seq e
-    WHERE requested_stylist IS NOT NULL AND day <= DATE '2025-06-30' - INTERVAL 180 DAY
-),
-outcomes AS (
-    SELECT requested_stylist AS stylist_key,
-           CASE WHEN next_day IS NULL OR next_day > day + INTERVAL 180 DAY THEN 'lapsed'
-                WHEN list_contains(next_stylists, requested_stylist) THEN 'same_stylist'
-                WHEN NOT works THEN 'redirected_unavailable'
-                ELSE 'switched_available' END AS outcome
-    FROM events
-)
-SELECT stylist_key, outcome, count(*) AS events,
-       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY stylist_key), 1) AS pct
-FROM outcomes GROUP BY 1, 2
-"""

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside import DEFAULT_AS_OF
-from chairside.operators import categories, cleaning, identity, quality, retention, revenue
+from chairside.operators import categories, cleaning, identity, quality, retention, revenue, visits
 from chairside.plans.tables import ExportTables
+from chairside.sources import sheets
 from chairside.sources.sinks import new_run_id, publish, write_csv, write_table
 
 RAW_TRANSACTION_COLUMNS = [
@@ -111,25 +112,26 @@ def build_marts(
     """
     t = ExportTables(spark, root, as_of)
     run_id = new_run_id()
-    run_dir = os.path.join(out_root, "runs", run_id)
-    built = {
-        "sales_lines": t.sales_lines,
-        "visits": t.visits,
-        "visit_category": t.visit_category,
-    }
-    for name, df in built.items():
-        write_table(df, os.path.join(run_dir, name))
-    visits_df = spark.read.parquet(os.path.join(run_dir, "visits"))
-    ret = retention.client_retention(visits_df, as_of)
-    write_table(ret, os.path.join(run_dir, "client_retention"))
-    ret = spark.read.parquet(os.path.join(run_dir, "client_retention"))
-    write_table(retention.outreach(ret), os.path.join(run_dir, "outreach"))
-    read = {n: spark.read.parquet(os.path.join(run_dir, n)) for n in ("sales_lines", "visit_category", "outreach")}
-    checks = quality.quality_gate(read["sales_lines"], visits_df, read["outreach"], read["visit_category"], bands)
+    marts = {}
+
+    def stored(name: str, mart: DataFrame) -> DataFrame:
+        path = os.path.join(out_root, "runs", run_id, name)
+        write_table(mart, path)
+        marts[name] = spark.read.parquet(path)
+        return marts[name]
+
+    sales = stored("sales_lines", t.sales_lines)
+    services = stored("service_lines", visits.service_lines(sales))
+    seen = stored("visits", visits.visits(services))
+    stored("visit_gaps", visits.visit_gaps(seen))
+    category = stored("visit_category", categories.visit_category(services))
+    clients = stored("client_retention", retention.client_retention(seen, as_of))
+    overdue = stored("outreach", retention.outreach(clients))
+    checks = quality.quality_gate(sales, seen, overdue, category, bands)
     rows = [tuple(r) for r in checks.collect()]
     ok = all(r[2] for r in rows)
     if ok:
-        publish(spark, out_root, run_id, ["sales_lines", "visits", "visit_category", "client_retention", "outreach"])
+        publish(spark, out_root, run_id, list(marts))
     return BuildResult(run_id, ok, spark.createDataFrame(rows, CHECK_SCHEMA))
 
 
@@ -230,12 +232,13 @@ def ingest_sheets(spark: SparkSession, root: str, out_root: str) -> DataFrame:
 
     Files whose header cannot be found are reported as ``no_header`` and skipped.
     """
-    from chairside.sources import sheets
-
     rows = ExportTables(spark, root).sheet_rows
-    report, typed = sheets.sheet_ingest(rows)
+    headers = sheets.header_rows(rows, sheets.export_discovery(rows))
     run_id = new_run_id()
-    for name, df in typed.items():
-        write_table(df, os.path.join(out_root, "runs", run_id, name))
-    publish(spark, out_root, run_id, list(typed))
-    return report
+    written = {}
+    for name, table in sheets.sheet_tables(rows, headers).items():
+        path = os.path.join(out_root, "runs", run_id, name)
+        write_table(table, path)
+        written[name] = spark.read.parquet(path)
+    publish(spark, out_root, run_id, list(written))
+    return sheets.ingest_report(headers, list(written.values()))

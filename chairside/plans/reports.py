@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside import DEFAULT_AS_OF
-from chairside.operators import approx, bookings, models, categories, cleaning, identity, quality, retention, revenue, visits
+from chairside.operators import approx, bookings, models, categories, cleaning, identity, quality, requests, retention, revenue, visits
 from chairside.plans import jobs
 from chairside.plans.tables import ExportTables
 from chairside.sources import sheets
@@ -232,9 +232,17 @@ def utilization_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return bookings.utilization_heatmap(t.appointment_rows, t.stylist_hours)
 
 
-def redirection(spark: SparkSession, root: str) -> DataFrame:
+def same_week_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.same_week_bookings(_t(spark, root).appointment_rows)
+
+
+def redirection_outcomes(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, root)
-    return bookings.redirection(t.appointment_rows, t.stylist_hours)
+    return requests.redirection_outcomes(t.booking_requests, t.stylist_hours, t.appointment_rows, t.visits, as_of)
+
+
+def redirection(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    return requests.redirection(redirection_outcomes(spark, root, as_of))
 
 
 def no_show_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -242,6 +250,11 @@ def no_show_rates(spark: SparkSession, root: str) -> DataFrame:
     return bookings.no_show_rates(t.visits, t.cancellation_rows)
 
 
+def no_show_rates_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return bookings.no_show_rates_by_segment(t.appointment_rows, t.visits)
+
+
 def no_show_loss(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return bookings.no_show_loss(t.cancellation_rows, t.service_summary)

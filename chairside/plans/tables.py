@@ -45,6 +45,10 @@ class ExportTables:
     def appointment_rows(self) -> DataFrame:
         return self.raw("appointment_rows")
 
+    @cached_property
+    def booking_requests(self) -> DataFrame:
+        return self.raw("booking_requests")
+
     @cached_property
     def service_summary(self) -> DataFrame:
         return self.raw("service_summary")

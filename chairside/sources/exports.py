@@ -51,6 +51,10 @@ EXPORT_SCHEMAS: dict[str, T.StructType] = {
         ("file", S), ("row_idx", L), ("stylist", S), ("weekday", S), ("start_time", S),
         ("end_time", S), ("effective_from", S),
     ),
+    "booking_requests": _schema(
+        ("file", S), ("row_idx", L), ("asked_date", S), ("wanted_date", S), ("customer", S),
+        ("requested_stylist", S), ("service_name", S),
+    ),
     "sheet_rows": _schema(("file", S), ("row_idx", L), ("cells", T.ArrayType(S, True))),
 }
 

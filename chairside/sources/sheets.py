@@ -9,6 +9,8 @@ between broadcasting the small header table and splitting a hot file.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +131,7 @@ def _titles(sheet_rows: DataFrame, headers: DataFrame) -> DataFrame:
     return h.join(
         sheet_rows.select("file", F.col("row_idx").alias("header_idx"), F.col("cells").alias("titles")),
         ["file", "header_idx"],
+        "left",
     )
 
 
@@ -148,60 +151,46 @@ def header_promote(sheet_rows: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def sheet_tables(promoted: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:
-    """The promoted cells of each report kind pivoted back into raw export rows."""
-    kinds = promoted.join(headers.select("file", "report_kind"), "file")
-    out = {}
-    for kind, mapping in TITLE_COLUMNS.items():
-        part = kinds.where(F.col("report_kind") == kind)
-        wide = part.groupBy("file", "row_idx").pivot("column_name", list(mapping)).agg(F.first("value"))
-        cols = []
-        for title, column in mapping.items():
-            c = F.col(f"`{title}`")
-            if column in NUMERIC_COLUMNS:
-                c = _trimmed(c).try_cast(NUMERIC_COLUMNS[column])
-            cols.append(c.alias(column))
-        out[kind] = wide.select("file", "row_idx", *cols)
-    return out
-
-
-def sheet_ingest(sheet_rows: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Typed raw tables from the sheets, and a per-file report of what was read.
-
-    The report has one row per discovered file: its header index, the number of
-    rows that reach the raw table, and ``no_header`` for a transaction list
-    whose header was not found, which is reported rather than stopping the run.
+def raw_rows(sheet_rows: DataFrame, headers: DataFrame, kind: str) -> DataFrame:
+    """Rows below the headers of one report kind, cells under the raw column that their title names.
+
+    Titles are trimmed; of two equal ones the first counts, and a missing one gives
+    nulls. Rows with only blank cells are left out.
     """
-    discovered = export_discovery(sheet_rows)
-    headers = header_rows(sheet_rows, discovered)
-    promoted = header_promote(sheet_rows, headers)
-    raw = sheet_tables(promoted, headers)
-    typed = {
-        "transactions": cleaning.clean_transactions(raw["transactions"].withColumn("payment_method", F.lit(None).cast("string"))),
-        "customers": cleaning.clean_customers(raw["customers"]),
-        "cancellations": cleaning.clean_cancellations(raw["cancellations"]),
-        "services": cleaning.clean_services(raw["services"]),
+    titles = F.transform("titles", _trimmed)
+    places = {
+        column: F.nullif(F.array_position(titles, title), F.lit(0)).cast("int").alias(f"{column}_at")
+        for title, column in TITLE_COLUMNS[kind].items()
     }
-    body = sheet_rows.join(headers.where(F.col("header_idx").isNotNull()), "file").where(
-        F.col("row_idx") > F.col("header_idx")
-    )
-    titles = _titles(sheet_rows, headers).select(
-        "file", (F.array_position("titles", "Checkout Date")).alias("checkout_pos")
-    )
-    counted = body.join(titles, "file", "left").select(
-        "file", "report_kind",
-        F.when(
-            F.col("report_kind") == "transactions",
-            timestamp_ntz(F.try_element_at("cells", F.col("checkout_pos").cast("int"))).isNotNull(),
-        ).otherwise(F.exists("cells", lambda c: ~_is_blank(c))).alias("reaches"),
-    )
-    per_file = counted.groupBy("file").agg(F.count_if("reaches").alias("n_rows"))
-    report = headers.join(per_file, "file", "left").select(
+    files = _titles(sheet_rows, headers.where(F.col("report_kind") == kind)).select("file", "header_idx", *places.values())
+    filled = F.exists("cells", lambda c: ~_is_blank(c))
+    body = sheet_rows.join(files, "file").where((F.col("row_idx") > F.col("header_idx")) & filled)
+    cells = {column: F.try_element_at("cells", F.col(f"{column}_at")) for column in places}
+    typed = {column: _trimmed(cells[column]).try_cast(kind) for column, kind in NUMERIC_COLUMNS.items() if column in cells}
+    return body.select("file", "row_idx", *[cell.alias(column) for column, cell in (cells | typed).items()])
+
+
+def sheet_tables(sheet_rows: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:
+    """The four typed raw tables read from the sheets; files without a header give no rows."""
+    transactions = raw_rows(sheet_rows, headers, "transactions").withColumn("payment_method", F.lit(None).cast("string"))
+    return {
+        "transactions": cleaning.clean_transactions(transactions),
+        "customers": cleaning.clean_customers(raw_rows(sheet_rows, headers, "customers")),
+        "cancellations": cleaning.clean_cancellations(raw_rows(sheet_rows, headers, "cancellations")),
+        "services": cleaning.clean_services(raw_rows(sheet_rows, headers, "services")),
+    }
+
+
+def ingest_report(headers: DataFrame, written: list[DataFrame]) -> DataFrame:
+    """One row per export file: its header index, its rows in the ``written`` tables, and
+    ``no_header`` for a transaction list whose header was not found."""
+    files = reduce(DataFrame.unionByName, [table.select("file") for table in written])
+    report = headers.join(files.groupBy("file").agg(F.count("*").alias("n_rows")), "file", "left")
+    return report.select(
         "file", "report_kind", "header_idx",
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
         F.when(F.col("header_idx").isNull(), "no_header").otherwise("ok").alias("status"),
     )
-    return report, typed
 
 
 def profile_exports(sheet_rows: DataFrame) -> DataFrame:

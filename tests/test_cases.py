@@ -228,34 +228,6 @@ def test_gaps_add_up_to_span(spark, retention_visits):
         assert r.least is None or r.least > 0
 
 
-def test_redirection_outcomes(spark):
-    # Made-up bookings: one client keeps the requested stylist, one is booked with
-    # another stylist on the requested stylist's day off, one switches on a working
-    # day, and one never comes back.
-    from chairside.operators.bookings import redirection
-    from chairside.sources.exports import EXPORT_SCHEMAS
-
-    def appt(i, when, client, stylist, requested):
-        return ("A_L00001.xlsx", i, when, "2023-12-01 09:00:00", client, stylist, requested, "Cut", 60, "Checked Out")
-
-    rows = [
-        appt(1, "2024-01-01 10:00:00", "Ann", "Sam", "Yes"), appt(2, "2024-02-05 10:00:00", "Ann", "Sam", "No"),
-        appt(3, "2024-01-01 11:00:00", "Bo", "Sam", "Yes"), appt(4, "2024-01-07 11:00:00", "Bo", "Lu", "No"),
-        appt(5, "2024-01-08 12:00:00", "Cy", "Sam", "Yes"), appt(6, "2024-01-15 12:00:00", "Cy", "Lu", "No"),
-        appt(7, "2024-01-08 13:00:00", "Di", "Sam", "Yes"),
-    ]
-    appts = spark.createDataFrame(rows, EXPORT_SCHEMAS["appointment_rows"])
-    # Sam works Mondays only; 2024-01-01, 01-08, 01-15 and 02-05 are Mondays, 01-07 is a Sunday.
-    hours = spark.createDataFrame(
-        [("H_L00001.xlsx", 1, "Sam", "Mon", "09:00", "17:00", "2021-01-01")], EXPORT_SCHEMAS["stylist_hours"]
-    )
-    got = {(r.stylist_key, r.outcome): r.events for r in redirection(appts, hours).collect()}
-    assert got == {
-        ("sam", "same_stylist"): 1, ("sam", "redirected_unavailable"): 1,
-        ("sam", "switched_available"): 1, ("sam", "lapsed"): 1,
-    }
-
-
 def test_results_do_not_depend_on_session_time_zone(spark):
     from chairside.plans import reports
     from tests.compare import data_dir

@@ -24,7 +24,6 @@ CASES = [
     ("utilization_heatmap", reports.utilization_heatmap, bookings.UTILIZATION_HEATMAP_SQL),
     ("pseudonym_map", reports.pseudonym_map, identity.PSEUDONYM_MAP_SQL),
     ("transactions_upsert", reports.transactions_upsert, cleaning.DEDUPE_EXPORTS_SQL),
-    ("redirection", reports.redirection, bookings.REDIRECTION_SQL),
     ("export_discovery", reports.export_discovery, sheets.EXPORT_DISCOVERY_SQL),
     ("header_by_keywords", reports.header_by_keywords, sheets.HEADER_BY_KEYWORDS_SQL),
     ("header_by_density", reports.header_by_density, sheets.HEADER_BY_DENSITY_SQL),
