@@ -115,6 +115,14 @@ def apply_pseudonyms(df: DataFrame, key_col: str, id_col: str, entity: str, id_m
     return df.join(ids, key_col, "left").drop(key_col)
 
 
+def with_names(df: DataFrame, id_col: str, name_col: str, id_map: DataFrame) -> DataFrame:
+    """Add the readable name behind each pseudonym; null for a null id or one that isn't in the map."""
+    names = id_map.where(F.col("entity") == name_col).select(
+        F.col("pseudonym").alias(id_col), title_case("name_key").alias(name_col)
+    )
+    return df.join(names, id_col, "left")
+
+
 def identity_coverage(
     id_map_keys: DataFrame, sales_lines: DataFrame, customers: DataFrame
 ) -> DataFrame:

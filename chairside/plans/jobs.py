@@ -40,15 +40,19 @@ RAW_SERVICE_COLUMNS = [
 CHECK_SCHEMA = "check_name string, observed double, passed boolean"
 
 
-def write_id_map(id_map: DataFrame, restricted_root: str) -> str:
-    """Store the name-to-pseudonym map under the restricted root, apart from all analytics."""
-    path = os.path.join(restricted_root, "id_map")
-    write_table(id_map.select(*identity.ID_MAP_COLUMNS), path)
-    return path
+def write_id_map(id_map: DataFrame, restricted_root: str, run_id: str) -> DataFrame:
+    """Store one run's name-to-pseudonym map under the restricted root, apart from all analytics.
+
+    Each run keeps its own map, so the tables of an earlier run still fit theirs if a later
+    one fails. Returns the stored map.
+    """
+    write_table(id_map.select(*identity.ID_MAP_COLUMNS), os.path.join(restricted_root, "id_map", run_id))
+    return read_id_map(id_map.sparkSession, restricted_root, run_id)
 
 
-def read_id_map(spark: SparkSession, restricted_root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(restricted_root, "id_map"))
+def read_id_map(spark: SparkSession, restricted_root: str, run_id: str) -> DataFrame:
+    """The map that fits the tables of ``run_id``."""
+    return spark.read.parquet(os.path.join(restricted_root, "id_map", run_id))
 
 
 def _name_tables(t: ExportTables) -> dict[str, DataFrame]:
@@ -62,13 +66,13 @@ def _name_tables(t: ExportTables) -> dict[str, DataFrame]:
 def ingest_exports(spark: SparkSession, root: str, out_root: str, restricted_root: str) -> DataFrame:
     """Load the four export kinds into pseudonymized raw tables and publish them together.
 
-    The id map is written first to the restricted root and read back, so the
+    The run's id map is written first to the restricted root and read back, so the
     raw tables join a stored map. Contact details and comments are never
     selected from the exports. Returns the row and column count of each table.
     """
     t = ExportTables(spark, root)
-    id_map_path = write_id_map(identity.pseudonym_map(_name_tables(t)), restricted_root)
-    id_map = spark.read.parquet(id_map_path)
+    run_id = new_run_id()
+    id_map = write_id_map(identity.pseudonym_map(_name_tables(t)), restricted_root, run_id)
     pz = identity.apply_pseudonyms
     tables = {
         "transactions": pz(
@@ -80,7 +84,6 @@ def ingest_exports(spark: SparkSession, root: str, out_root: str, restricted_roo
         ).select(*RAW_CANCELLATION_COLUMNS),
         "services": t.clean_services.select(*RAW_SERVICE_COLUMNS),
     }
-    run_id = new_run_id()
     manifest = []
     for name, df in tables.items():
         path = os.path.join(out_root, "runs", run_id, name)
@@ -91,6 +94,38 @@ def ingest_exports(spark: SparkSession, root: str, out_root: str, restricted_roo
     return spark.createDataFrame(manifest, "table_name string, n_rows bigint, n_columns bigint")
 
 
+def named_sales_lines(spark: SparkSession, root: str, out_root: str, restricted_root: str) -> DataFrame:
+    """Store the sales lines under pseudonyms, then put readable names back for the owner.
+
+    Names come only from the stored id map. It and the named lines are written
+    below the restricted root, the pseudonymous lines below ``out_root``.
+    """
+    t = ExportTables(spark, root)
+    run_id = new_run_id()
+    id_map = write_id_map(identity.pseudonym_map(_name_tables(t)), restricted_root, run_id)
+    lines = t.sales_lines.select("file", "row_idx", "client_key", "stylist_key")
+    for entity in ("client", "stylist"):
+        lines = identity.apply_pseudonyms(lines, f"{entity}_key", f"{entity}_id", entity, id_map)
+    stored, named = os.path.join(out_root, "runs", run_id, "sales_lines"), os.path.join(restricted_root, "named_lines", run_id)
+    write_table(lines, stored)
+    lines = spark.read.parquet(stored)
+    for entity in ("client", "stylist"):
+        lines = identity.with_names(lines, f"{entity}_id", entity, id_map)
+    write_table(lines.select("file", "row_idx", "client_id", "client", "stylist_id", "stylist"), named)
+    return spark.read.parquet(named)
+
+
+def save_owner_list(spark: SparkSession, root: str, restricted_root: str, as_of: date | str = DEFAULT_AS_OF) -> str:
+    """Keep the owner's list of overdue regulars as of a date; returns the folder with its CSV file.
+
+    A list names clients, so it goes to the restricted root. Lists of other dates
+    and earlier runs stay beside it.
+    """
+    folder = os.path.join(restricted_root, "owner_lists", str(as_of), new_run_id())
+    write_csv(identity.outreach_owner_list(ExportTables(spark, root, as_of).outreach), folder)
+    return folder
+
+
 @dataclass
 class BuildResult:
     run_id: str
@@ -139,7 +174,8 @@ def dashboard_export(
     spark: SparkSession, root: str, out_root: str, restricted_root: str, as_of: date | str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write the five dashboard extracts as headed CSVs; the named outreach list goes to
-    the restricted root only. Returns the data-row count of each extract."""
+    the restricted root only. Each run takes new folders, as none is overwritten.
+    Returns the data-row count of each extract."""
     t = ExportTables(spark, root, as_of)
     flags = retention.return_flag(t.visits)
     extracts = {

@@ -330,6 +330,11 @@ def ingest_exports(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_exports(spark, root, f"{out}/tables", f"{out}/restricted")
 
 
+def reidentify(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_root(spark, "reidentify")
+    return jobs.named_sales_lines(spark, root, f"{out}/tables", f"{out}/restricted")
+
+
 def build_marts(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     out = scratch_root(spark, "build_marts")
     return jobs.build_marts(spark, root, out, as_of).checks

@@ -32,7 +32,8 @@ def scratch_root(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Write a new table; a folder that exists already is left alone and fails the job."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -70,5 +71,5 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """One headed CSV output; the sort of ``df`` is kept by writing a single part."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """One new headed CSV output; the sort of ``df`` is kept by writing a single part."""
+    df.coalesce(1).write.option("header", True).csv(path)

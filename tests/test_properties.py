@@ -126,17 +126,37 @@ def test_ingest_keeps_names_out_of_raw_tables(spark, scratch_dir):
     out, restricted = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "restricted")
     manifest = {r.table_name: (r.n_rows, r.n_columns) for r in jobs.ingest_exports(spark, root, out, restricted).collect()}
     assert {k: v[1] for k, v in manifest.items()} == {"transactions": 14, "customers": 9, "cancellations": 6, "services": 7}
-    from chairside.sources.sinks import read_current
+    from chairside.sources.sinks import current_run, read_current
 
     for table in ("transactions", "customers", "cancellations"):
         df = read_current(spark, out, table)
         assert not {"phone", "email", "comments", "customer", "name", "client_key"} & set(df.columns)
         ids = df.select("client_id").where(F.col("client_id").isNotNull())
         assert ids.where(~F.col("client_id").rlike(r"^client_[0-9]{4,}$")).count() == 0
-    id_map = jobs.read_id_map(spark, restricted)
+    id_map = jobs.read_id_map(spark, restricted, current_run(spark, out))
     assert id_map.groupBy("pseudonym").count().where(F.col("count") > 1).count() == 0
 
 
+def test_names_return_only_below_the_restricted_root(spark, tmp_path):
+    root = data_dir("odd")
+    out, restricted = str(tmp_path / "tables"), str(tmp_path / "restricted")
+    named = jobs.named_sales_lines(spark, root, out, restricted)
+    keys = ExportTables(spark, root).sales_lines.select("file", "row_idx", "client_key", "stylist_key")
+    readable = {(r.file, r.row_idx): (r.client and r.client.lower(), r.stylist and r.stylist.lower()) for r in named.collect()}
+    assert readable == {(r.file, r.row_idx): (r.client_key, r.stylist_key) for r in keys.collect()}
+    assert named.count() == len(readable)
+    stored = spark.read.parquet(f"{out}/runs/*/sales_lines")
+    assert set(stored.columns) == {"file", "row_idx", "client_id", "stylist_id"}
+
+
+def test_owner_lists_of_several_dates_are_kept(spark, tmp_path):
+    root = data_dir("sf0.001")
+    folders = [jobs.save_owner_list(spark, root, str(tmp_path), day) for day in ("2025-06-01", "2025-07-01", "2025-07-01")]
+    assert len(set(folders)) == 3
+    for folder in folders:
+        assert spark.read.option("header", True).csv(folder).columns[0] == "Client"
+
+
 def test_models_beat_required_auc(spark):
     t = ExportTables(spark, data_dir("sf0.01"))
     churn = models.churn_risk_model(t.visits)
