@@ -330,7 +330,9 @@ def similar_groups(docs: DataFrame, alike: Alike) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("own").alias("own"), F.first("sketch").alias("sketch")
     )
     described = nodes.select("doc_id", "n_shingles", "own", "sketch")
-    near = component_labels(near_links(candidate_groups(docs, alike), described, alike)).withColumnRenamed("node", "doc_id")
+    # Dealing groups into tiles reads them twice.
+    groups = candidate_groups(docs, alike).checkpoint()
+    near = component_labels(near_links(groups, described, alike)).withColumnRenamed("node", "doc_id")
     near = near.unionByName(near.select(F.col("component").alias("doc_id"), "component").distinct())
     labels = component_labels(verified_links(docs, described.join(near, "doc_id"), alike)).withColumnRenamed("node", "doc_id")
     of_set = nodes.join(labels, "doc_id", "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))
