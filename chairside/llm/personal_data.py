@@ -8,6 +8,10 @@ the tag of the window in whose middle it lies best, and runs of a tag become
 spans over the whole text. An added span must pass the check of its kind and
 must not touch a pattern's span.
 
+Numbers that stand side by side match as one and fail the check of their kind.
+Such a match is cut at its separators, and the cards and the phone number in it
+are added too.
+
 Every kind holds a digit or an @, so only windows with one of them are decoded.
 """
 
@@ -40,6 +44,10 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+DIGITS = re.compile("[0-9]+")
+#: Digits in the groups of a card number that isn't written in one run. Others would find cards in any long row of numbers.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (4, 3, 3, 3), (6, 13), (8, 8)}
+YEARS = re.compile(r"(?:(?:19|20)[0-9]{2}[\x20-]){2}")
 
 
 def digits(text: str) -> str:
@@ -78,14 +86,69 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """Spans by pattern, in the order of start and kind."""
+def pattern_matches(text: str) -> tuple[list[Span], list[Span]]:
+    """Matches that pass the check of their kind, and those that fail it, in the order of start and kind."""
     if not TELLING.search(text):
-        return []
-    found = [(start, 0, end) for start, end in emails(text)]
+        return [], []
+    found, failed = [(start, 0, end) for start, end in emails(text)], []
     for kind, (pattern, holds) in enumerate(((IP, is_ip), (CARD, is_card), (PHONE, is_phone)), 1):
-        found += [(match.start(), kind, match.end()) for match in pattern.finditer(text) if holds(match[0])]
-    return sorted(found)
+        for match in pattern.finditer(text):
+            (found if holds(match[0]) else failed).append((match.start(), kind, match.end()))
+    return sorted(found), sorted(failed)
+
+
+def pattern_spans(text: str) -> list[Span]:
+    """Spans by pattern, in the order of start and kind."""
+    return pattern_matches(text)[0]
+
+
+def cards_within(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Card numbers among the runs of digits from ``start`` to ``end``, chosen to cover the most digits."""
+    runs = [match.span() for match in DIGITS.finditer(text, start, end)]
+    widths = [b - a for a, b in runs]
+    most, taken = [0] * (len(runs) + 1), [0] * len(runs)
+    for k in reversed(range(len(runs))):
+        most[k] = most[k + 1]
+        for n in range(1, min(5, len(runs) - k) + 1):
+            covered = sum(widths[k : k + n]) + most[k + n]
+            usual = 12 <= widths[k] <= 19 if n == 1 else tuple(widths[k : k + n]) in CARD_GROUPS and not YEARS.match(text, runs[k][0])
+            if usual and covered >= most[k] and is_card(text[runs[k][0] : runs[k + n - 1][1]]):
+                most[k], taken[k] = covered, n
+    found, k = [], 0
+    while k < len(runs):
+        if taken[k]:
+            found.append((runs[k][0], runs[k + taken[k] - 1][1]))
+        k += taken[k] or 1
+    return found
+
+
+def phone_within(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The phone number that begins at ``start``: after +1 it has eleven digits, elsewhere as many as it can have."""
+    ends, count = {}, 0
+    for match in DIGITS.finditer(text, start, end):
+        count += len(match[0])
+        if count > 15:
+            break
+        if count >= 9:
+            ends[count] = match.end()
+    if not ends:
+        return None
+    return start, ends[11 if text[start + 1] == "1" and 11 in ends else max(ends)]
+
+
+def spans_within(text: str, known: list[Span], failed: list[Span]) -> list[Span]:
+    """Cards and phone numbers inside failed matches, except those that lie in a known span."""
+    parts = []
+    for start, kind, end in failed:
+        if kind == 2 and end - start > 12:
+            # A run after a plus sign that can be a phone number is one.
+            parts += [(a, 2, b) for a, b in cards_within(text, start, end) if text[a - 1 : a] != "+" or not is_phone(text[a:b])]
+    for start, kind, end in failed:
+        if kind == 3 and end - start > 9:
+            stop = min([end, *(a for a, _, _ in known + parts if a > start)])
+            if phone := phone_within(text, start, stop):
+                parts.append((phone[0], 3, phone[1]))
+    return sorted(x for x in parts if not any(a <= x[0] and x[2] <= b for a, _, b in known))
 
 
 #: What a span that the model adds must be.
@@ -175,7 +238,7 @@ def train(texts: list[str], labelled: list[list[Span]]) -> Tagger | None:
 
 
 def labelled_sample(docs: DataFrame, rows: int = 600, context: int = 200) -> tuple[list[str], list[list[Span]]]:
-    """Up to ``rows`` excerpts with their patterns' spans, as labels for training.
+    """Up to ``rows`` excerpts with the spans that need no model, as labels for training.
 
     An excerpt is what lies within ``context`` characters of the first mail sign,
     phone prefix or long number of a document. They are taken in the order of
@@ -192,14 +255,16 @@ def labelled_sample(docs: DataFrame, rows: int = 600, context: int = 200) -> tup
         .collect()
     )
     excerpts = [row.excerpt for row in found]
-    return excerpts, [pattern_spans(excerpt) for excerpt in excerpts]
+    matches = [pattern_matches(excerpt) for excerpt in excerpts]
+    return excerpts, [sorted(exact + spans_within(text, exact, failed)) for text, (exact, failed) in zip(excerpts, matches, strict=True)]
 
 
 def find_spans(texts: list[str], model: Tagger | None, batch: int = 2048) -> list[list[tuple[str, int, int, int]]]:
     """``(kind, start, end, by_pattern)`` of each text, in the order of start and kind."""
-    known = [pattern_spans(text) for text in texts]
+    matches = [pattern_matches(text) for text in texts]
+    known = [exact for exact, _ in matches]
+    added = [spans_within(text, exact, failed) if failed else [] for text, (exact, failed) in zip(texts, matches, strict=True)]
     starts = [windows(text) if model else [] for text in texts]
-    added: list[list[Span]] = [[] for _ in texts]
     telling = [place for place, found in enumerate(starts) if found]
     codes = [window_codes(texts[place], starts[place]) for place in telling]
     if model and telling:
@@ -207,7 +272,7 @@ def find_spans(texts: list[str], model: Tagger | None, batch: int = 2048) -> lis
         tags = np.concatenate([model.decode(joined[:, k : k + batch]) for k in range(0, joined.shape[1], batch)], axis=1)
         ends = np.cumsum([len(starts[place]) for place in telling])
         for place, part in zip(telling, np.split(tags, ends[:-1], axis=1), strict=True):
-            added[place] = added_spans(texts[place], known[place], reconciled(texts[place], starts[place], part))
+            added[place] += added_spans(texts[place], known[place] + added[place], reconciled(texts[place], starts[place], part))
     return [
         [(KINDS[kind], start, end, by) for start, kind, end, by in sorted([(*x, 1) for x in exact] + [(*x, 0) for x in more])]
         for exact, more in zip(known, added, strict=True)
@@ -236,8 +301,8 @@ def personal_data_report(docs: DataFrame, model: Tagger | None) -> DataFrame:
     """Counts and places of personal data in each row of ``docs``.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count the patterns' spans and
-    ``base_sha256`` is the digest of their places; ``spans`` also lists what the model
-    adds. Null and empty texts have no spans; repeated rows and ids are reported each.
+    ``base_sha256`` is the digest of their places; ``spans`` also lists what failed matches
+    hold and what the model adds. Null and empty texts have no spans; repeated rows and ids are reported each.
     """
     found = docs.select("doc_id", personal_spans(F.col("text"), model).alias("found"))
     base = F.filter("found", lambda x: x["by_pattern"] == 1)

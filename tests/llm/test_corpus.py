@@ -109,6 +109,24 @@ def test_patterns_of_personal_data():
     ]
 
 
+@pytest.mark.parametrize("text, masked", [
+    ("wa 4111111111111111 5500000000000004 wb", "wa <card> <card> wb"),
+    ("wa 4111 1111 1111 1111 5500-0000-0000-0004 wb", "wa <card> <card> wb"),
+    ("wa 4111111111111112 5500000000000004 wb", "wa 4111111111111112 <card> wb"),
+    ("wa +1 (843) 555-7672 170.106.47.218 wb", "wa <phone> <ip> wb"),
+    ("wa +44 20 7946 0958 10.20.30.40 wb", "wa <phone> <ip> wb"),
+    ("wa +1 843 555 7672 4111111111111111 wb", "wa <phone> <card> wb"),
+    ("wa 10.0.0.1 4111 1111 1111 1111 wb", "wa <ip> <card> wb"),
+    ("wa 4111 1111 1111 1112 wb 2017 2018 2019 2020 2021 2022 2023 2024 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", None),
+])
+def test_numbers_side_by_side_are_masked(spark, text, masked):
+    """Made-up numbers that match as one; those that pass no check stay."""
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert personal_data.mask(docs, None).first().text == (masked or text)
+    report = personal_data.personal_data_report(docs, None).first()
+    assert report.n_card == report.n_phone == 0
+
+
 def test_tagger_adds_phone_numbers_without_a_plus(spark):
     texts = [f"{PROSE[k % 12][:80]} +1 ({200 + k}) 555-{1000 + 7 * k} {PROSE[k % 11][:60]}" for k in range(150)]
     model = personal_data.train(texts, [personal_data.pattern_spans(text) for text in texts])
