@@ -45,27 +45,66 @@ class DomainModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], steps: int = 300, rate: float = 8.0, decay: float = 1e-4) -> DomainModel:
-    """The model by gradient descent; with fewer than two domains all documents belong to one."""
-    domains = sorted(set(labels)) or [""]
+def train(texts: list[str], labels: list[str], sizes: dict[str, int], steps: int = 300, rate: float = 8.0, decay: float = 1e-4) -> DomainModel:
+    """The model by gradient descent; with fewer than two domains all documents belong to one.
+
+    ``sizes`` are the documents of each domain in the whole corpus. All domains weigh the
+    same while the model learns to tell them apart, so that it learns the rare ones too.
+    """
+    domains = sorted(sizes) or [""]
     model = DomainModel(domains, np.zeros((FEATURES, len(domains))), np.zeros(len(domains)))
     if len(domains) > 1:
         rows = np.stack([byte_pairs(text.encode()) for text in texts])
         truth = np.array(labels)[:, None] == np.array(domains)
+        each = truth / truth.sum(axis=0)
+        weight = each.sum(axis=1, keepdims=True) / len(domains)
         for _ in range(steps):
-            error = (model.shares(rows) - truth) / len(rows)
+            error = (model.shares(rows) - truth) * weight
             model.weights[:] -= rate * (rows.T @ error + decay * model.weights)
             model.bias[:] -= rate * error.sum(axis=0)
+        present = np.array([sizes[name] for name in domains]) / sum(sizes.values())
+        return calibrated(model, rows, truth, each @ present)
     return model
 
 
-def labelled_sample(docs: DataFrame, domain: str, rows: int = 3000) -> tuple[list[str], list[str]]:
-    """Texts and domains of about ``rows`` documents, chosen by a hash of the id."""
-    known = docs.where(F.col(domain).isNotNull() & (F.length("text") > 0))
-    count = known.count()
-    part = F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / max(count, 1))) + 1
-    found = known.where(part).select("text", F.col(domain).cast("string").alias("domain")).limit(2 * rows).collect()
-    return [row.text for row in found], [row.domain for row in found]
+def calibrated(model: DomainModel, rows: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> DomainModel:
+    """``model`` with its scores scaled and shifted so that mean shares equal the domains' sizes.
+
+    ``weight`` is the part of the corpus that each row stands for. Without this, the small
+    shares that large domains leave to a rare one add up to more than its own documents.
+    """
+    scores, found = rows @ model.weights, []
+    for scale in (1, 2, 4, 8, 16):
+        scaled = DomainModel(model.domains, np.eye(len(model.domains)) * scale, model.bias * scale)
+        for _ in range(100):
+            shares = scaled.shares(scores)
+            scaled.bias[:] += np.log(weight @ truth / np.maximum(weight @ shares, 1e-300))
+        found.append((weight @ np.log(np.maximum(shares[truth], 1e-300)), -scale, scaled.bias))
+    _, scale, bias = max(found, key=lambda x: x[:2])
+    return DomainModel(model.domains, model.weights * -scale, bias)
+
+
+def labelled_sample(docs: DataFrame, domain: str, rows: int = 3000, least: int = 20) -> tuple[list[str], list[str], dict[str, int]]:
+    """Texts and their domains for training, and the number of documents in every domain.
+
+    Each domain gives about an equal part of ``rows`` different texts, ``least`` if that is
+    more, or all that it has. They are chosen by a hash of the text; the one with the
+    smallest hash is always among them, so no domain is left out.
+    """
+    reach = 1 << 40
+    known = docs.where(F.col(domain).isNotNull() & (F.length("text") > 0)).select(
+        "text", F.col(domain).cast("string").alias("domain"), F.pmod(F.xxhash64("text", F.lit(8)), F.lit(reach)).alias("place")
+    )
+    totals = known.groupBy("domain").agg(
+        F.count("*").alias("size"), F.approx_count_distinct("place").alias("texts"), F.min("place").alias("first")
+    ).collect()
+    if not totals:
+        return [], [], {}
+    wanted = max(rows // len(totals), least)
+    last = {row.domain: max(row.first, reach * wanted // max(row.texts, 1)) for row in totals}
+    limits = F.create_map(*[F.lit(x) for name, value in last.items() for x in (name, min(value, reach))])
+    found = sorted(known.where(F.col("place") <= limits[F.col("domain")]).select("domain", "text").distinct().collect())
+    return [row.text for row in found], [row.domain for row in found], {row.domain: row["size"] for row in totals}
 
 
 def domain_shares(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -84,12 +123,17 @@ def domain_shares(docs: DataFrame, model: DomainModel) -> DataFrame:
 
 
 def rate(steps: list[np.ndarray], floor: float) -> Column:
-    """A document's rate after the given steps, from its ``shares``."""
-    found = F.lit(1.0)
-    for step in steps:
-        slope = sum((F.col("shares")[k] * float(value) for k, value in enumerate(step)), F.lit(0.0))
-        found = F.greatest(F.lit(floor), found - slope)
-    return found
+    """A document's rate after the given steps, from its ``shares``.
+
+    The steps are data of one short expression, so planning takes no longer after many of them.
+    """
+    if not steps:
+        return F.lit(1.0)
+
+    def after(found: Column, step: Column) -> Column:
+        return F.greatest(F.lit(float(floor)), found - sum((F.col("shares")[k] * step[k] for k in range(len(steps[0]))), F.lit(0.0)))
+
+    return F.aggregate(F.array(*[F.array(*[F.lit(float(value)) for value in step]) for step in steps]), F.lit(1.0), after)
 
 
 def fitted_steps(rows: DataFrame, n_domains: int, targets: np.ndarray | None, temper: float, floor: float, tolerance: float, most: int) -> list[np.ndarray]:
@@ -113,7 +157,8 @@ def fitted_steps(rows: DataFrame, n_domains: int, targets: np.ndarray | None, te
     inverse = np.linalg.pinv(gram + 1e-9 * np.trace(gram) * np.eye(n_domains))
     steps: list[np.ndarray] = []
     while len(steps) < most:
-        now = rows.agg(*[F.sum(F.col("tokens") * rate(steps, floor) * one) for one in share]).first() if steps else held
+        rated = rows.select("tokens", "shares", rate(steps, floor).alias("rate"))
+        now = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * one) for one in share]).first() if steps else held
         gap = np.array(now, float) - total * wanted
         if np.abs(gap).max() <= tolerance * total:
             break
@@ -138,9 +183,13 @@ def mixing_rates(
     small domains are repeated; with 0 large ones are thinned out instead. ``copies``
     rounds the rate up or down by a hash of the id, so that its mean is the rate.
     Null and empty texts have no tokens and no influence; rows that share an id have a
-    rate each. A table without known domains gets a rate of one throughout.
+    rate each. A table without known domains gets a rate of one throughout. A target for
+    a domain that has no text is an error.
     """
-    model = train(*labelled_sample(docs, domain))
+    texts, labels, sizes = labelled_sample(docs, domain)
+    if missing := sorted(set(targets or {}) - set(sizes)):
+        raise ValueError(f"no text has the {domain} of these targets: {', '.join(missing)}")
+    model = train(texts, labels, sizes)
     rows = domain_shares(docs, model).checkpoint()
     weights = None if targets is None else np.array([targets.get(name, 0.0) for name in model.domains])
     steps = fitted_steps(rows, len(model.domains), weights, temper, floor, tolerance, most_steps)

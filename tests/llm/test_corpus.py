@@ -202,6 +202,18 @@ def test_mixing_reaches_its_targets(spark):
     assert len(rows) == 82 and all(r.copies >= 1 for r in rows)
 
 
+def test_mixing_lifts_a_rare_domain(spark):
+    german = F.col("id").isin(11, 20_011)
+    text = F.concat(F.when(german, "über größere Straßen läuft ").otherwise("the cat sat on the mat "), F.col("id").cast("string"))
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(german, "de").otherwise("en").alias("lang"), text.alias("text"))
+    rows = mixing.mixing_rates(docs, targets={"en": 0.9, "de": 0.1}).groupBy("domain").agg(F.count("*").alias("n"), F.sum(F.col("rate") * F.col("tokens")).alias("tokens")).collect()
+    found = {r.domain: r for r in rows}
+    assert found["de"].n == 2 and found["en"].n == 39_998
+    assert abs(found["de"].tokens / (found["de"].tokens + found["en"].tokens) - 0.1) < 0.01
+    with pytest.raises(ValueError, match="fr"):
+        mixing.mixing_rates(docs, targets={"en": 0.9, "fr": 0.1})
+
+
 def test_empty_tables(spark):
     docs = documents(spark, []).limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
