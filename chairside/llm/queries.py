@@ -1,7 +1,7 @@
 """The jobs of this package over a folder of Parquet tables, with production parameters.
 
 Each function takes the session and the folder that holds ``documents.parquet``,
-``embeddings.parquet`` and ``labels.parquet``, and returns a DataFrame.
+``embeddings.parquet``, ``labels.parquet`` and ``benchmark.parquet``, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm import mixing, ngram_join, packing, quality, secrets
+from chairside.llm import language, mixing, ngram_join, packing, quality, ranked_search, secrets
 from chairside.llm import nearest_vectors as neighbours
 from chairside.llm import personal_data as pii
 from chairside.llm import repeated_passages as passages
@@ -85,3 +85,15 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often to take each document so that smaller languages gain weight."""
     ensure_checkpoint_dir(spark)
     return mixing.mixing_rates(table(spark, root, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents nearest to each benchmark item by the terms they share."""
+    ensure_checkpoint_dir(spark)
+    return ranked_search.search(ranked_search.build_index(table(spark, root, "documents")), table(spark, root, "benchmark"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from those outside a held-out quarter."""
+    docs = table(spark, root, "documents")
+    return language.predict(docs, language.learn(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))

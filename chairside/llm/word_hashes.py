@@ -1,7 +1,8 @@
 """Words of many texts at once, as numpy arrays of hashes.
 
-A word is a run of bytes other than the six ASCII white-space characters. Its
-64-bit hash is a polynomial over its bytes, taken from running sums over all texts.
+A word is a run of bytes other than the six ASCII white-space characters, or than
+others that the caller names. Its 64-bit hash is a polynomial over its bytes, taken
+from running sums over all texts.
 """
 
 from __future__ import annotations
@@ -59,11 +60,12 @@ class Words:
     lasts: np.ndarray
 
 
-def words_of(texts: list[bytes], lower: bool = False) -> Words:
+def words_of(texts: list[bytes], lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """Words between bytes for which ``gaps`` is true; the line feed must be one of them."""
     data = b"\n".join(texts)
     data = data.lower() if lower else data  # of bytes: A to Z only
     codes = np.frombuffer(data, np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], SPACE[codes], [True]])))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], gaps[codes], [True]])))
     starts, ends = edges[::2], edges[1::2]
     begins = np.cumsum([0, *[len(text) + 1 for text in texts]])
     bounds = np.searchsorted(starts, begins)
