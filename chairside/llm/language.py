@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,11 @@ def read_pieces(vocabulary: str) -> dict[str, int]:
     return {text: k for k, text in enumerate(sorted(text for text in texts if text.removeprefix(START).isalpha() or text == START))}
 
 
+def with_beginnings(pieces: dict[str, int]) -> dict[str, int]:
+    """``pieces`` and all that they begin with, which has -1 where it isn't a piece itself."""
+    return {text[:n]: -1 for text in pieces for n in range(1, len(text))} | pieces
+
+
 @dataclass(frozen=True)
 class Lattice:
     """All pieces found in some words: word ``word[k]`` holds piece ``piece[k]`` from ``start[k]`` to ``end[k]``.
@@ -57,17 +63,23 @@ class Lattice:
     end: np.ndarray
 
     @classmethod
-    def of(cls, words: list[str], pieces: dict[str, int], longest: int) -> Lattice:
+    def of(cls, words: list[str], beginnings: dict[str, int]) -> Lattice:
+        """``beginnings`` are the pieces ``with_beginnings``; a search ends where no piece goes on."""
         found: list[tuple[int, int, int, int]] = []
         for k, word in enumerate(words):
             marked = START + word
             size = len(marked)
             for i in range(size):
-                for j in range(i + 1, min(i + longest, size) + 1):
-                    piece = pieces.get(marked[i:j], -1)
+                if marked[i] not in beginnings:
+                    found.append((i + 1, k, i, -1))
+                for j in range(i + 1, size + 1):
+                    piece = beginnings.get(marked[i:j])
+                    if piece is None:
+                        break
                     if piece >= 0 or j == i + 1:
                         found.append((j, k, i, piece))
-        end, word, start, piece = np.array(sorted(found), np.int64).reshape(-1, 4).T
+        rows = np.array(found, np.int64).reshape(-1, 4)
+        end, word, start, piece = rows[np.argsort(rows[:, 0], kind="stable")].T
         return cls(len(words), np.array([len(word) + 1 for word in words], np.int64), word, start, piece, end)
 
     def steps(self) -> list[slice]:
@@ -106,15 +118,16 @@ class LanguageModel:
     scores: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "known": {}, "scores": None}
+        own = {name: value for name, value in self.__dict__.items() if name != "beginnings"}
+        return own | {"known": {}, "scores": None}
 
-    @property
-    def longest(self) -> int:
-        return max(map(len, self.pieces), default=1)
+    @cached_property
+    def beginnings(self) -> dict[str, int]:
+        return with_beginnings(self.pieces)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probabilities of distinct words in each language; a word without a letter has none at all."""
-        lattice = Lattice.of(words, self.pieces, self.longest)
+        lattice = Lattice.of(words, self.beginnings)
         table = np.vstack([self.chances, np.full(len(self.languages), UNKNOWN)])
         sums = lattice.forward(table[lattice.piece])
         logs = np.log(sums[lattice.lengths, np.arange(len(words))])
@@ -136,8 +149,7 @@ class LanguageModel:
 
 def learnt_chances(words: dict[str, int], pieces: dict[str, int]) -> np.ndarray:
     """Piece probabilities under which the counted words are likely."""
-    longest = max(map(len, pieces), default=1)
-    lattice = Lattice.of(list(words), pieces, longest)
+    lattice = Lattice.of(list(words), with_beginnings(pieces))
     counts = np.array(list(words.values()), float)
     chances = np.full(len(pieces), 1 / len(pieces))
     for _ in range(PASSES):

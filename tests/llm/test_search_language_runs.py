@@ -69,7 +69,7 @@ def test_a_word_sums_all_its_segmentations():
     model = language.LanguageModel(["x"], pieces, chances)
     # ▁|a|b, ▁|ab and ▁a|b
     assert np.isclose(np.exp(model.word_scores(["ab"])[0, 0]), 0.3 * 0.2 * 0.1 + 0.3 * 0.25 + 0.15 * 0.1)
-    lattice = language.Lattice.of(["ab"], pieces, 2)
+    lattice = language.Lattice.of(["ab"], language.with_beginnings(pieces))
     expected = lattice.expected(chances[lattice.piece], np.array([2.0]), len(pieces))
     whole = 0.3 * 0.2 * 0.1 + 0.3 * 0.25 + 0.15 * 0.1
     assert np.allclose(expected, 2 * np.array([0.006 + 0.075, 0.006, 0.006 + 0.015, 0.075, 0.015]) / whole)
