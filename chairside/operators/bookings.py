@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside import DEFAULT_AS_OF
-from chairside.functions import money, name_key, timestamp_ntz, weekday_name
+from chairside.functions import file_location, money, name_key, timestamp_ntz, weekday_name
 from chairside.operators.duck import key_sql, money_sql, ts_sql, weekday_sql
 from chairside.operators.retention import exact_pct, exact_ratio
 from chairside.operators.visits import client_window
@@ -53,6 +53,12 @@ def typed_appointments(rows: DataFrame) -> DataFrame:
     )
 
 
+def wall_seconds(ts: str) -> Column:
+    """Seconds since the start of 1970 on the clock that shows ``ts``, whatever the session's time zone."""
+    days = F.datediff(F.to_date(ts), F.lit(date(1970, 1, 1))).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def lead_bucket() -> Column:
     """Bucket of the days between booking and appointment; null if either is unreadable."""
     lead = F.datediff(F.to_date("appointment_ts"), F.to_date("booked_ts"))
@@ -178,10 +184,7 @@ def utilization_heatmap(
         _minute_of_day("start_time").alias("start_min"),
         _minute_of_day("end_time").alias("end_min"),
         F.try_to_date(F.col("effective_from"), "yyyy-MM-dd").alias("eff"),
-    ).where(
-        F.col("stylist_key").isNotNull() & F.col("eff").isNotNull()
-        & F.col("start_min").isNotNull() & F.col("end_min").isNotNull()
-    ).distinct()
+    ).where(F.col("stylist_key").isNotNull() & F.col("eff").isNotNull()).distinct()
     patterns = sched.select("stylist_key", "eff").distinct()
     pw = Window.partitionBy("stylist_key").orderBy("eff")
     periods = patterns.select(
@@ -194,8 +197,9 @@ def utilization_heatmap(
     ).select("stylist_key", "eff", weekday_name("day").alias("weekday"))
     day_counts = days.groupBy("stylist_key", "eff", "weekday").agg(F.count(F.lit(1)).alias("n_days"))
     hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    # A row without readable times still ends the pattern before it.
     avail = (
-        sched.join(day_counts, ["stylist_key", "eff", "weekday"])
+        sched.where("start_min is not null and end_min is not null").join(day_counts, ["stylist_key", "eff", "weekday"])
         .select("stylist_key", "weekday", "start_min", "end_min", "n_days", hours)
         .select(
             "stylist_key", "weekday", "hour",
@@ -210,12 +214,7 @@ def utilization_heatmap(
         F.col("appointment_ts").isNotNull() & F.col("duration_min").isNotNull() & (F.col("duration_min") > 0)
         & F.col("stylist_key").isNotNull() & ~F.col("status").eqNullSafe("Cancelled")
     )
-    # Wall-clock seconds since 1970-01-01 from the fields, so no session time zone applies.
-    ts = F.col("appointment_ts")
-    start = (
-        F.datediff(F.to_date(ts), F.lit(date(1970, 1, 1))).cast("long") * 86400
-        + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    )
+    start = wall_seconds("appointment_ts")
     spans = appts.select("stylist_key", start.alias("s"), (start + F.col("duration_min") * 60).alias("e"))
     slots = spans.select(
         "stylist_key", "s", "e",
@@ -322,6 +321,36 @@ def no_show_loss(cancellations: DataFrame, service_summary: DataFrame) -> DataFr
     )
 
 
+def no_show_loss_by_segment(cancellations: DataFrame, service_summary: DataFrame) -> DataFrame:
+    """No-shows and their estimated loss by year, service, stylist, location and weekday.
+
+    Each no-show counts once in every dimension. They are counted by all five at once, valued,
+    and only then dealt out to the dimensions, so all have the same totals.
+    """
+    unit = service_summary.groupBy(F.trim("service_name").alias("service")).agg(F.avg(money("average_sale").cast("double")).alias("unit_value"))
+    lost = cancellations.withColumn("ts", timestamp_ntz("appointment_date")).where((lower_status() == "no show") & F.col("ts").isNotNull())
+    location = file_location("file")
+    dimensions = {
+        "year": F.year("ts").cast("string"),
+        "service": F.trim("service_name"),
+        "stylist": name_key("service_provider"),
+        "location": F.when(location != "", location),
+        "weekday": weekday_name(F.to_date("ts")),
+    }
+    counts = lost.groupBy(*[column.alias(name) for name, column in dimensions.items()]).agg(F.count("*").alias("n"))
+    segments = F.array(*[F.struct(F.lit(name).alias("dimension"), F.coalesce(name, F.lit("unknown")).alias("segment")) for name in dimensions])
+    return (
+        counts.join(unit, "service", "left")
+        .select(F.explode(segments).alias("of"), "n", "unit_value")
+        .groupBy("of.dimension", "of.segment")
+        .agg(
+            F.sum("n").alias("no_shows"),
+            F.coalesce(F.sum(F.when(F.col("unit_value").isNotNull(), F.col("n"))), F.lit(0)).alias("valued"),
+            F.sum(F.col("n") * F.col("unit_value")).alias("est_loss"),
+        )
+    )
+
+
 def stylist_scorecard(visits_df: DataFrame, cancellations: DataFrame, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     """Quarterly credited visits, clients, revenue, tips, no-shows and 90-day return share per stylist.
 

@@ -6,6 +6,8 @@ Names become matching keys here; pseudonyms are applied only at publication
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,21 +54,22 @@ def clean_transactions(rows: DataFrame) -> DataFrame:
     return type_transactions(rows).where(F.col("checkout_date").isNotNull())
 
 
-def dedupe_exports(clean: DataFrame) -> DataFrame:
-    """The sales lines: each checkout's lines from the latest file that holds it.
+def dedupe_exports(clean: DataFrame, columns: Iterable[str] = SALES_COLUMNS) -> DataFrame:
+    """``columns`` of the sales lines: each checkout's lines from the latest file that holds it.
 
-    Re-delivered rows (same file and row_idx) are equal in every column, so a
-    plain ``distinct`` removes them: a hash aggregate on the whole row whose
-    map-side partial step collapses copies before the shuffle, however many there
-    are. The latest file per transaction is a partial aggregate too, and the
-    semi-join on (transaction_id, file) leaves AQE free to split a hot checkout.
-    Lines without a transaction id are all kept.
+    Re-delivered rows (same file and row_idx) are equal in every column, so
+    ``distinct`` over the wanted columns and the row's place removes them: a hash
+    aggregate whose map-side step collapses copies before the shuffle, however many
+    there are. Columns that aren't wanted are never read. The latest file per checkout
+    is a partial aggregate too, and the semi-join leaves AQE free to split a hot
+    checkout. A line without a transaction id is a checkout of its own, so all are kept.
     """
-    unique = clean.distinct()
-    with_id = unique.where(F.col("transaction_id").isNotNull())
-    latest = with_id.groupBy("transaction_id").agg(F.max("file").alias("file"))
-    kept = with_id.join(latest, ["transaction_id", "file"], "left_semi")
-    return kept.unionByName(unique.where(F.col("transaction_id").isNull())).select(*SALES_COLUMNS)
+    columns = list(columns)
+    checkout = F.coalesce("transaction_id", F.concat_ws("\n", "file", "row_idx")).alias("checkout")
+    latest = clean.select(checkout, "file").groupBy("checkout").agg(F.max("file").alias("file"))
+    places = dict.fromkeys(["file", "row_idx", "transaction_id", *columns])
+    unique = clean.select(*places).distinct()
+    return unique.select(*places, checkout).join(latest, ["checkout", "file"], "left_semi").select(*columns)
 
 
 def merge_sales_lines(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -29,13 +29,15 @@ NAME_SOURCES = [
 def name_sightings(tables: dict[str, DataFrame]) -> DataFrame:
     """Every non-null name key with where it was seen: (entity, name_key, source_rank, file, row_idx).
 
-    ``source_rank`` orders the sources of one entity as in ``NAME_SOURCES``.
+    ``source_rank`` orders the sources of one entity as in ``NAME_SOURCES``; ``tables`` may lack some.
     """
     parts = []
     ranks: dict[str, int] = {}
     for entity, table, column in NAME_SOURCES:
         rank = ranks.get(entity, 0)
         ranks[entity] = rank + 1
+        if table not in tables:
+            continue
         df = tables[table]
         parts.append(
             df.select(

@@ -103,7 +103,7 @@ def named_sales_lines(spark: SparkSession, root: str, out_root: str, restricted_
     t = ExportTables(spark, root)
     run_id = new_run_id()
     id_map = write_id_map(identity.pseudonym_map(_name_tables(t)), restricted_root, run_id)
-    lines = t.sales_lines.select("file", "row_idx", "client_key", "stylist_key")
+    lines = t.sales("file", "row_idx", "client_key", "stylist_key")
     for entity in ("client", "stylist"):
         lines = identity.apply_pseudonyms(lines, f"{entity}_key", f"{entity}_id", entity, id_map)
     stored, named = os.path.join(out_root, "runs", run_id, "sales_lines"), os.path.join(restricted_root, "named_lines", run_id)
@@ -214,7 +214,7 @@ def findings_report(spark: SparkSession, root: str, as_of: date | str = DEFAULT_
 
     flags = retention.return_flag(t.visits)
     parts = [
-        long(revenue.yearly_revenue(t.sales_lines), "yearly_revenue", "yr", ["service_revenue", "total_paid"]),
+        long(revenue.yearly_revenue(t.sales("checkout_date", "transaction_type", "amount_paid")), "yearly_revenue", "yr", ["service_revenue", "total_paid"]),
         long(retention.cohort_retention(flags, as_of, 90, "year"), "cohort_retention_yearly", "cohort_year",
              ["new_clients", "pct_returned_90d"]),
         long(categories.service_cycles_report(categories.service_cycles(t.visit_category, as_of)),

@@ -12,8 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside import DEFAULT_AS_OF
-from chairside.operators import approx, bookings, models, categories, cleaning, identity, quality, requests, retention, revenue, visits
-from chairside.plans import jobs
+from chairside.operators import (
+    appointments, approx, bookings, categories, cleaning, identity, journeys, models, quality, requests, retention, revenue, visits,
+)
+from chairside.plans import jobs, refresh
 from chairside.plans.tables import ExportTables
 from chairside.sources import sheets
 from chairside.sources.sinks import scratch_root
@@ -165,7 +167,20 @@ def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stylist_service_mix(spark: SparkSession, root: str) -> DataFrame:
-    return categories.stylist_service_mix(categories.categorized_visits(_t(spark, root).service_lines))
+    return categories.stylist_service_mix(_t(spark, root).categorized_visits)
+
+
+def category_conversion(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    return journeys.category_conversion(_t(spark, root).visit_category, as_of)
+
+
+def return_time_curves(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    return journeys.return_time_curves(_t(spark, root).visit_category, as_of)
+
+
+def rebooking_reminders(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return journeys.rebooking_reminders(t.categorized_visits, t.appointment_rows, as_of)
 
 
 # Revenue.
@@ -175,11 +190,11 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.yearly_revenue(_t(spark, root).sales_lines)
+    return revenue.yearly_revenue(_t(spark, root).sales("checkout_date", "transaction_type", "amount_paid"))
 
 
 def addon_attach_rate(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.addon_attach_rate(_t(spark, root).service_lines)
+    return revenue.addon_attach_rate(_t(spark, root).services("client_key", "visit_ts", "transaction_type"))
 
 
 def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +202,7 @@ def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def growth_decomposition(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.growth_decomposition(_t(spark, root).service_lines)
+    return revenue.growth_decomposition(_t(spark, root).services("visit_ts", "item", "price"))
 
 
 def seasonality(spark: SparkSession, root: str) -> DataFrame:
@@ -196,17 +211,17 @@ def seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_per_hour(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return revenue.revenue_per_hour(t.sales_lines, t.appointment_rows)
+    return revenue.revenue_per_hour(t.sales("transaction_type", "item", "price"), t.appointment_rows)
 
 
 def revenue_per_stylist_hour(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return revenue.revenue_per_stylist_hour(t.sales_lines, t.appointment_rows)
+    return revenue.revenue_per_stylist_hour(t.sales("transaction_type", "stylist_key", "price"), t.appointment_rows)
 
 
 def summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return revenue.summary_reconcile(t.sales_lines, t.service_summary)
+    return revenue.summary_reconcile(t.sales("file", "checkout_date", "transaction_type", "item", "price"), t.service_summary)
 
 
 # Bookings, cancellations and staff.
@@ -260,6 +275,24 @@ def no_show_loss(spark: SparkSession, root: str) -> DataFrame:
     return bookings.no_show_loss(t.cancellation_rows, t.service_summary)
 
 
+def no_show_loss_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return bookings.no_show_loss_by_segment(t.cancellation_rows, t.service_summary)
+
+
+def namesake_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return appointments.namesake_bookings(_t(spark, root).appointment_rows)
+
+
+def booked_vs_sold(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return appointments.booked_vs_sold(t.appointment_services, t.sales("transaction_id", "transaction_type", "item", "price"))
+
+
+def bookings_without_checkout(spark: SparkSession, root: str) -> DataFrame:
+    return appointments.bookings_without_checkout(_t(spark, root).appointment_services)
+
+
 def stylist_scorecard(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, root)
     return bookings.stylist_scorecard(t.visits, t.cancellation_rows, as_of)
@@ -282,18 +315,18 @@ def pseudonym_map(spark: SparkSession, root: str) -> DataFrame:
 def identity_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return identity.identity_coverage(
-        identity.client_keys_seen(_name_tables(t)), t.sales_lines, t.clean_customers
+        identity.client_keys_seen(_name_tables(t)), t.sales("client_key"), t.clean_customers
     )
 
 
 def client_dimension(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, root, as_of)
-    return identity.client_dimension(t.sales_lines, t.clean_customers, t.clean_cancellations, t.client_retention)
+    return identity.client_dimension(t.sales("client_key"), t.clean_customers, t.clean_cancellations, t.client_retention)
 
 
 def stylist_dimension(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return identity.stylist_dimension(t.sales_lines, t.clean_cancellations, t.visits)
+    return identity.stylist_dimension(t.sales("stylist_key"), t.clean_cancellations, t.visits)
 
 
 def customer_file_reconcile(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -313,7 +346,7 @@ def outreach_owner_list(spark: SparkSession, root: str, as_of: date | str = DEFA
 
 def quality_gate(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, root, as_of)
-    return quality.quality_gate(t.sales_lines, t.visits, t.outreach, t.visit_category)
+    return quality.quality_gate(t.sales("checkout_date", "amount_paid"), t.visits, t.outreach, t.visit_category)
 
 
 def extended_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -353,6 +386,30 @@ def transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
     return jobs.transactions_upsert(spark, root, scratch_root(spark, "transactions_upsert"))
 
 
+def workbooks_to_visits(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_root(spark, "workbooks_to_visits")
+    return refresh.visits_from_workbooks(spark, root, f"{out}/tables", f"{out}/restricted")
+
+
+def appointment_facts(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.appointment_mart(spark, root, scratch_root(spark, "appointment_facts"))
+
+
+def load_deltas(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.record_loads(spark, root, scratch_root(spark, "load_deltas"))
+
+
+def outreach_snapshot(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    return refresh.outreach_snapshot(spark, root, scratch_root(spark, "outreach_snapshot"), as_of)
+
+
+def erase_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the exports and takes the clients out who asked for it."""
+    out = scratch_root(spark, "erase_clients")
+    jobs.ingest_exports(spark, root, f"{out}/tables", f"{out}/restricted")
+    return refresh.erase_clients(spark, _t(spark, root).erasure_requests, f"{out}/tables", f"{out}/restricted")
+
+
 # Decoded workbook sheets.
 
 def export_discovery(spark: SparkSession, root: str) -> DataFrame:
@@ -383,7 +440,7 @@ def profile_exports(spark: SparkSession, root: str) -> DataFrame:
 # Approximate counts and name variants.
 
 def approx_client_counts(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_client_counts(_t(spark, root).service_lines)
+    return approx.approx_client_counts(_t(spark, root).services("client_key", "stylist_key", "visit_ts"))
 
 
 def name_variant_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 ``ExportTables`` reads each export with its declared schema and builds the
 derived frames on demand. Frames are lazy: asking for ``visits`` only adds the
-steps that lead to it, and Catalyst prunes every column the final query does
-not use down to the Parquet scan.
+steps that lead to it. Removing copies of delivered rows groups by whole rows, which
+stops Spark from leaving out unused columns by itself, so ``sales`` and ``services``
+take the columns that a report uses and read no others.
 """
 
 from __future__ import annotations
@@ -57,6 +58,14 @@ class ExportTables:
     def stylist_hours(self) -> DataFrame:
         return self.raw("stylist_hours")
 
+    @cached_property
+    def appointment_services(self) -> DataFrame:
+        return self.raw("appointment_services")
+
+    @cached_property
+    def erasure_requests(self) -> DataFrame:
+        return self.raw("erasure_requests")
+
     @cached_property
     def sheet_rows(self) -> DataFrame:
         return self.raw("sheet_rows")
@@ -69,6 +78,15 @@ class ExportTables:
     def sales_lines(self) -> DataFrame:
         return cleaning.dedupe_exports(self.clean_transactions)
 
+    def sales(self, *columns: str) -> DataFrame:
+        """These columns of the sales lines."""
+        return cleaning.dedupe_exports(self.clean_transactions, columns)
+
+    def services(self, *columns: str) -> DataFrame:
+        """These columns of the service lines."""
+        used = {"client_key", "transaction_type", "appointment_date", "checkout_date", *columns} - {"visit_ts"}
+        return visits.service_lines(self.sales(*sorted(used)), columns)
+
     @cached_property
     def clean_customers(self) -> DataFrame:
         return cleaning.clean_customers(self.customer_rows)
@@ -87,7 +105,7 @@ class ExportTables:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return visits.visits(self.service_lines)
+        return visits.visits(self.services("client_key", "visit_ts", "stylist_key", "price", "tip", "amount_paid", "source"))
 
     @cached_property
     def client_retention(self) -> DataFrame:
@@ -99,4 +117,10 @@ class ExportTables:
 
     @cached_property
     def visit_category(self) -> DataFrame:
-        return categories.visit_category(self.service_lines)
+        return categories.visit_category(self.services("client_key", "visit_ts", "item", "price"))
+
+    @cached_property
+    def categorized_visits(self) -> DataFrame:
+        """Visits with all their columns and the primary category."""
+        used = ("client_key", "visit_ts", "stylist_key", "item", "price", "tip", "amount_paid", "source")
+        return categories.categorized_visits(self.services(*used))

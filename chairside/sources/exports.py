@@ -55,6 +55,11 @@ EXPORT_SCHEMAS: dict[str, T.StructType] = {
         ("file", S), ("row_idx", L), ("asked_date", S), ("wanted_date", S), ("customer", S),
         ("requested_stylist", S), ("service_name", S),
     ),
+    "appointment_services": _schema(
+        ("file", S), ("row_idx", L), ("appointment_id", S), ("transaction_id", S), ("appointment_date", S),
+        ("service_provider", S), ("service_name", S), ("duration_min", L), ("status", S),
+    ),
+    "erasure_requests": _schema(("file", S), ("row_idx", L), ("received_date", S), ("customer", S)),
     "sheet_rows": _schema(("file", S), ("row_idx", L), ("cells", T.ArrayType(S, True))),
 }
 
