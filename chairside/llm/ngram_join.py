@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chairside.llm.components import component_labels
-from chairside.llm.parcels import bucket_count, by_bucket, exchanged, parcel
+from chairside.llm.parcels import bucket_count, by_bucket, dealt, exchanged, opened, parcel
 from chairside.llm.vectors import tiled
 from chairside.llm.word_hashes import chunks, mixed, slice_hashes, words_of
 
@@ -36,7 +36,7 @@ TILE = 4000
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 GROUPS = pa.schema([("entry", pa.int64()), ("centre", pa.int64()), ("band", pa.int64()), ("resident", pa.bool_())])
 SETS = pa.schema(
-    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_sum", pa.int64()), ("set_xor", pa.int64()), ("own", pa.int64()), ("sketch", pa.binary())]
+    [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_sum", pa.int64()), ("set_xor", pa.int64()), ("own", pa.int64()), ("sketch", pa.binary())]
 )
 
 
@@ -116,7 +116,7 @@ def sketches(sets: Sets, lengths: np.ndarray) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, alike: Alike) -> DataFrame:
-    """``doc_id``, ``n_shingles``, two digests of the set, its size band and sketch for each row."""
+    """``doc_id``, a hash of the text, ``n_shingles``, two digests of the set, its size band and sketch for each row."""
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches, 1):
@@ -125,11 +125,11 @@ def document_sets(docs: DataFrame, alike: Alike) -> DataFrame:
             lengths = sketch_lengths(own, alike)
             ends = np.concatenate([[0], np.cumsum(lengths) * 8]).astype(np.int32)
             sketch = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(sketches(sets, lengths))])
-            columns = [batch.column(0), pa.array(sets.sizes), *map(pa.array, set_digests(sets)), pa.array(own), sketch]
+            columns = [batch.column(0), batch.column(2), pa.array(sets.sizes), *map(pa.array, set_digests(sets)), pa.array(own), sketch]
             yield pa.RecordBatch.from_arrays(columns, schema=SETS)
 
-    kind = "doc_id long, n_shingles long, set_sum long, set_xor long, own long, sketch binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(described, kind)
+    kind = "doc_id long, text_hash long, n_shingles long, set_sum long, set_xor long, own long, sketch binary"
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(described, kind)
 
 
 def block_keys(sets: Sets, chosen: np.ndarray, bands: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,7 +163,9 @@ def block_keys(sets: Sets, chosen: np.ndarray, bands: np.ndarray, alike: Alike)
 def candidate_groups(docs: DataFrame, alike: Alike) -> DataFrame:
     """``entry``, ``centre``, ``band`` and ``resident``, whether the entry is of the band itself.
 
-    Documents with a common block share a centre, which is in its own group.
+    Documents with a common block share a centre, which is in its own group. Near copies
+    share many blocks, in as many buckets, so what each bucket finds goes on to the bucket
+    of the document, where repeats fall away. Both ways the rows travel as parcels.
     """
     buckets = bucket_count(docs.sparkSession)
 
@@ -192,8 +194,8 @@ def candidate_groups(docs: DataFrame, alike: Alike) -> DataFrame:
                 for bucket, places in by_bucket((keys % np.uint64(buckets)).astype(np.int64)):
                     yield parcel(bucket, (keys[places], np.diff(ids[whose[places]], prepend=0), (2 * bands + (home[whose] == bands))[places].astype(np.int16)))
 
-    def receive(parcels: Iterator[Any]) -> Iterator[pa.RecordBatch]:
-        parts = [(keys, np.cumsum(steps), bands) for keys, steps, bands in parcels]
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        parts = [(keys, np.cumsum(steps), bands) for keys, steps, bands in opened(batches)]
         if not parts:
             return
         keys, docs, bands = (np.concatenate(column) for column in zip(*parts, strict=True))
@@ -202,16 +204,26 @@ def candidate_groups(docs: DataFrame, alike: Alike) -> DataFrame:
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         size = np.diff(first, append=len(keys))
         shared = np.repeat(docs[first] != docs[first + size - 1], size)
-        rows = np.stack([docs[shared], np.repeat(docs[first], size)[shared], bands[shared]])
-        rows = rows[:, np.lexsort(rows)]
-        new = np.ones(rows.shape[1], bool)
-        new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
-        entry, centre, bands = rows[:, new]
-        yield pa.RecordBatch.from_arrays([pa.array(entry), pa.array(centre), pa.array(bands // 2), pa.array(bands % 2 == 1)], schema=GROUPS)
+        rows = distinct_columns(np.stack([docs[shared], np.repeat(docs[first], size)[shared], bands[shared]]))
+        for bucket, places in by_bucket((mixed(rows[0].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)):
+            yield parcel(bucket, np.diff(rows[:, places], axis=1, prepend=0))
+
+    def receive(parcels: Iterator[Any]) -> Iterator[pa.RecordBatch]:
+        if parts := [np.cumsum(steps, axis=1) for steps in parcels]:
+            entry, centre, bands = distinct_columns(np.concatenate(parts, axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(entry), pa.array(centre), pa.array(bands // 2), pa.array(bands % 2 == 1)], schema=GROUPS)
 
     known = docs.where("doc_id is not null")
-    columns = [F.col("doc_id").cast("long"), "text"]
-    return exchanged(known, columns, send, receive, "entry long, centre long, band long, resident boolean").distinct()
+    met = dealt(known, [F.col("doc_id").cast("long"), "text"], send)
+    return exchanged(met, ["bucket", "parcel"], meet, receive, "entry long, centre long, band long, resident boolean")
+
+
+def distinct_columns(rows: np.ndarray) -> np.ndarray:
+    """The different columns of an array, sorted by their last row first."""
+    rows = rows[:, np.lexsort(rows)]
+    new = np.ones(rows.shape[1], bool)
+    new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+    return rows[:, new]
 
 
 def edge_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -317,7 +329,7 @@ def verified_links(docs: DataFrame, groups: DataFrame, alike: Alike) -> DataFram
 
 
 def similar_groups(docs: DataFrame, alike: Alike) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``text_hash`` for each row of ``docs``.
 
     ``component_id`` is the smallest id that the document reaches by links, its own
     included. Words are runs without ASCII white space, with A to Z lower-cased. A null or
@@ -337,5 +349,5 @@ def similar_groups(docs: DataFrame, alike: Alike) -> DataFrame:
     labels = component_labels(verified_links(docs, described.join(near, "doc_id"), alike)).withColumnRenamed("node", "doc_id")
     of_set = nodes.join(labels, "doc_id", "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))
     return sets.join(of_set, same, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "text_hash"
     )

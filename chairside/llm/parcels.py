@@ -42,6 +42,16 @@ def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(buckets[order[begin]]), order[begin:end]
 
 
+def dealt(rows: DataFrame, columns: list[str | Column], send: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[int, bytes]]]) -> DataFrame:
+    """The parcels that ``send`` makes of ``columns``, each in the partition of its bucket."""
+
+    def sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, body in send(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([body], pa.binary())], schema=SCHEMA)
+
+    return rows.select(*columns).mapInArrow(sent, "bucket int, parcel binary").repartitionById(bucket_count(rows.sparkSession), "bucket")
+
+
 def exchanged(
     rows: DataFrame,
     columns: list[str | Column],
@@ -51,12 +61,7 @@ def exchanged(
 ) -> DataFrame:
     """Runs ``send`` over ``columns`` of the rows and ``receive`` over the parcels of each bucket."""
 
-    def sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, body in send(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([body], pa.binary())], schema=SCHEMA)
-
     def received(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from receive(opened(batches))
 
-    moved = rows.select(*columns).mapInArrow(sent, "bucket int, parcel binary")
-    return moved.repartitionById(bucket_count(rows.sparkSession), "bucket").mapInArrow(received, schema)
+    return dealt(rows, columns, send).mapInArrow(received, schema)

@@ -83,7 +83,7 @@ def test_similar_documents_equal_all_pairs(docs, n, percent):
             if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {doc: new if value == old else value for doc, value in label.items()}
-    got = ngram_join.similar_groups(docs.where("doc_id > 0"), ngram_join.Alike(n, percent)).collect()
+    got = ngram_join.similar_groups(docs.where("doc_id > 0"), ngram_join.Alike(n, percent)).drop("text_hash").collect()
     assert by_id(map(tuple, got)) == by_id((doc, len(sets[doc]), label[doc]) for doc in sets)
     assert len(set(label.values())) < len(label)
 
