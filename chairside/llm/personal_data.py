@@ -18,7 +18,9 @@ Every kind holds a digit or an @, so only windows with one of them are decoded.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +138,20 @@ def phone_within(text: str, start: int, end: int) -> tuple[int, int] | None:
     return start, ends[11 if text[start + 1] == "1" and 11 in ends else max(ends)]
 
 
+class Covered:
+    """Spans by their start, to find those that meet a place without going through all of them."""
+
+    def __init__(self, spans: list[Span]):
+        spans = sorted(spans)
+        self.starts = [start for start, _, _ in spans]
+        self.ends = list(accumulate((end for _, _, end in spans), max))
+
+    def reach(self, place: int) -> int:
+        """The furthest end of the spans that start at ``place`` or before it; -1 if there are none."""
+        until = bisect_right(self.starts, place)
+        return self.ends[until - 1] if until else -1
+
+
 def spans_within(text: str, known: list[Span], failed: list[Span]) -> list[Span]:
     """Cards and phone numbers inside failed matches, except those that lie in a known span."""
     parts = []
@@ -143,12 +159,15 @@ def spans_within(text: str, known: list[Span], failed: list[Span]) -> list[Span]
         if kind == 2 and end - start > 12:
             # A run after a plus sign that can be a phone number is one.
             parts += [(a, 2, b) for a, b in cards_within(text, start, end) if text[a - 1 : a] != "+" or not is_phone(text[a:b])]
+    starts = sorted(a for a, _, _ in known + parts)
     for start, kind, end in failed:
         if kind == 3 and end - start > 9:
-            stop = min([end, *(a for a, _, _ in known + parts if a > start)])
+            following = bisect_right(starts, start)
+            stop = min(end, starts[following]) if following < len(starts) else end
             if phone := phone_within(text, start, stop):
                 parts.append((phone[0], 3, phone[1]))
-    return sorted(x for x in parts if not any(a <= x[0] and x[2] <= b for a, _, b in known))
+    held = Covered(known)
+    return sorted(x for x in parts if held.reach(x[0]) < x[2])
 
 
 #: What a span that the model adds must be.
@@ -195,13 +214,13 @@ def reconciled(text: str, starts: list[int], tags: np.ndarray) -> list[Span]:
 
 def added_spans(text: str, known: list[Span], found: list[Span]) -> list[Span]:
     """The model's spans that pass their check and touch no known one."""
-    kept = []
+    kept, held = [], Covered(known)
     for start, kind, end in found:
         while start < end and text[start] in " \n\t.,;:":
             start += 1
         while end > start and text[end - 1] in " \n\t.,;:(-":
             end -= 1
-        free = all(end < a or b < start for a, _, b in known)
+        free = held.reach(end) < start
         # A number that goes on outside the span is another thing.
         whole = not (text[start - 1 : start].isdigit() or text[end : end + 1].isdigit())
         if free and whole and ADDED[kind](text[start:end]):
@@ -209,25 +228,48 @@ def added_spans(text: str, known: list[Span], found: list[Span]) -> list[Span]:
     return kept
 
 
+#: Ten digits as people group them.
+PHONE_FORMS = ("({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}")
+
+
+def phone_forms(text: str, spans: list[Span]) -> list[str]:
+    """Forms to write a text's phone numbers in: the bare one, marked by an empty text, and one of the groupings."""
+    phones = [text[start:end] for start, kind, end in spans if kind == 3]
+    return ["", PHONE_FORMS[int(digits(phones[0])[-4:]) % len(PHONE_FORMS)]] if phones else []
+
+
+def rewritten_phones(text: str, spans: list[Span], form: str) -> tuple[str, list[Span]]:
+    """The text with its phone numbers in another form, and its spans there."""
+    pieces, moved, free, size = [], [], 0, 0
+    for start, kind, end in sorted(spans):
+        if start < free:
+            continue
+        value = text[start:end]
+        if kind == 3:
+            last = digits(value)[-10:]
+            value = form.format(last[:-7], last[-7:-4], last[-4:]) if form else value.lstrip("+")
+        pieces += [text[free:start], value]
+        size += start - free
+        moved.append((size, kind, size + len(value)))
+        size, free = size + len(value), end
+    return "".join([*pieces, text[free:]]), moved
+
+
 def training_windows(texts: list[str], labelled: list[list[Span]]) -> tuple[np.ndarray, np.ndarray]:
     """Codes and tags of all telling windows of texts with labelled spans.
 
-    Phone numbers appear a second time without the plus sign, to teach the form
-    that the pattern doesn't know.
+    Texts with phone numbers appear again with these written in the forms that the pattern
+    doesn't know: without the plus sign, and as ten digits grouped in several ways.
     """
     codes, tags = [np.zeros((WINDOW, 0), np.int8)], [np.zeros((WINDOW, 0), np.int8)]
-    for text, spans in zip(texts, labelled, strict=True):
+    rewritten = [rewritten_phones(text, spans, form) for text, spans in zip(texts, labelled, strict=True) for form in phone_forms(text, spans)]
+    for text, spans in [*zip(texts, labelled, strict=True), *rewritten]:
         starts = windows(text)
         marks = np.zeros(len(text) + WINDOW, np.int8)
         for start, kind, end in spans:
             marks[start:end] = kind + 1
         codes.append(window_codes(text, starts))
         tags.append(marks[np.add.outer(np.arange(WINDOW), np.array(starts, np.int64))])
-        bare = "".join(" " if char == "+" else char for char in text)
-        if any(kind == 3 for _, kind, _ in spans):
-            marks[[start for start, kind, _ in spans if kind == 3]] = 0
-            codes.append(window_codes(bare, starts))
-            tags.append(marks[np.add.outer(np.arange(WINDOW), np.array(starts, np.int64))])
     return np.concatenate(codes, axis=1), np.concatenate(tags, axis=1)
 
 
@@ -238,22 +280,21 @@ def train(texts: list[str], labelled: list[list[Span]]) -> Tagger | None:
 
 
 def labelled_sample(docs: DataFrame, rows: int = 600, context: int = 200) -> tuple[list[str], list[list[Span]]]:
-    """Up to ``rows`` excerpts with the spans that need no model, as labels for training.
+    """Up to ``rows`` different excerpts with the spans that need no model, as labels for training.
 
     An excerpt is what lies within ``context`` characters of the first mail sign,
     phone prefix or long number of a document. They are taken in the order of
     a hash, so the sample doesn't depend on the files' order.
     """
     telling = r"[^ ]@|\\+[0-9]|[0-9]{3}[.0-9]"
+    reach = 1 << 40
     at = F.expr(f"regexp_instr(text, '{telling}')")
-    found = (
-        docs.select("text", at.alias("at"))
-        .where("at > 0")
-        .select(F.expr(f"substr(text, greatest(at - {context}, 1), {2 * context})").alias("excerpt"))
-        .orderBy(F.xxhash64("excerpt"), "excerpt")
-        .limit(rows)
-        .collect()
-    )
+    excerpt = F.expr(f"substr(text, greatest(at - {context}, 1), {2 * context})").alias("excerpt")
+    known = docs.select("text", at.alias("at")).where("at > 0").select(excerpt).withColumn("place", F.pmod(F.xxhash64("excerpt"), F.lit(reach)))
+    texts = known.agg(F.approx_count_distinct("place")).first()[0]
+    # Twice as many as wanted pass here, so tasks send few of them to the driver however large the table is.
+    likely = known.where(F.col("place") <= min(reach, 2 * rows * reach // max(texts, 1))).distinct()
+    found = likely.orderBy("place", "excerpt").limit(rows).collect()
     excerpts = [row.excerpt for row in found]
     matches = [pattern_matches(excerpt) for excerpt in excerpts]
     return excerpts, [sorted(exact + spans_within(text, exact, failed)) for text, (exact, failed) in zip(excerpts, matches, strict=True)]
