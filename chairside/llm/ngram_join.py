@@ -36,7 +36,7 @@ TILE = 4000
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 GROUPS = pa.schema([("entry", pa.int64()), ("centre", pa.int64()), ("band", pa.int64()), ("resident", pa.bool_())])
 SETS = pa.schema(
-    [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_sum", pa.int64()), ("set_xor", pa.int64()), ("own", pa.int64()), ("sketch", pa.binary())]
+    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_sum", pa.int64()), ("set_xor", pa.int64()), ("own", pa.int64()), ("sketch", pa.binary())]
 )
 
 
@@ -116,7 +116,7 @@ def sketches(sets: Sets, lengths: np.ndarray) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, alike: Alike) -> DataFrame:
-    """``doc_id``, a hash of the text, ``n_shingles``, two digests of the set, its size band and sketch for each row."""
+    """``doc_id``, ``n_shingles``, two digests of the set, its size band and sketch for each row."""
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches, 1):
@@ -125,11 +125,11 @@ def document_sets(docs: DataFrame, alike: Alike) -> DataFrame:
             lengths = sketch_lengths(own, alike)
             ends = np.concatenate([[0], np.cumsum(lengths) * 8]).astype(np.int32)
             sketch = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(sketches(sets, lengths))])
-            columns = [batch.column(0), batch.column(2), pa.array(sets.sizes), *map(pa.array, set_digests(sets)), pa.array(own), sketch]
+            columns = [batch.column(0), pa.array(sets.sizes), *map(pa.array, set_digests(sets)), pa.array(own), sketch]
             yield pa.RecordBatch.from_arrays(columns, schema=SETS)
 
-    kind = "doc_id long, text_hash long, n_shingles long, set_sum long, set_xor long, own long, sketch binary"
-    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(described, kind)
+    kind = "doc_id long, n_shingles long, set_sum long, set_xor long, own long, sketch binary"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(described, kind)
 
 
 def block_keys(sets: Sets, chosen: np.ndarray, bands: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -329,12 +329,13 @@ def verified_links(docs: DataFrame, groups: DataFrame, alike: Alike) -> DataFram
 
 
 def similar_groups(docs: DataFrame, alike: Alike) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``text_hash`` for each row of ``docs``.
+    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
     ``component_id`` is the smallest id that the document reaches by links, its own
     included. Words are runs without ASCII white space, with A to Z lower-cased. A null or
-    empty text has no n-grams and no links. Rows that share an id are judged each
-    by its own text; a row without an id belongs to no group and has a null component.
+    empty text has no n-grams and no links. An id stands for one node of the links: where
+    different texts share one, what links to either links to both. A row without an id
+    belongs to no group and has a null component.
     """
     sets = document_sets(docs, alike).checkpoint()
     same = ["n_shingles", "set_sum", "set_xor"]
@@ -349,5 +350,5 @@ def similar_groups(docs: DataFrame, alike: Alike) -> DataFrame:
     labels = component_labels(verified_links(docs, described.join(near, "doc_id"), alike)).withColumnRenamed("node", "doc_id")
     of_set = nodes.join(labels, "doc_id", "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))
     return sets.join(of_set, same, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "text_hash"
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )

@@ -7,6 +7,7 @@ Each function takes the session and the folder that holds ``documents.parquet``,
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from chairside.llm import personal_data as pii
 from chairside.llm import repeated_passages as passages
 from chairside.llm import similar_vectors as vector_groups
 from chairside.llm import token_counts as counts
-from chairside.session import ensure_checkpoint_dir
+from chairside.session import checkpoint_root, ensure_checkpoint_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,9 +46,14 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_documents(table(spark, root, "documents"), table(spark, root, "labels"))
 
 
-def secret_findings(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document; each distinct text is scanned once."""
-    return secrets.secret_report(table(spark, root, "documents"))
+def secret_findings(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document; each distinct text is scanned once.
+
+    ``ledger`` is the folder that keeps what earlier runs have scanned; a run without one starts its own.
+    """
+    docs = table(spark, root, "documents")
+    folder = ledger or f"{checkpoint_root(spark)}/secret-ledger-{uuid.uuid4().hex}"
+    return secrets.secret_report(docs, secrets.scanned(docs, folder))
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chairside.sources.sinks import read_or_empty
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -45,6 +47,9 @@ CREDENTIAL = Rule(
 )
 RULES = (*BASE_RULES, CREDENTIAL)
 SPANS = "array<struct<start:int,end:int>>"
+LEDGER = "blob_id string, kind string, rule_version int, spans array<struct<start:int,end:int>>"
+#: Matches of a text whose places are added up together.
+PART = 200
 
 
 def match_spans(text: Column, matches: Column, rule: Rule) -> Column:
@@ -66,8 +71,13 @@ def match_spans(text: Column, matches: Column, rule: Rule) -> Column:
         kept = F.when(F.length(row["value"]) >= rule.least, found).otherwise(F.array().cast(SPANS))
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(rows, start, step, lambda state: state["spans"])
+    # Each step copies the spans found so far, so a text with many matches is taken in parts, which are moved to their place.
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    begins = F.sequence(F.lit(1), F.size(matches), F.lit(PART))
+    parts = F.transform(begins, lambda begin: F.aggregate(F.slice(rows, begin, PART), first, step))
+    ends = F.aggregate(parts, F.array(F.lit(0)), lambda found, part: F.concat(found, F.array(F.element_at(found, -1) + part["at"])))
+    moved = lambda part, by: F.transform(part["spans"], lambda x: F.struct((x["start"] + by).alias("start"), (x["end"] + by).alias("end")))
+    return F.flatten(F.zip_with(parts, F.slice(ends, 1, F.size(begins)), moved))
 
 
 def addressed(versions: DataFrame) -> DataFrame:
@@ -136,15 +146,24 @@ def span_list(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
-def secret_report(versions: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def scanned(versions: DataFrame, folder: str) -> DataFrame:
+    """The ledger kept in ``folder``, after scanning what it doesn't hold of ``versions`` yet.
+
+    New rows are appended; those of texts that are gone stay, as an old version may return.
+    """
+    spark = versions.sparkSession
+    scan_unseen(versions, read_or_empty(spark, folder, LEDGER)).write.mode("append").parquet(folder)
+    return spark.read.schema(LEDGER).parquet(folder)
+
+
+def secret_report(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Findings of each row of ``versions``: counts and places by kind.
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the base rules' findings,
     ``base_sha256`` is the digest of their places and ``spans`` lists all places.
     Null and empty texts have none; repeated rows and ids are reported each.
     """
-    new = scan_unseen(versions, ledger)
-    found = findings_by_path(versions, new if ledger is None else ledger.unionByName(new))
+    found = findings_by_path(versions, ledger)
     base = F.filter("found", lambda x: x["kind"] != CREDENTIAL.kind)
     kinds = F.transform("found", lambda x: x["kind"])
     counts = [

@@ -2,12 +2,13 @@
 
 ``STAGES`` names the steps in their order. Each takes what the one before it kept,
 and all but the last return documents with the columns they came with. Between
-steps the documents are written as Parquet and read again.
+steps the documents are written as Parquet and read again. Empty tables stay empty.
 """
 
 from __future__ import annotations
 
 import uuid
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,38 +18,70 @@ from chairside.llm.queries import table, word_vocabulary
 from chairside.session import checkpoint_root, ensure_checkpoint_dir
 
 
-def with_result(docs: DataFrame, result: DataFrame) -> DataFrame:
-    """``docs`` joined to one row of ``result`` for each id; rows without an id get nulls."""
-    renamed = result.withColumnsRenamed({name: f"result_{name}" for name in result.columns})
-    return docs.join(renamed, F.col("doc_id") == F.col("result_doc_id"), "left")
+def free_names(docs: DataFrame) -> list[str]:
+    """Three column names that ``docs`` doesn't have, in any case."""
+    used = {name.lower() for name in docs.columns}
+    return list(islice((name for k in count() if (name := f"own_{k}") not in used), 3))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the classifier doesn't reject; it learns from the labels beside them."""
+    """Documents that the classifier doesn't reject; it learns from the labels beside them.
+
+    A null text is judged as an empty one, and each row by its own text. Without labels of
+    both kinds every document stays.
+    """
     ensure_checkpoint_dir(spark)
     model = quality.fitted(docs, table(spark, root, "labels"))
     return docs.where(quality.quality_score(quality.text_statistics("text"), model) >= 0.5)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the checkpoint folder, so that Spark knows its size when it plans a join."""
+    folder = f"{checkpoint_root(frame.sparkSession)}/corpus-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
+    """The document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Each row is judged by its own text: where an id is missing or stands for several texts, their
+    hashes replace it, above all other ids. Of equal rows one stays. Documents without words have no
+    copies but their own repeats.
+    """
     ensure_checkpoint_dir(spark)
-    groups = ngram_join.similar_groups(docs, ngram_join.Alike(words=5, percent=80))
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    own, id_, shared = free_names(docs)
+    digest = F.xxhash64("text")
+    several = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias(id_)).agg((F.min(digest) != F.max(digest)).alias(shared)).where(shared)
+    hashed = F.col("doc_id").isNull() | F.coalesce(shared, F.lit(False))
+    above = F.lit(1 << 62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
+    marked = docs.join(stored(several), F.col("doc_id") == F.col(id_), "left").select(
+        *docs.columns, F.when(hashed, above).otherwise(F.col("doc_id").cast("long")).alias(own)
+    )
+    groups = ngram_join.similar_groups(marked.select(F.col(own).alias("doc_id"), "text"), ngram_join.Alike(words=5, percent=80))
+    copy = F.min(F.col("component_id") < F.col("doc_id"))
+    found = stored(groups.groupBy(F.col("doc_id").alias(own)).agg(F.count("*").alias("rows"), copy.alias("copy")).where("copy or rows > 1"))
+    once = marked.join(found, own, "left_anti")
+    repeated = marked.join(found.where("not copy"), own, "left_semi").dropDuplicates([own])
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def masked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with personal data replaced by its kind."""
+    """Documents with personal data replaced by its kind; null texts stay null."""
     return personal_data.mask(docs, personal_data.train(*personal_data.labelled_sample(docs)))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, those of small languages repeated to reach the target weights."""
+    """All documents, those of small languages repeated to reach the target weights.
+
+    Rows that share an id are repeated equally often; those without an id, and all rows where no
+    language is known, stay as they are.
+    """
     ensure_checkpoint_dir(spark)
-    copies = mixing.mixing_rates(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    times = F.explode(F.sequence(F.lit(1), F.greatest(F.coalesce("result_copies", F.lit(1)), F.lit(1))))
-    return with_result(docs, copies).select(*docs.columns, times.alias("result_copy")).select(docs.columns)
+    id_, copies, number = free_names(docs)
+    rates = mixing.mixing_rates(docs).groupBy(F.col("doc_id").alias(id_)).agg(F.max("copies").alias(copies))
+    times = F.explode(F.sequence(F.lit(1), F.greatest(F.coalesce(copies, F.lit(1)), F.lit(1)))).alias(number)
+    return docs.join(rates, F.col("doc_id") == F.col(id_), "left").select(*docs.columns, times).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -67,9 +100,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Applies all stages to the documents below ``root``; each result is kept in the checkpoint folder."""
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, root, "documents")
-    for place, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{place}")
-        docs = spark.read.parquet(f"{folder}/{place}")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, root))
     return docs

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -83,24 +84,41 @@ def test_similar_documents_equal_all_pairs(docs, n, percent):
             if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {doc: new if value == old else value for doc, value in label.items()}
-    got = ngram_join.similar_groups(docs.where("doc_id > 0"), ngram_join.Alike(n, percent)).drop("text_hash").collect()
+    got = ngram_join.similar_groups(docs.where("doc_id > 0"), ngram_join.Alike(n, percent)).collect()
     assert by_id(map(tuple, got)) == by_id((doc, len(sets[doc]), label[doc]) for doc in sets)
     assert len(set(label.values())) < len(label)
 
 
-def test_secrets_are_scanned_once_and_joined_to_all_paths(spark):
+def test_secrets_are_scanned_once_and_joined_to_all_paths(spark, tmp_path):
     texts = ["token=abc secret=token:abcdef", "é😀 API_KEY: \"abcdef/==\"", "f" * 24 + " AKIA" + "B" * 16, "", None, "é😀 API_KEY: \"abcdef/==\""]
     versions = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    report = {r.doc_id: r for r in secrets.secret_report(versions).collect()}
+    ledger = secrets.scanned(versions, str(tmp_path / "ledger"))
+    report = {r.doc_id: r for r in secrets.secret_report(versions, ledger).collect()}
     assert [report[k].spans for k in range(6)] == ["", "assign:3:22", "hex:0:24,access:25:45", "", "", "assign:3:22"]
     assert report[4].base_sha256 == hashlib.sha256(b"").hexdigest()
-    ledger = secrets.scan_unseen(versions).checkpoint()
     assert ledger.count() == 4 * len(secrets.RULES)
-    assert secrets.scan_unseen(versions, ledger).count() == 0
+    # A second run meets no unseen text; a new one is all that a third run scans.
+    assert secrets.scanned(versions, str(tmp_path / "ledger")).count() == 4 * len(secrets.RULES)
+    later = versions.unionByName(spark.createDataFrame([(9, "token=abcdefg")], "doc_id long, text string"))
+    assert secrets.scan_unseen(later, ledger).select("blob_id").distinct().count() == 1
+    assert secrets.scanned(later, str(tmp_path / "ledger")).count() == 5 * len(secrets.RULES)
     newer = (secrets.Rule("hex", "[0-9a-f]{20,}", version=2), *secrets.RULES[:2])
     assert {(r.kind, r.rule_version) for r in secrets.scan_unseen(versions, ledger, newer).collect()} == {("hex", 2)}
 
 
+def test_secrets_equal_plain_matching(spark, docs, tmp_path):
+    long = "".join(f"é token={'x' * (k % 9)} {k:024x} " for k in range(3000))
+    rows = documents(spark, ["AKIA" + "A" * 15, "xAKIA" + "A" * 17, "PassWd\"  = 'abc.def'", long]).unionByName(docs)
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    kinds = [("assign", assign, 2, 6), ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20), ("hex", re.compile("[0-9a-f]+"), 0, 24)]
+    want = []
+    for row in rows.collect():
+        found = [(m.start(), k, name, m.end()) for k, (name, pattern, group, least) in enumerate(kinds) for m in pattern.finditer(row.text or "") if len(m[group]) >= least]
+        want.append((row.doc_id, ",".join(f"{name}:{start}:{end}" for start, _, name, end in sorted(found))))
+    got = secrets.secret_report(rows, secrets.scanned(rows, str(tmp_path / "ledger"))).select("doc_id", "spans").collect()
+    assert by_id(map(tuple, got)) == by_id(want)
+
+
 def test_patterns_of_personal_data():
     text = "a.b@c-d.org 10.0.0.255 1.2.3.256 or 4111 1111 1111 1111 or +1 (555) 010-9999 x@y"
     found = [(personal_data.KINDS[kind], text[start:end]) for start, kind, end in personal_data.pattern_spans(text)]
@@ -137,6 +155,19 @@ def test_tagger_adds_phone_numbers_without_a_plus(spark):
     assert personal_data.mask(docs, model).where("doc_id = 0 and text like 'wa%'").first().text == "wa wb <phone> wc"
 
 
+def test_tagger_finds_most_phone_numbers_that_no_pattern_knows(spark):
+    """Made-up numbers; those that are looked for aren't among the ones learnt from."""
+    around = lambda k: (PROSE[k % 12][: 40 + k % 30], PROSE[(k + 5) % 12][: 50 + k % 20])
+    texts = ["{0} +1 ({2}) 555-{3} {1}".format(*around(k), 200 + k, 1000 + 7 * k) for k in range(300)]
+    model = personal_data.train(texts, [personal_data.pattern_spans(text) for text in texts])
+    hidden = [form.format(600 + k, 555, 4000 + 3 * k) for k in range(40) for form in personal_data.PHONE_FORMS]
+    asked = ["{0} {2} {1}".format(*around(3 * k + 1), number) for k, number in enumerate(hidden)]
+    found = [[text[start:end] for kind, start, end, _ in spans if kind == "phone"] for text, spans in zip(asked, personal_data.find_spans(asked, model), strict=True)]
+    assert np.mean([number in numbers for number, numbers in zip(hidden, found, strict=True)]) >= 0.9
+    clean = [f"{PROSE[k % 12][:50]} {text} {PROSE[k % 7][:50]}" for k, text in enumerate(["in 2019", "1,250 of 3", "10:45", "12.5", "chapter 12"] * 5)]
+    assert not any(personal_data.find_spans(clean, model))
+
+
 def test_tagger_gradients():
     model, random = Tagger(3, size=3), np.random.default_rng(1)
     codes, tags = random.integers(0, N_CODES, (5, 4)), random.integers(0, 3, (5, 4))
@@ -220,7 +251,7 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     results = [
         token_counts.count_tokens(docs, VOCABULARY), packing.pack_documents(docs, VOCABULARY), repeated_passages.remove_repeats(docs),
-        ngram_join.similar_groups(docs, ngram_join.Alike(3, 90)), secrets.secret_report(docs), quality.score_documents(docs, labels),
+        ngram_join.similar_groups(docs, ngram_join.Alike(3, 90)), secrets.secret_report(docs, secrets.scan_unseen(docs)), quality.score_documents(docs, labels),
         personal_data.personal_data_report(docs, personal_data.train(*personal_data.labelled_sample(docs))),
         mixing.mixing_rates(docs.withColumn("lang", F.lit("en"))), nearest_vectors.nearest(vectors, vectors), similar_vectors.similar_groups(vectors),
     ]
