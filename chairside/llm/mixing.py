@@ -13,6 +13,7 @@ costs one sum over the documents.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -136,12 +137,12 @@ def rate(steps: list[np.ndarray], floor: float) -> Column:
     return F.aggregate(F.array(*[F.array(*[F.lit(float(value)) for value in step]) for step in steps]), F.lit(1.0), after)
 
 
-def fitted_steps(rows: DataFrame, n_domains: int, targets: np.ndarray | None, temper: float, floor: float, tolerance: float, most: int) -> list[np.ndarray]:
+def fitted_steps(rows: DataFrame, n_domains: int, targets: np.ndarray | None, temper: float, floor: float, tolerance: float) -> list[np.ndarray]:
     """Gradient steps until each domain's expected tokens are within ``tolerance`` of all tokens.
 
     The squares are weighted by the inverse of the domains' overlap, so without a
-    floor one step suffices. ``most`` bounds the steps where the floor keeps the
-    targets out of reach.
+    floor one step suffices. Where the floor keeps the targets out of reach, the steps end
+    when they no longer bring the shares nearer, and a warning names what is left.
     """
     share = [F.col("shares")[k] for k in range(n_domains)]
     overlap = rows.agg(*[F.sum(F.col("tokens") * a * b) for a in share for b in share]).first()
@@ -156,14 +157,18 @@ def fitted_steps(rows: DataFrame, n_domains: int, targets: np.ndarray | None, te
     total = max(held.sum(), floor * float((held / np.maximum(wanted, 1e-12))[wanted > 0].max()))
     inverse = np.linalg.pinv(gram + 1e-9 * np.trace(gram) * np.eye(n_domains))
     steps: list[np.ndarray] = []
-    while len(steps) < most:
+    left = np.inf
+    while True:
         rated = rows.select("tokens", "shares", rate(steps, floor).alias("rate"))
         now = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * one) for one in share]).first() if steps else held
         gap = np.array(now, float) - total * wanted
-        if np.abs(gap).max() <= tolerance * total:
-            break
+        before, left = left, np.abs(gap).max() / total
+        if left <= tolerance:
+            return steps
+        if left > 0.98 * before:
+            warnings.warn(f"the mix stays {left:.2%} of all tokens away from its targets; a lower floor would reach them", stacklevel=2)
+            return steps
         steps.append(inverse @ gap)
-    return steps
 
 
 def mixing_rates(
@@ -173,7 +178,6 @@ def mixing_rates(
     temper: float = 0.7,
     floor: float = 1.0,
     tolerance: float = 0.002,
-    most_steps: int = 25,
 ) -> DataFrame:
     """``doc_id``, ``tokens``, ``domain``, ``rate`` and ``copies`` for each row of ``docs``.
 
@@ -192,7 +196,7 @@ def mixing_rates(
     model = train(texts, labels, sizes)
     rows = domain_shares(docs, model).checkpoint()
     weights = None if targets is None else np.array([targets.get(name, 0.0) for name in model.domains])
-    steps = fitted_steps(rows, len(model.domains), weights, temper, floor, tolerance, most_steps)
+    steps = fitted_steps(rows, len(model.domains), weights, temper, floor, tolerance)
     part = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit(3)), F.lit(1_000_000)) / 1_000_000
     names = F.array(*[F.lit(name) for name in model.domains])
     return rows.select(
