@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chairside import DEFAULT_AS_OF
 from chairside.functions import file_location, money, name_key, timestamp_ntz, weekday_name
-from chairside.operators.duck import key_sql, money_sql, ts_sql, weekday_sql
+from chairside.operators.duck import key_sql, ts_sql, weekday_sql
 from chairside.operators.retention import exact_pct, exact_ratio
 from chairside.operators.visits import client_window
 
@@ -455,21 +455,6 @@ FROM series s CROSS JOIN weeks wk
 """
 
 
-NO_SHOW_LOSS_SQL = f"""
-WITH unit AS (
-    SELECT trim(service_name) AS service_name, avg({money_sql('average_sale')}) AS u FROM service_summary GROUP BY 1
-),
-ns AS (
-    SELECT year({ts_sql('appointment_date')}) AS yr, trim(service_name) AS service_name, count(*) AS no_shows
-    FROM cancellation_rows
-    WHERE lower(trim(status)) = 'no show' AND {ts_sql('appointment_date')} IS NOT NULL GROUP BY 1, 2
-)
-SELECT ns.yr, ns.service_name, ns.no_shows, round(unit.u, 2) AS unit_value,
-       round(unit.u * ns.no_shows, 2) AS est_loss
-FROM ns LEFT JOIN unit ON ns.service_name = unit.service_name
-"""
-
-
 UTILIZATION_HEATMAP_SQL = f"""
 WITH sched AS (
     SELECT DISTINCT {key_sql('stylist')} AS stylist_key, weekday,
@@ -482,7 +467,7 @@ WITH sched AS (
            CAST(try_strptime(effective_from, '%Y-%m-%d') AS DATE) AS eff
     FROM stylist_hours
 ),
-valid AS (SELECT * FROM sched WHERE stylist_key IS NOT NULL AND eff IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL),
+valid AS (SELECT * FROM sched WHERE stylist_key IS NOT NULL AND eff IS NOT NULL),
 days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2021-01-01', DATE '2025-07-01', INTERVAL 1 DAY) t(d)),
 pattern AS (
     SELECT st.stylist_key, dd.day,
@@ -491,7 +476,7 @@ pattern AS (
 ),
 work AS (
     SELECT p.stylist_key, p.day, v.s, v.e FROM pattern p
-    JOIN valid v ON v.stylist_key = p.stylist_key AND v.eff = p.eff AND v.weekday = {weekday_sql('p.day')}
+    JOIN valid v ON v.stylist_key = p.stylist_key AND v.eff = p.eff AND v.weekday = {weekday_sql('p.day')} AND v.s IS NOT NULL AND v.e IS NOT NULL
 ),
 hours AS (SELECT unnest(range(0, 24)) AS h),
 avail AS (

@@ -8,17 +8,6 @@ helpers return SQL expression text for one column.
 from __future__ import annotations
 
 
-def money_sql(col: str) -> str:
-    m = (
-        f"regexp_replace(regexp_replace(regexp_replace({col}, '[$,]', '', 'g'), "
-        r"'^\s+|\s+$', '', 'g'), '^\((.*)\)$', '-\1')"
-    )
-    return (
-        f"(CASE WHEN regexp_full_match({m}, '-?[0-9]+(\\.[0-9]+)?') "
-        f"THEN TRY_CAST({m} AS DECIMAL(18,2)) END)"
-    )
-
-
 def ts_sql(col: str) -> str:
     return (
         f"CAST(coalesce(try_strptime({col}, '%Y-%m-%d %H:%M:%S'), "
@@ -34,17 +23,6 @@ def key_sql(col: str) -> str:
     return f"(CASE WHEN {k} NOT IN ('', 'nan', 'none') THEN {k} END)"
 
 
-def title_sql(col: str) -> str:
-    return (
-        f"array_to_string(list_transform(regexp_extract_all({col}, '(\\pL+|\\PL+)'), "
-        f"lambda p: upper(p[1]) || lower(p[2:])), '')"
-    )
-
-
-def location_sql(col: str) -> str:
-    return f"regexp_extract({col}, '(L[0-9]{{5}})', 1)"
-
-
 def file_year_sql(col: str) -> str:
     return f"TRY_CAST(NULLIF(regexp_extract({col}, 'L[0-9]{{5}}[^0-9]*([0-9]{{4}})', 1), '') AS INTEGER)"
 

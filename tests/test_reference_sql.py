@@ -8,22 +8,15 @@ from chairside.sources import sheets
 from tests.compare import compare, data_dir
 
 CASES = [
-    ("clean_transactions", reports.clean_transactions, cleaning.CLEAN_TRANSACTIONS_SQL),
-    ("dedupe_exports", reports.dedupe_exports, cleaning.DEDUPE_EXPORTS_SQL),
-    ("clean_customers", reports.clean_customers, cleaning.CLEAN_CUSTOMERS_SQL),
     ("clean_cancellations", reports.clean_cancellations, cleaning.CLEAN_CANCELLATIONS_SQL),
-    ("clean_services", reports.clean_services, cleaning.CLEAN_SERVICES_SQL),
-    ("money_parse", reports.money_parse, cleaning.MONEY_PARSE_SQL),
     ("timestamp_parse", reports.timestamp_parse, cleaning.TIMESTAMP_PARSE_SQL),
     ("name_normalize", reports.name_normalize, cleaning.NAME_NORMALIZE_SQL),
     ("lead_time", reports.lead_time, bookings.LEAD_TIME_SQL),
     ("rebook_rate", reports.rebook_rate, bookings.REBOOK_RATE_SQL),
     ("request_rate", reports.request_rate, bookings.REQUEST_RATE_SQL),
     ("demand_forecast", reports.demand_forecast, bookings.DEMAND_FORECAST_SQL),
-    ("no_show_loss", reports.no_show_loss, bookings.NO_SHOW_LOSS_SQL),
     ("utilization_heatmap", reports.utilization_heatmap, bookings.UTILIZATION_HEATMAP_SQL),
     ("pseudonym_map", reports.pseudonym_map, identity.PSEUDONYM_MAP_SQL),
-    ("transactions_upsert", reports.transactions_upsert, cleaning.DEDUPE_EXPORTS_SQL),
     ("export_discovery", reports.export_discovery, sheets.EXPORT_DISCOVERY_SQL),
     ("header_by_keywords", reports.header_by_keywords, sheets.HEADER_BY_KEYWORDS_SQL),
     ("header_by_density", reports.header_by_density, sheets.HEADER_BY_DENSITY_SQL),

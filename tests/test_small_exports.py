@@ -108,6 +108,14 @@ EXPECTED = {
         ("location", "L00001", 2, 1, 42.5), ("service", "Cut", 1, 1, 42.5), ("service", "Perm", 1, 0, None), ("stylist", "sam", 1, 1, 42.5),
         ("stylist", "unknown", 1, 0, None), ("weekday", "Thu", 1, 0, None), ("weekday", "Wed", 1, 1, 42.5), ("year", "2023", 1, 1, 42.5), ("year", "2024", 1, 0, None),
     ],
+    reports.clean_customers: [
+        ("Customers_L00001_2024-01-01.xlsx", 6, "ann lee", "2022-12-01 09:00:00", "2024-03-12 10:00:00", None, None, None, 4, None, "0/0"),
+        ("Customers_L00001_2024-01-01.xlsx", 7, "di", *[None] * 8), ("Customers_L00001_2024-01-01.xlsx", 8, *[None] * 9),
+    ],
+    reports.clean_services: [
+        ("Services_Classes_L00001_2023.xlsx", 6, "Cut", 3, None, 81, None, None, 40), ("Services_Classes_L00001_2024.xlsx", 6, "Cut", 2, None, 100, None, None, 45),
+    ],
+    reports.no_show_loss: [(2023, "Cut", 1, 42.5, 42.5), (2024, "Perm", 1, None, None)],
     reports.booked_vs_sold: [
         ("TX1", 3, 40, 1, 50, 1, 2, 0), ("TX2", 0, None, 1, 10, 0, 0, 1), ("TX3", 1, 45, 1, 100, 0, 1, 1), ("TX4", 0, None, 1, 30, 0, 0, 1),
         ("TX5", 0, None, 1, 40, 0, 0, 1), ("TX6", 0, None, 1, 60, 0, 0, 1), ("TX8", 0, None, 1, 200, 0, 0, 1), ("TX99", 1, 30, 0, None, 0, 1, 0),
@@ -255,3 +263,18 @@ def test_monthly_lists_and_who_comes_back(spark):
     assert len(listed) == 11 and listed[-1][:4] == ("2025-04-30", "z", 4, 345)
     back = {row[0]: row[1:] for row in rows(retention.outreach_reactivation(visits))}
     assert back["2024-04-30"] == (1, 1, 100.0) and back["2024-07-31"] == (1, 0, 0.0)
+
+
+def test_sales_lines_are_typed_and_counted_once(spark, root):
+    typed = reports.clean_transactions(spark, root)
+    assert typed.count() == 12
+    line = [row for row in rows(typed) if row[:2] == (SALES.format(2024), 2)]
+    assert line == [(SALES.format(2024), 2, "2024-03-12 18:00:00", "TX6", "2024-03-10 10:00:00", "ann lee", "Cut", "Services", "sam", "Online", None, 60, None, 0, None, 60)]
+    kept = reports.dedupe_exports(spark, root)
+    assert rows(kept.select("row_idx", "price").where("file like '%2023%'")) == [(1, 50), (2, 15), (3, 10), (4, 100), (5, 20), (6, 30)]
+    assert rows(reports.transactions_upsert(spark, root)) == rows(kept) and kept.count() == 10
+
+
+def test_each_money_text_is_parsed_once(spark, root):
+    values = {row.raw: row.value for row in reports.money_parse(spark, root).collect()}
+    assert values["-60.00"] == -60 and values["10.00"] == 10 and len(values) == len({float(text) for text in values})
