@@ -195,7 +195,8 @@ def no_show_risk_model(
 ) -> DataFrame:
     """Each appointment's chance of ending as a no-show, for appointments from ``split``
     to ``score_end``; trained on appointments before ``split``."""
-    feats = no_show_features(appointments)
+    # Fitting reads the features several times.
+    feats = no_show_features(appointments).checkpoint()
     train = feats.where(F.col("day") < F.lit(split))
     model = _pipeline(NO_SHOW_FEATURES).fit(train)
     score = feats.where((F.col("day") >= F.lit(split)) & (F.col("day") <= F.lit(score_end)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chairside import DEFAULT_AS_OF
 from chairside.operators import categories, cleaning, identity, quality, retention, revenue, visits
 from chairside.plans.tables import ExportTables
+from chairside.session import checkpoint_root
 from chairside.sources import sheets
 from chairside.sources.sinks import new_run_id, publish, write_csv, write_table
 
@@ -116,13 +117,13 @@ def named_sales_lines(spark: SparkSession, root: str, out_root: str, restricted_
 
 
 def save_owner_list(spark: SparkSession, root: str, restricted_root: str, as_of: date | str = DEFAULT_AS_OF) -> str:
-    """Keep the owner's list of overdue regulars as of a date; returns the folder with its CSV file.
+    """Keep the owner's list of overdue regulars as of a date; returns the folder with its sorted CSV parts.
 
     A list names clients, so it goes to the restricted root. Lists of other dates
     and earlier runs stay beside it.
     """
     folder = os.path.join(restricted_root, "owner_lists", str(as_of), new_run_id())
-    write_csv(identity.outreach_owner_list(ExportTables(spark, root, as_of).outreach), folder)
+    write_csv(identity.outreach_owner_list(ExportTables(spark, root, as_of).outreach), folder, single=False)
     return folder
 
 
@@ -170,27 +171,33 @@ def build_marts(
     return BuildResult(run_id, ok, spark.createDataFrame(rows, CHECK_SCHEMA))
 
 
+def stored_visits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The visits and their categories, worked out once for all that a job makes of them."""
+    checkpoint_root(spark)
+    seen = ExportTables(spark, root).categorized_visits.checkpoint()
+    return seen, seen.select("client_key", "visit_date", "primary_category", F.col("service_revenue").alias("revenue"))
+
+
 def dashboard_export(
     spark: SparkSession, root: str, out_root: str, restricted_root: str, as_of: date | str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write the five dashboard extracts as headed CSVs; the named outreach list goes to
     the restricted root only. Each run takes new folders, as none is overwritten.
     Returns the data-row count of each extract."""
-    t = ExportTables(spark, root, as_of)
-    flags = retention.return_flag(t.visits)
+    seen, category = stored_visits(spark, root)
     extracts = {
-        "monthly_revenue": (revenue.monthly_revenue(t.visits).orderBy("month"), out_root),
-        "cohort_retention": (retention.cohort_retention(flags, as_of, 90, "quarter").orderBy("cohort_quarter"), out_root),
-        "service_cycles": (categories.service_cycles(t.visit_category, as_of).orderBy("primary_category"), out_root),
-        "category_mix_monthly": (
-            categories.category_mix_monthly(t.visit_category).orderBy("month", "primary_category"), out_root
+        "monthly_revenue": (revenue.monthly_revenue(seen).orderBy("month"), out_root),
+        "cohort_retention": (
+            retention.cohort_retention(retention.return_flag(seen), as_of, 90, "quarter").orderBy("cohort_quarter"), out_root
         ),
-        "outreach": (identity.outreach_dashboard(t.outreach), restricted_root),
+        "service_cycles": (categories.service_cycles(category, as_of).orderBy("primary_category"), out_root),
+        "category_mix_monthly": (categories.category_mix_monthly(category).orderBy("month", "primary_category"), out_root),
+        "outreach": (identity.outreach_dashboard(retention.outreach(retention.client_retention(seen, as_of))), restricted_root),
     }
     counts = []
     for name, (df, base) in extracts.items():
         path = os.path.join(base, name)
-        write_csv(df, path)
+        write_csv(df, path, single=name != "outreach")
         n = spark.read.option("header", True).csv(path).count()
         counts.append((name, n))
     return spark.createDataFrame(counts, "export_name string, n_rows bigint")
@@ -212,17 +219,18 @@ def findings_report(spark: SparkSession, root: str, as_of: date | str = DEFAULT_
             "section", "item", "m.metric", "m.value"
         )
 
-    flags = retention.return_flag(t.visits)
+    seen, category = stored_visits(spark, root)
+    flags = retention.return_flag(seen)
     parts = [
         long(revenue.yearly_revenue(t.sales("checkout_date", "transaction_type", "amount_paid")), "yearly_revenue", "yr", ["service_revenue", "total_paid"]),
         long(retention.cohort_retention(flags, as_of, 90, "year"), "cohort_retention_yearly", "cohort_year",
              ["new_clients", "pct_returned_90d"]),
-        long(categories.service_cycles_report(categories.service_cycles(t.visit_category, as_of)),
+        long(categories.service_cycles_report(categories.service_cycles(category, as_of)),
              "service_cycles_report", "primary_category",
              ["visits", "median_days_to_next", "pct_returned_within_year"]),
-        long(retention.unconverted_consultations(t.visits), "unconverted_consultations", None,
+        long(retention.unconverted_consultations(seen), "unconverted_consultations", None,
              ["one_visit_clients", "never_bought_service"]),
-        long(retention.value_at_risk(t.outreach), "value_at_risk", None, ["clients_overdue", "lifetime_value_at_risk"]),
+        long(retention.value_at_risk(retention.outreach(retention.client_retention(seen, as_of))), "value_at_risk", None, ["clients_overdue", "lifetime_value_at_risk"]),
     ]
     out = parts[0]
     for p in parts[1:]:

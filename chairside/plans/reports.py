@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chairside import DEFAULT_AS_OF
 from chairside.operators import (
-    appointments, approx, bookings, categories, cleaning, identity, journeys, models, quality, requests, retention, revenue, visits,
+    appointments, approx, bookings, categories, cleaning, identity, journeys, quality, requests, retention, revenue, visits,
 )
 from chairside.plans import jobs, refresh
 from chairside.plans.tables import ExportTables
@@ -451,8 +451,8 @@ def name_variant_clusters(spark: SparkSession, root: str) -> DataFrame:
 # Scoring models.
 
 def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.churn_risk_model(_t(spark, root).visits)
+    return refresh.score_clients(spark, root, scratch_root(spark, "churn_risk_model"))
 
 
 def no_show_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.no_show_risk_model(_t(spark, root).appointment_rows)
+    return refresh.score_appointments(spark, root, scratch_root(spark, "no_show_risk_model"))

@@ -81,6 +81,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """One new headed CSV output; the sort of ``df`` is kept by writing a single part."""
-    df.coalesce(1).write.option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, single: bool = True) -> None:
+    """New headed CSV output in the order of ``df``: one part, or sorted parts for a table that grows with the data."""
+    (df.coalesce(1) if single else df).write.option("header", True).csv(path)

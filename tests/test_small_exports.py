@@ -10,6 +10,7 @@ from chairside.operators import appointments, journeys, retention
 from chairside.plans import jobs, refresh, reports
 from chairside.sources.exports import EXPORT_SCHEMAS
 from chairside.sources.sinks import read_current
+from tests.compare import data_dir
 from tests.small_exports import SALES, sale, write_exports
 
 
@@ -278,3 +279,10 @@ def test_sales_lines_are_typed_and_counted_once(spark, root):
 def test_each_money_text_is_parsed_once(spark, root):
     values = {row.raw: row.value for row in reports.money_parse(spark, root).collect()}
     assert values["-60.00"] == -60 and values["10.00"] == 10 and len(values) == len({float(text) for text in values})
+
+
+@pytest.mark.parametrize("job, least", [(refresh.score_clients, 0.7), (refresh.score_appointments, 0.65)])
+def test_scores_are_stored_with_their_quality(spark, tmp_path, job, least):
+    scores = job(spark, data_dir("sf0.01"), str(tmp_path))
+    assert scores.count() > 0 and scores.where(~F.col(scores.columns[-1]).between(0, 1)).count() == 0
+    assert read_current(spark, str(tmp_path), "metrics").first().value >= least
