@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.operators.bookings import typed_appointments
+from chairside.session import checkpoint_root
 
 CHURN_TRAIN_CUTOFF = date(2024, 6, 30)
 CHURN_SCORE_CUTOFF = date(2024, 12, 31)
@@ -196,6 +197,7 @@ def no_show_risk_model(
     """Each appointment's chance of ending as a no-show, for appointments from ``split``
     to ``score_end``; trained on appointments before ``split``."""
     # Fitting reads the features several times.
+    checkpoint_root(appointments.sparkSession)
     feats = no_show_features(appointments).checkpoint()
     train = feats.where(F.col("day") < F.lit(split))
     model = _pipeline(NO_SHOW_FEATURES).fit(train)
