@@ -56,14 +56,6 @@ def read_id_map(spark: SparkSession, restricted_root: str, run_id: str) -> DataF
     return spark.read.parquet(os.path.join(restricted_root, "id_map", run_id))
 
 
-def _name_tables(t: ExportTables) -> dict[str, DataFrame]:
-    return {
-        "transaction_rows": t.raw("transaction_rows", ["file", "row_idx", "customer", "sold_by"]),
-        "customer_rows": t.raw("customer_rows", ["file", "row_idx", "name"]),
-        "cancellation_rows": t.raw("cancellation_rows", ["file", "row_idx", "customer", "service_provider"]),
-    }
-
-
 def ingest_exports(spark: SparkSession, root: str, out_root: str, restricted_root: str) -> DataFrame:
     """Load the four export kinds into pseudonymized raw tables and publish them together.
 
@@ -73,7 +65,7 @@ def ingest_exports(spark: SparkSession, root: str, out_root: str, restricted_roo
     """
     t = ExportTables(spark, root)
     run_id = new_run_id()
-    id_map = write_id_map(identity.pseudonym_map(_name_tables(t)), restricted_root, run_id)
+    id_map = write_id_map(identity.pseudonym_map(t.names), restricted_root, run_id)
     pz = identity.apply_pseudonyms
     tables = {
         "transactions": pz(
@@ -103,7 +95,7 @@ def named_sales_lines(spark: SparkSession, root: str, out_root: str, restricted_
     """
     t = ExportTables(spark, root)
     run_id = new_run_id()
-    id_map = write_id_map(identity.pseudonym_map(_name_tables(t)), restricted_root, run_id)
+    id_map = write_id_map(identity.pseudonym_map(t.names), restricted_root, run_id)
     lines = t.sales("file", "row_idx", "client_key", "stylist_key")
     for entity in ("client", "stylist"):
         lines = identity.apply_pseudonyms(lines, f"{entity}_key", f"{entity}_id", entity, id_map)

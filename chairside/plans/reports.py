@@ -300,22 +300,14 @@ def stylist_scorecard(spark: SparkSession, root: str, as_of: date | str = DEFAUL
 
 # Identity.
 
-def _name_tables(t: ExportTables) -> dict[str, DataFrame]:
-    return {
-        "transaction_rows": t.raw("transaction_rows", ["file", "row_idx", "customer", "sold_by"]),
-        "customer_rows": t.raw("customer_rows", ["file", "row_idx", "name"]),
-        "cancellation_rows": t.raw("cancellation_rows", ["file", "row_idx", "customer", "service_provider"]),
-    }
-
-
 def pseudonym_map(spark: SparkSession, root: str) -> DataFrame:
-    return identity.pseudonym_map(_name_tables(_t(spark, root)))
+    return identity.pseudonym_map(_t(spark, root).names)
 
 
 def identity_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return identity.identity_coverage(
-        identity.client_keys_seen(_name_tables(t)), t.sales("client_key"), t.clean_customers
+        identity.client_keys_seen(t.names), t.sales("client_key"), t.clean_customers
     )
 
 
@@ -444,7 +436,7 @@ def approx_client_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_variant_clusters(spark: SparkSession, root: str) -> DataFrame:
-    keys = identity.client_keys_seen(_name_tables(_t(spark, root))).withColumnRenamed("name_key", "client_key")
+    keys = identity.client_keys_seen(_t(spark, root).names).withColumnRenamed("name_key", "client_key")
     return approx.name_variant_clusters(keys)
 
 

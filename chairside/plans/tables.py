@@ -70,6 +70,16 @@ class ExportTables:
     def sheet_rows(self) -> DataFrame:
         return self.raw("sheet_rows")
 
+    @property
+    def names(self) -> dict[str, DataFrame]:
+        """The tables that people are named in, with only their names and the rows' places."""
+        places = ["file", "row_idx"]
+        return {
+            "transaction_rows": self.raw("transaction_rows", [*places, "customer", "sold_by"]),
+            "customer_rows": self.raw("customer_rows", [*places, "name"]),
+            "cancellation_rows": self.raw("cancellation_rows", [*places, "customer", "service_provider"]),
+        }
+
     @cached_property
     def clean_transactions(self) -> DataFrame:
         return cleaning.clean_transactions(self.transaction_rows)
