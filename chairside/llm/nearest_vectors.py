@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chairside.llm.vectors import matrix, sample, usable
+from chairside.llm.vectors import matrix, sample, usable, usual_length
 
-#: Stored vectors that a query meets in one task at a time.
+#: Stored vectors, and queries, of one bucket that meet in a task.
 TILE = 4000
+ASKED = 50_000
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -74,6 +75,15 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))
 
 
+def once(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows without repeats of one id and vector, which would crowd out others."""
+    if len(np.unique(ids)) < len(ids):
+        places = {(vec_id, row.tobytes()): place for place, (vec_id, row) in enumerate(zip(ids.tolist(), rows, strict=True))}
+        chosen = list(places.values())
+        return ids[chosen], rows[chosen]
+    return ids, rows
+
+
 def neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pa.RecordBatch:
     """The k best of ``rows`` for each query, but for the query's own row."""
     found: list[tuple[int, np.ndarray, np.ndarray]] = []
@@ -146,9 +156,11 @@ def nearest(
     ``queries`` holds rows of ``embeddings``; a row is no neighbour of its own id. Ties go
     to the smaller id. Vectors that can't be compared (see ``usable``) take no part on
     either side. A query visits further buckets until they hold more than k vectors, so
-    it gets k neighbours wherever there are as many.
+    it gets k neighbours wherever there are as many. Of rows that share an id each
+    counts with its own vector, equal ones once.
     """
-    vectors, asked = usable(embeddings).checkpoint(), usable(queries)
+    length = usual_length(embeddings)
+    vectors, asked = usable(embeddings, length).checkpoint(), usable(queries, length)
     count = vectors.count()
     empty = "query_id long, rank int, vec_id long, score double"
     if not count:
@@ -177,22 +189,29 @@ def nearest(
                 columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(np.full(len(row), table)), pa.array(axes[row, place])]
                 yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "embedding", "tab", "axis"])
 
-    parts = sizes.select("tab", "axis", F.ceil(F.col("count") / TILE).cast("int").alias("parts"))
-    split = buckets.join(F.broadcast(parts), ["tab", "axis"])
-    rows = split.select("vec_id", "embedding", "tab", "axis", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"))
     probes = asked.mapInArrow(visits, "vec_id long, embedding array<double>, tab long, axis long")
-    probes = probes.join(F.broadcast(parts.toDF("tab", "axis", "shares")), ["tab", "axis"]).select(
-        "vec_id", "embedding", "tab", "axis", F.explode(F.expr("sequence(0, shares - 1)")).alias("part")
+    # A large bucket is dealt into parts and its queries into shares; each part meets each share.
+    split = embeddings.sparkSession.createDataFrame(
+        [
+            (row.tab, row.axis, -(-int(held[row.tab, row.axis]) // TILE), -(-row["count"] // ASKED))
+            for row in probes.groupBy("tab", "axis").count().collect()
+        ],
+        "tab long, axis long, parts int, shares int",
     )
+    part_of = lambda count: F.pmod(F.xxhash64("vec_id"), count).cast("int")
+    each_of = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["vec_id", "embedding", "tab", "axis"]
+    rows = buckets.join(F.broadcast(split), ["tab", "axis"]).select(*columns, part_of("parts").alias("part"), each_of("shares").alias("share"))
+    probes = probes.join(F.broadcast(split), ["tab", "axis"]).select(*columns, each_of("parts").alias("part"), part_of("shares").alias("share"))
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
             return FOUND.empty_table()
         found = neighbours(
-            left["vec_id"].to_numpy(), matrix(left["embedding"]), right["vec_id"].to_numpy(), matrix(right["embedding"]), k
+            left["vec_id"].to_numpy(), matrix(left["embedding"]), *once(right["vec_id"].to_numpy(), matrix(right["embedding"])), k
         )
         return pa.Table.from_batches([found])
 
-    keys = ["tab", "axis", "part"]
+    keys = ["tab", "axis", "part", "share"]
     found = probes.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(meet, "query_id long, vec_id long, score double")
     return ranked(found, k)

@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(embeddings: DataFrame) -> DataFrame:
+def usual_length(embeddings: DataFrame) -> int:
+    """The length that most vectors have; 0 if there are none."""
+    lengths = embeddings.where("embedding is not null").groupBy(F.size("embedding").alias("length")).count()
+    usual = lengths.orderBy(F.desc("count"), "length").limit(1).collect()
+    return usual[0].length if usual else 0
+
+
+def usable(embeddings: DataFrame, length: int | None = None) -> DataFrame:
     """``vec_id`` and ``embedding`` (doubles) of the vectors that can be compared.
 
     Left out are rows without an id, and vectors that are null, zero, hold null or
-    non-finite components, or have another length than most.
+    non-finite components, or have another ``length``, by default another than most.
     """
-    size = F.size("embedding")
-    lengths = embeddings.where("embedding is not null").groupBy(size.alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").limit(1).collect()
+    length = usual_length(embeddings) if length is None else length
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
-    return embeddings.where(F.col("vec_id").isNotNull() & (size == (usual[0].length if usual else 0)) & finite & some).select(
+    return embeddings.where(F.col("vec_id").isNotNull() & (F.size("embedding") == length) & finite & some).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
     )
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -45,19 +46,47 @@ def test_token_counts_equal_the_library(docs):
 
 
 def test_packing_holds_each_token_once_without_gaps(docs):
-    rows = packing.pack_documents(docs.where("doc_id > 0"), VOCABULARY).collect()
-    documents, windows = defaultdict(list), defaultdict(list)
-    for r in rows:
-        documents[r.doc_id].append((r.start, r.length, r.doc_tokens))
+    library = Tokenizer.from_file(VOCABULARY)
+    texts, found, windows = defaultdict(list), defaultdict(list), defaultdict(list)
+    for row in docs.collect():
+        texts[row.doc_id].append([*library.encode(row.text or "", add_special_tokens=False).ids, 1])
+    for r in packing.pack_documents(docs, VOCABULARY).collect():
+        found[r.doc_id].append(r)
         windows[r.sequence_id].append((r.offset, r.length))
-    for parts in documents.values():
-        assert [start for start, *_ in sorted(parts)] == [sum(n for _, n, _ in sorted(parts)[:k]) for k in range(len(parts))]
-        assert sum(n for _, n, _ in parts) == parts[0][2]
+    assert set(found) == set(texts)
+    for doc, pieces in found.items():
+        assert sum(r.length for r in pieces) == sum(map(len, texts[doc]))
+        for r in pieces:
+            parts = [ids[r.start : r.start + r.length] for ids in texts[doc] if len(ids) == r.doc_tokens]
+            assert r.ids_crc32 in [zlib.crc32(np.array(part, "<u4").tobytes()) for part in parts]
+        if len(texts[doc]) == 1:
+            ends = np.cumsum([r.length for r in sorted(pieces, key=lambda r: r.start)])
+            assert sorted(r.start for r in pieces) == [0, *ends[:-1]]
     for parts in windows.values():
         total = sum(n for _, n in parts)
         assert total <= 2048 and total & (total - 1) == 0
-        assert max(offset + n for offset, n in parts) == total
-    assert len(documents) == docs.where("doc_id > 0").select("doc_id").distinct().count()
+        assert sorted(offset for offset, _ in parts) == [0, *np.cumsum([n for _, n in sorted(parts)])[:-1]]
+
+
+def test_windows_of_all_lengths_are_dealt_evenly():
+    lengths = np.random.default_rng(3).geometric(1 / 500, 4000).tolist()
+    packer = packing.Packer((256, 512, 1024, 2048), 65_536, 0)
+    for doc, tokens in enumerate(lengths):
+        packer.add(doc, bytes(packing.WIDTH * tokens))
+    packer.finish()
+    cut, windows = set(), {}
+    for doc, start, *_, sequence, _, length, group in packer.dealt():
+        cut |= {doc} if start else set()
+        windows[sequence] = length, group
+    assert sum(lengths[doc] <= 2048 for doc in cut) <= 0.01 * len(lengths)
+    tokens, of_length = defaultdict(int), defaultdict(lambda: defaultdict(int))
+    for length, group in windows.values():
+        tokens[group] += length
+        of_length[length][group] += 1
+    assert max(tokens.values()) - min(tokens.values()) <= 256
+    for length in packer.tiers:
+        counts = [of_length[length][group] for group in tokens]
+        assert sum(counts) > len(tokens) and max(counts) - min(counts) <= 2048 // length
 
 
 def test_repeated_windows_go_from_later_documents(docs):
@@ -214,6 +243,19 @@ def test_nearest_vectors_reach_most_true_neighbours(spark):
     assert set(found) == set(range(0, 300, 20)) and hits >= 0.9 * 20 * 15
 
 
+def test_large_buckets_are_split_without_loss(spark, monkeypatch):
+    _, table = vectors(spark)
+    # Repeated ids, equal vectors and a query of another length.
+    table = table.unionByName(table.where("vec_id in (20, 141)")).unionByName(table.where("vec_id = 40").withColumn("embedding", F.slice("embedding", 1, 3)))
+    queries = table.where("vec_id % 10 = 0")
+    whole = by_id(map(tuple, nearest_vectors.nearest(table, queries).collect()))
+    monkeypatch.setattr(nearest_vectors, "TILE", 7)
+    monkeypatch.setattr(nearest_vectors, "ASKED", 3)
+    assert by_id(map(tuple, nearest_vectors.nearest(table, queries).collect())) == whole
+    ties = [vec_id for query, _, vec_id, score in sorted(whole, key=lambda row: row[:2]) if query == 150 and score == max(r[3] for r in whole if r[0] == 150)]
+    assert ties == sorted(ties) and len(ties) == 20
+
+
 def test_similar_vectors_equal_all_pairs(spark):
     rows, table = vectors(spark)
     unit = rows / np.linalg.norm(rows, axis=1)[:, None]
