@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from chairside import DEFAULT_AS_OF
 from chairside.operators import categories, cleaning, identity, quality, retention, revenue, visits
 from chairside.plans.tables import ExportTables
-from chairside.session import checkpoint_root
+from chairside.session import checkpoint_root, ensure_checkpoint_dir
 from chairside.sources import sheets
-from chairside.sources.sinks import new_run_id, publish, write_csv, write_table
+from chairside.sources.sinks import new_run_id, publish, read_or_empty, write_csv, write_table
 
 RAW_TRANSACTION_COLUMNS = [
     "checkout_date", "transaction_id", "appointment_date", "client_id", "item", "transaction_type",
@@ -233,33 +233,56 @@ def findings_report(spark: SparkSession, root: str, as_of: date | str = DEFAULT_
 class TransactionStore:
     """Typed transaction lines as delivered, and the sales lines they add up to.
 
-    A merge only adds the lines of the files it is given, in a folder of its own that
-    becomes visible as a whole. Readers take each file from its newest delivery and
-    each checkout from the latest file that holds it, so merging in another order, or a
-    file twice, gives the same table.
+    Each file's lines lie in a folder of their own below their delivery. ``merged`` lists
+    the deliveries that count; a file enters it after its lines are written, so readers see
+    a file whole or not at all, also after a merge that was cut off. A file that comes again
+    unchanged is skipped; one that changed takes the place of its earlier delivery. Readers
+    take each checkout from the latest file that holds it, so the order of merges
+    doesn't matter.
     """
 
+    LINES = (
+        "file string, row_idx long, checkout_date timestamp_ntz, transaction_id string, appointment_date timestamp_ntz, "
+        "client_key string, item string, transaction_type string, stylist_key string, source string, qty double, "
+        "price decimal(18,2), tax decimal(18,2), tip decimal(18,2), discount decimal(18,2), amount_paid decimal(18,2), "
+        "delivery string"
+    )
+    MERGED = "file string, delivery string, n_lines long, digest long"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.lines = os.path.join(root, "lines")
+        self.lines, self.merged = os.path.join(root, "lines"), os.path.join(root, "merged")
+
+    def files(self) -> DataFrame:
+        """The delivery that counts for each merged file, with the number and digest of its lines."""
+        newest = F.max_by(F.struct("delivery", "n_lines", "digest"), "delivery").alias("newest")
+        return read_or_empty(self.spark, self.merged, self.MERGED).groupBy("file").agg(newest).select("file", "newest.*")
+
+    def merge(self, rows: DataFrame) -> str:
+        """Add the lines of delivered files, given as rows of the transaction export; each file must be whole.
 
-    def merge(self, clean_batch: DataFrame) -> str:
-        """Add typed lines (``clean_transactions`` rows) of newly delivered files."""
+        Files are compared as delivered, so one that is skipped isn't parsed.
+        """
+        ensure_checkpoint_dir(self.spark)
         delivery = new_run_id()
-        clean_batch.select(*cleaning.SALES_COLUMNS).write.parquet(os.path.join(self.lines, f"delivery={delivery}"))
+        lines = rows.select("file", "row_idx", F.xxhash64(*sorted(rows.columns)).alias("line")).distinct()
+        offered = lines.groupBy("file").agg(F.count("*").alias("n_lines"), F.bit_xor("line").alias("digest"))
+        changed = offered.join(self.files(), ["file", "n_lines", "digest"], "left_anti").checkpoint()
+        new_lines = cleaning.clean_transactions(rows.join(changed, "file", "left_semi"))
+        write_table(new_lines.hint("rebalance", "file"), os.path.join(self.lines, f"delivery={delivery}"), ["file"])
+        changed.select("file", F.lit(delivery).alias("delivery"), "n_lines", "digest").write.mode("append").parquet(self.merged)
         return delivery
 
     def current(self) -> DataFrame:
         """The sales lines after all merges so far."""
-        stored = self.spark.read.parquet(self.lines)
-        newest = stored.groupBy("file").agg(F.max("delivery").alias("delivery"))
-        return cleaning.dedupe_exports(stored.join(newest, ["file", "delivery"], "left_semi").drop("delivery"))
+        stored = read_or_empty(self.spark, self.lines, self.LINES)
+        return cleaning.dedupe_exports(stored.join(self.files(), ["file", "delivery"], "left_semi").drop("delivery"))
 
 
 def transactions_upsert(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     """Merge the delivered transaction files into the store and return its sales lines."""
     store = TransactionStore(spark, store_root)
-    store.merge(ExportTables(spark, root).clean_transactions)
+    store.merge(ExportTables(spark, root).transaction_rows)
     return store.current()
 
 

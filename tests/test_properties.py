@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from chairside.operators import approx, categories, models, quality
+from chairside.operators import approx, categories, cleaning, models, quality
 from chairside.plans import jobs
 from chairside.plans.tables import ExportTables
 from tests.compare import data_dir
@@ -113,12 +113,33 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch_dir):
     files = sorted(r.file for r in t.transaction_rows.select("file").distinct().collect())
     store = jobs.TransactionStore(spark, os.path.join(scratch_dir, "store"))
     for f in reversed(files):
-        store.merge(t.clean_transactions.where(F.col("file") == f))
+        store.merge(t.transaction_rows.where(F.col("file") == f))
     once = {tuple(r) for r in store.current().collect()}
-    store.merge(t.clean_transactions.where(F.col("file") == files[0]))
+    store.merge(t.transaction_rows.where(F.col("file") == files[0]))
     again = {tuple(r) for r in store.current().collect()}
     expected = {tuple(r) for r in t.sales_lines.collect()}
     assert once == again == expected
+    # A file that comes again unchanged isn't stored twice.
+    assert spark.read.parquet(store.lines).count() == t.clean_transactions.count()
+
+
+def test_upsert_takes_changed_files_and_ignores_unfinished_merges(spark, tmp_path):
+    """Made-up corrections: a file comes again with one line less and another price."""
+    lines = ExportTables(spark, data_dir("sf0.001")).transaction_rows
+    first, second = (r.file for r in lines.select("file").distinct().orderBy("file").limit(2).collect())
+    lines = lines.where(F.col("file").isin(first, second)).distinct()
+    store = jobs.TransactionStore(spark, str(tmp_path))
+    assert store.current().count() == 0
+    store.merge(lines)
+    gone = lines.where(F.col("file") == first).agg(F.min("row_idx")).first()[0]
+    changed = lines.where((F.col("file") == first) & (F.col("row_idx") != gone)).withColumn("price", F.lit("$1.00"))
+    store.merge(changed)
+    merged = cleaning.clean_transactions(changed.unionByName(lines.where(F.col("file") == second)))
+    expected = {tuple(r) for r in cleaning.dedupe_exports(merged).collect()}
+    assert {tuple(r) for r in store.current().collect()} == expected
+    # Lines whose merge was cut off before its files were listed don't count.
+    cleaning.clean_transactions(lines).write.partitionBy("file").parquet(str(tmp_path / "lines" / "delivery=9"))
+    assert {tuple(r) for r in store.current().collect()} == expected
 
 
 def test_ingest_keeps_names_out_of_raw_tables(spark, scratch_dir):
