@@ -72,26 +72,6 @@ def dedupe_exports(clean: DataFrame, columns: Iterable[str] = SALES_COLUMNS) ->
     return unique.select(*places, checkout).join(latest, ["checkout", "file"], "left_semi").select(*columns)
 
 
-def merge_sales_lines(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The sales lines after adding typed lines of newly delivered files.
-
-    Equal to ``dedupe_exports`` over the stored lines and the batch together, but
-    only checkouts the batch names are resolved again: stored lines of other
-    transaction ids pass through, and the batch's ids are a small side the
-    anti- and semi-joins can broadcast. Re-merging a batch changes nothing.
-    """
-    stored = stored.select(*SALES_COLUMNS)
-    batch = batch.select(*SALES_COLUMNS).distinct()
-    ids = batch.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
-    untouched = stored.join(ids, "transaction_id", "left_anti")
-    contested = stored.join(ids, "transaction_id", "left_semi").unionByName(
-        batch.where(F.col("transaction_id").isNotNull())
-    )
-    stored_loose = stored.where(F.col("transaction_id").isNull()).select("file", "row_idx")
-    new_loose = batch.where(F.col("transaction_id").isNull()).join(stored_loose, ["file", "row_idx"], "left_anti")
-    return untouched.unionByName(dedupe_exports(contested)).unionByName(new_loose).select(*SALES_COLUMNS)
-
-
 def clean_customers(rows: DataFrame) -> DataFrame:
     """Customer-list rows, typed, with the name as a key and contact details never read."""
     return rows.select(

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chairside.session import checkpoint_root
 
@@ -71,7 +72,7 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "runs", run, table))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one before its first rows are written."""
     try:
         return spark.read.schema(schema).parquet(path)

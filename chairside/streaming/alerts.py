@@ -9,7 +9,6 @@ are dropped from the state, which keeps it small for long-standing clients.
 
 from __future__ import annotations
 
-import os
 from datetime import date, timedelta
 
 import numpy as np
@@ -17,10 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from chairside.functions import name_key, timestamp_ntz
 from chairside.sources.exports import EXPORT_SCHEMAS
-from chairside.sources.sinks import current_run, new_run_id, publish, write_table
+from chairside.sources.sinks import new_run_id
+from chairside.streaming.changes import ChangeTables, newest
 
 ALERT_SCHEMA = "client_key string, alert_date date, no_shows_in_window long"
 STATE_SCHEMA = "row_ids array<string>, days array<int>"
@@ -81,32 +82,21 @@ def alerts_from_stream(no_shows: DataFrame) -> DataFrame:
 
 
 class AlertTable:
-    """The alert table kept under ``root``: one row per alerted client, replaced per batch."""
+    """The alerts kept under ``root``: the newest one of each client counts."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self._run: str | None = None
+        self.tables = ChangeTables(spark, root)
 
-    def current(self) -> DataFrame | None:
-        """The current alerts: the pointers are read once, then the run this process published."""
-        if self._run is None:
-            self._run = current_run(self.spark, self.root)
-        run = self._run
-        return None if run is None else self.spark.read.parquet(os.path.join(self.root, "runs", run, "alerts"))
+    def current(self) -> DataFrame:
+        """One row for each alerted client."""
+        changes = self.tables.read("alerts", StructType.fromDDL(ALERT_SCHEMA))
+        return newest(changes, ["client_key"], F.col("batch")).drop("batch")
 
     def upsert(self, updates: DataFrame) -> None:
-        """Replace the rows of the updated clients. The updates are staged first, so
-        the stateful operator that produced them runs once per batch."""
-        run = new_run_id()
-        staged = os.path.join(self.root, "runs", run, "updates")
-        write_table(updates, staged)
-        updates = self.spark.read.parquet(staged)
-        old = self.current()
-        new = updates if old is None else old.join(updates.select("client_key"), "client_key", "left_anti").unionByName(updates)
-        write_table(new, os.path.join(self.root, "runs", run, "alerts"))
-        publish(self.spark, self.root, run, ["alerts"])
-        self._run = run
+        """Add the alerts of one micro-batch."""
+        batch = new_run_id()
+        self.tables.add("alerts", batch, updates)
+        self.tables.finish(batch)
 
 
 def start_no_show_alerts(
