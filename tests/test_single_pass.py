@@ -21,7 +21,7 @@ def test_sales_lines_are_dealt_out_once(spark, root):
     assert steps.count("FileScan") == 1 and steps.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("report", [reports.first_visits, reports.return_flag, reports.cohort_curves, reports.seasonality])
+@pytest.mark.parametrize("report", [reports.first_visits, reports.return_flag, reports.cohort_curves, reports.seasonality, reports.stylist_retention])
 def test_reports_on_visits_read_the_exports_once(spark, root, report):
     steps = plan(report(spark, root))
     assert steps.count("FileScan") == 1 and "tip" not in steps.split("ReadSchema")[-1]
