@@ -32,8 +32,11 @@ class Bands:
     list_hi: float = 200
 
 
-def _metric(df: DataFrame, name: str, value: Column) -> DataFrame:
-    return df.agg(value.cast("double").alias("value")).select(F.lit(name).alias("metric"), "value")
+def _metrics(df: DataFrame, **values: Column) -> DataFrame:
+    """One row for each value, all from one pass over ``df``."""
+    one = df.agg(*[value.cast("double").alias(name) for name, value in values.items()])
+    rows = F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in values])
+    return one.select(F.explode(rows).alias("m")).select("m.metric", "m.value")
 
 
 def quality_gate(
@@ -41,13 +44,10 @@ def quality_gate(
 ) -> DataFrame:
     """The seven build checks with their observed values and verdicts."""
     metrics = (
-        _metric(lines, "lines", F.count(F.lit(1)))
-        .unionByName(_metric(lines, "null_dates", F.count_if(F.col("checkout_date").isNull())))
-        .unionByName(_metric(lines, "paid", F.sum("amount_paid")))
-        .unionByName(_metric(visits_df, "visits", F.count(F.lit(1))))
-        .unionByName(_metric(visits_df, "null_clients", F.count_if(F.col("client_key").isNull())))
-        .unionByName(_metric(outreach_df, "outreach", F.count(F.lit(1))))
-        .unionByName(_metric(categories, "uncategorized", F.count_if(F.col("primary_category").isNull())))
+        _metrics(lines, lines=F.count(F.lit(1)), null_dates=F.count_if(F.col("checkout_date").isNull()), paid=F.sum("amount_paid"))
+        .unionByName(_metrics(visits_df, visits=F.count(F.lit(1)), null_clients=F.count_if(F.col("client_key").isNull())))
+        .unionByName(_metrics(outreach_df, outreach=F.count(F.lit(1))))
+        .unionByName(_metrics(categories, uncategorized=F.count_if(F.col("primary_category").isNull())))
     )
     names = ["lines", "null_dates", "paid", "visits", "null_clients", "outreach", "uncategorized"]
     wide = metrics.agg(*[F.max(F.when(F.col("metric") == n, F.col("value"))).alias(n) for n in names])
