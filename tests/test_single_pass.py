@@ -25,3 +25,7 @@ def test_sales_lines_are_dealt_out_once(spark, root):
 def test_reports_on_visits_read_the_exports_once(spark, root, report):
     steps = plan(report(spark, root))
     assert steps.count("FileScan") == 1 and "tip" not in steps.split("ReadSchema")[-1]
+
+
+def test_ranked_revenues_are_not_worked_out_again(spark, root):
+    assert "FileScan" not in plan(reports.revenue_concentration(spark, root))
